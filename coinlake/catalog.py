@@ -43,7 +43,7 @@ def _deduped(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Raw zone, processed rows and profiles
 
-def standardize_raw_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+def processed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Processed rows: one per raw row, standard names and types, NaN measures as NULL."""
     return _processed(spark, base_dir).select(*PROCESSED_COLUMNS)
 
@@ -244,3 +244,97 @@ def enforce_constraints_day(spark: SparkSession, base_dir: str, run_date: str =
     rows = _processed(spark, base_dir).where(F.col("snapshot_date") == F.lit(day))
     report = quality.constraint_report(rows, tables.coin_dim(spark, base_dir))
     return quality.enforce(report, "warehouse constraints") if raise_on_failure else report
+
+
+# Pages, lake zones
+
+def _lake(spark: SparkSession, label: str):
+    from coinlake.session import new_work_dir
+    from coinlake.sources.lake import Lake
+
+    return Lake(new_work_dir(spark, label))
+
+
+def land_market_pages(spark: SparkSession, pages: DataFrame, lake) -> DataFrame:
+    """Parse pages, write accepted rows to the raw zone by logical day and rejected runs to the
+    quarantine; return the raw zone read back."""
+    from coinlake.sources import lake as lake_io
+    from coinlake.sources import pages as page_io
+
+    raw_rows, rejected = page_io.parse_market_pages(pages)
+    lake_io.write_days(raw_rows, lake.raw)
+    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(f"{lake.quarantine}/market_pages"))
+    return lake_io.read_days(spark, lake.raw, _raw_page_schema(), page_io.RAW_PAGE_COLUMNS)
+
+
+def _raw_page_schema():
+    from pyspark.sql import types as T
+
+    return T.StructType([
+        T.StructField("batch_id", T.LongType()), T.StructField("ingest_seq", T.LongType()),
+        T.StructField("page_no", T.IntegerType()), T.StructField("id", T.StringType()),
+        T.StructField("symbol", T.StringType()), T.StructField("current_price", T.DoubleType()),
+        T.StructField("market_cap", T.DoubleType()), T.StructField("total_volume", T.DoubleType()),
+        T.StructField("timestamp", T.TimestampNTZType()), T.StructField("record", T.StringType()),
+        T.StructField("snapshot_date", T.DateType()),
+    ])
+
+
+def ingest_market_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse fetched API pages into raw-zone rows, landed by logical day; rejected runs go to
+    the quarantine with their reason."""
+    return land_market_pages(spark, tables.market_pages(spark, base_dir), _lake(spark, "ingest"))
+
+
+def rejected_market_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    from coinlake.sources import pages as page_io
+
+    return page_io.rejected_market_batches(tables.market_pages(spark, base_dir))
+
+
+def page_fetch_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    from coinlake.sources import pages as page_io
+
+    return page_io.page_fetch_report(tables.market_pages(spark, base_dir))
+
+
+def _processed_schema():
+    from pyspark.sql import types as T
+
+    return T.StructType([
+        T.StructField("batch_id", T.LongType()), T.StructField("ingest_seq", T.LongType()),
+        T.StructField("coin_id", T.StringType()), T.StructField("symbol", T.StringType()),
+        T.StructField("price", T.DoubleType()), T.StructField("market_cap", T.DoubleType()),
+        T.StructField("volume", T.DoubleType()), T.StructField("timestamp", T.TimestampNTZType()),
+        T.StructField("landed_at", T.TimestampNTZType()), T.StructField("snapshot_date", T.DateType()),
+    ])
+
+
+def write_processed_zone(spark: SparkSession, raw: DataFrame, lake) -> None:
+    """Standardize raw rows and write them to the processed zone by logical day."""
+    from coinlake.sources import lake as lake_io
+
+    processed = standardize(raw).select(*PROCESSED_COLUMNS, "landed_at")
+    lake_io.write_days(processed, lake.processed)
+
+
+def standardize_raw_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standardize the raw zone into processed rows (one per raw row, standard names and types,
+    NaN measures as NULL), write them to the processed zone by logical day and return them
+    read back. A logical day that is not a date fails the job before anything is written."""
+    from coinlake.sources import lake as lake_io
+
+    lake = _lake(spark, "processed")
+    write_processed_zone(spark, tables.raw_quotes(spark, base_dir), lake)
+    return lake_io.read_days(spark, lake.processed, _processed_schema(), PROCESSED_COLUMNS)
+
+
+def read_processed_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """One logical day of the processed zone; a day without rows raises ``FileNotFoundError``."""
+    from coinlake.sources import lake as lake_io
+
+    day = validate_day(run_date)
+    lake = _lake(spark, "processed")
+    write_processed_zone(spark, tables.raw_quotes(spark, base_dir), lake)
+    return lake_io.read_day(spark, lake.processed, day, _processed_schema(), PROCESSED_COLUMNS)
