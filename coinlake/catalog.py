@@ -338,3 +338,210 @@ def read_processed_day(spark: SparkSession, base_dir: str, run_date: str = DEFAU
     lake = _lake(spark, "processed")
     write_processed_zone(spark, tables.raw_quotes(spark, base_dir), lake)
     return lake_io.read_day(spark, lake.processed, day, _processed_schema(), PROCESSED_COLUMNS)
+
+
+# Warehouse loads
+
+def _warehouse(spark: SparkSession, base_dir: str, label: str):
+    from coinlake.plans.warehouse import Warehouse
+    from coinlake.session import new_work_dir
+
+    return Warehouse(spark, new_work_dir(spark, label),
+                     base_dim_path=tables.table_path(base_dir, tables.COIN_DIM),
+                     base_fact_path=tables.table_path(base_dir, tables.PRICE_FACTS))
+
+
+def _fact_output(facts: DataFrame) -> DataFrame:
+    from coinlake.operators.standardize import FACT_COLUMNS
+
+    return facts.select(*FACT_COLUMNS)
+
+
+def load_star_schema_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Load one logical day of the raw zone into the warehouse, on top of the given dimension
+    and fact tables; returns the fact table afterwards. Raises ``LoadRejected`` (nothing
+    written) when a day row has a null coin id, symbol or ingestion time."""
+    from coinlake.plans.warehouse import load_day
+
+    wh = _warehouse(spark, base_dir, "warehouse")
+    load_day(wh, _processed(spark, base_dir), run_date)
+    return _fact_output(wh.facts())
+
+
+def upsert_coin_dimension_day(spark: SparkSession, base_dir: str,
+                              run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Upsert one day's winning symbols into the dimension; returns the new dimension."""
+    from coinlake.plans.warehouse import upsert_day_dimension
+
+    wh = _warehouse(spark, base_dir, "warehouse")
+    return upsert_day_dimension(wh, _processed(spark, base_dir), run_date)
+
+
+def new_fact_rows_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The fact rows one day's load inserts, with the raw position of each."""
+    from coinlake.plans.warehouse import new_fact_rows
+
+    out = new_fact_rows(_processed(spark, base_dir), _facts(spark, base_dir), run_date)
+    return out.select("coin_id", "timestamp", "price", "volume", "market_cap", "snapshot_date",
+                      "batch_id", "ingest_seq")
+
+
+def stored_fact_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from coinlake.plans.warehouse import stored_fact_conflicts as conflicts
+
+    return conflicts(_deduped(spark, base_dir), _facts(spark, base_dir))
+
+
+def dimension_changes_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """What one day's dimension upsert does to each coin; empty when the day fails validation."""
+    from coinlake.plans.warehouse import day_rows, first_failed_rule, null_counts
+
+    rows = day_rows(_processed(spark, base_dir), run_date)
+    if first_failed_rule(null_counts(rows)):
+        rows = rows.limit(0)
+    return dimension.dimension_changes(tables.coin_dim(spark, base_dir), dimension.winning_symbols(rows))
+
+
+def backfill_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every logical day of the raw zone in date order, skipping invalid days; returns the
+    final fact table."""
+    from coinlake.plans.warehouse import backfill
+
+    wh = _warehouse(spark, base_dir, "backfill")
+    backfill(wh, _processed(spark, base_dir))
+    return _fact_output(wh.facts())
+
+
+def backfill_coin_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The coin dimension after loading every logical day in date order."""
+    from coinlake.plans.warehouse import backfill
+
+    wh = _warehouse(spark, base_dir, "backfill")
+    backfill(wh, _processed(spark, base_dir))
+    return wh.dimension()
+
+
+def resume_interrupted_backfill(spark: SparkSession, base_dir: str, stop_day: str = "2024-02-15") -> DataFrame:
+    """Stop a backfill between writing ``stop_day``'s dimension and its facts, restart it from
+    its progress log without cleanup, and return the final fact table."""
+    from coinlake.plans.warehouse import rehearse_interruption, resume_backfill
+
+    wh = _warehouse(spark, base_dir, "resume")
+    processed = _processed(spark, base_dir)
+    rehearse_interruption(wh, processed, stop_day)
+    resume_backfill(wh, processed)
+    return _fact_output(wh.facts())
+
+
+# Analytical store
+
+def _olap(spark: SparkSession, label: str = "olap"):
+    from coinlake.plans.olap import OlapStore
+    from coinlake.session import new_work_dir
+
+    return OlapStore(spark, new_work_dir(spark, label))
+
+
+def replace_olap_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Replace one logical day of the analytical store with the day's deduplicated raw rows,
+    gate it and rebuild its aggregates; returns the store's facts of the day."""
+    from coinlake.plans.olap import replace_day
+
+    return replace_day(_olap(spark), _processed(spark, base_dir), run_date)
+
+
+def reload_coin_dimension_day(spark: SparkSession, base_dir: str,
+                              run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Truncate the store's dimension and reload it from one day's distinct pairs."""
+    from coinlake.plans.olap import reload_dimension
+
+    day = validate_day(run_date)
+    rows = _processed(spark, base_dir).where(F.col("snapshot_date") == F.lit(day))
+    return reload_dimension(_olap(spark), rows, day)
+
+
+def olap_backfill_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the store's facts from the whole raw zone, replacing every logical day."""
+    from coinlake.plans.olap import backfill_all_days
+
+    store = _olap(spark)
+    backfill_all_days(store, _processed(spark, base_dir))
+    return _fact_output(store.facts())
+
+
+def _store_with_marts(spark: SparkSession, base_dir: str):
+    from coinlake.plans.olap import build_marts
+
+    store = _olap(spark, "marts")
+    build_marts(_facts(spark, base_dir), store)
+    return store
+
+
+def refresh_coin_daily_mart(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_MART_DAY) -> DataFrame:
+    """Recompute one day of the stored coin mart from the fact table; returns that day."""
+    from coinlake.plans.olap import refresh_coin_day
+
+    day = validate_day(run_date)
+    store = _store_with_marts(spark, base_dir)
+    refresh_coin_day(_facts(spark, base_dir), store, day)
+    return store.coin_mart().where(F.col("snapshot_date") == F.lit(day))
+
+
+def refresh_market_daily_mart(spark: SparkSession, base_dir: str,
+                              run_date: str = DEFAULT_MART_DAY) -> DataFrame:
+    """Recompute one day of the stored market mart from the fact table; returns that day."""
+    from coinlake.plans.olap import refresh_market_day
+
+    day = validate_day(run_date)
+    store = _store_with_marts(spark, base_dir)
+    refresh_market_day(_facts(spark, base_dir), store, day)
+    return store.market_mart().where(F.col("snapshot_date") == F.lit(day))
+
+
+def write_monthly_clustered_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the fact table partitioned by month and day, sorted by day, coin and time."""
+    from coinlake.plans.olap import OLAP_FACT_SCHEMA, write_clustered
+    from coinlake.session import new_work_dir
+
+    path = new_work_dir(spark, "clustered")
+    write_clustered(_facts(spark, base_dir), path)
+    return spark.read.schema(OLAP_FACT_SCHEMA).parquet(path).select(
+        "coin_id", "price", "volume", "market_cap", "timestamp", "snapshot_date", "ym")
+
+
+def materialize_ingest_date_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store both ingestion-date marts once; existing tables are left as they are. Returns the
+    stored coin table."""
+    from coinlake.session import new_work_dir
+
+    root = new_work_dir(spark, "ingest-date-marts")
+    facts = _facts(spark, base_dir)
+    coin_path, market_path = f"{root}/coin_metrics_by_ingest_date", f"{root}/market_summary_by_ingest_date"
+    marts.coin_metrics_by_ingest_date(facts).write.mode("ignore").parquet(coin_path)
+    marts.market_summary_by_ingest_date(facts).write.mode("ignore").parquet(market_path)
+    return spark.read.parquet(coin_path)
+
+
+def mart_parity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily coin metrics of the warehouse against those recomputed from the raw zone."""
+    from coinlake.operators.parity import mart_parity as parity
+
+    return parity(_coin_mart(spark, base_dir), marts.coin_daily_metrics(_deduped(spark, base_dir)))
+
+
+# Models and the daily job
+
+def model_test_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the staging and mart models as views and run their ten tests."""
+    from coinlake.plans import views
+
+    return views.model_test_suite(spark, _facts(spark, base_dir), tables.coin_dim(spark, base_dir))
+
+
+def run_daily_snapshot_job(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """One logical day from fetched pages to a loaded, gated and tested warehouse; returns the
+    day's coin metrics. The first failed step raises; the load stays committed."""
+    from coinlake.plans.daily_job import run_daily_snapshot
+
+    return run_daily_snapshot(spark, tables.market_pages(spark, base_dir), _lake(spark, "daily"),
+                              _warehouse(spark, base_dir, "daily"), run_date)
