@@ -545,3 +545,114 @@ def run_daily_snapshot_job(spark: SparkSession, base_dir: str, run_date: str = D
 
     return run_daily_snapshot(spark, tables.market_pages(spark, base_dir), _lake(spark, "daily"),
                               _warehouse(spark, base_dir, "daily"), run_date)
+
+
+# Approximations, forecasts and scores
+
+def approx_distinct_coins_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct coins per logical day (relative standard error 1%)."""
+    from coinlake.operators.approx import approx_distinct
+
+    rows = _processed(spark, base_dir).where(F.col("coin_id").isNotNull())
+    return approx_distinct(rows, ["snapshot_date"], "coin_id", 0.01, "approx_coins")
+
+
+def approx_price_quantiles_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 95th percentile of each coin's captured prices per day, within 0.5%."""
+    from coinlake.operators.approx import relative_error_quantiles
+
+    rows = _deduped(spark, base_dir).where(F.col("price").isNotNull())
+    return relative_error_quantiles(rows, ["coin_id", "snapshot_date"], "price",
+                                    {"p50": 0.5, "p95": 0.95})
+
+
+def approx_landing_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 99th-percentile landing delay (seconds) per ingestion date, within 0.5%."""
+    from coinlake.functions import seconds_between, timestamp_to_date
+    from coinlake.operators.approx import relative_error_quantiles
+
+    raw = tables.raw_quotes(spark, base_dir)
+    rows = raw.select(timestamp_to_date("timestamp").alias("ingest_date"),
+                      seconds_between("timestamp", "landed_at").alias("delay"))
+    out = relative_error_quantiles(rows, ["ingest_date"], "delay", {"p50_delay": 0.5, "p99_delay": 0.99})
+    return out.select("ingest_date", "n", "p50_delay", "p99_delay")
+
+
+def next_day_volume_forecast(spark: SparkSession, base_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Forecast each coin's average volume for the day after its last loaded day. With
+    ``cutoff``, only facts of earlier logical days are used (for held-out evaluation)."""
+    from coinlake.operators.forecast import next_day_volume_forecast as forecast
+
+    facts = _facts(spark, base_dir)
+    if cutoff is not None:
+        facts = facts.where(F.col("snapshot_date") < F.lit(validate_day(cutoff)))
+    return forecast(marts.coin_daily_metrics(facts))
+
+
+def price_anomaly_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score raw captures against the coin's log-price distribution over its previous seven
+    logical days, drawn from the warehouse facts and the raw captures together."""
+    from coinlake.operators.anomaly import price_anomaly_scores
+
+    captures = _deduped(spark, base_dir)
+    history = (_facts(spark, base_dir).select("coin_id", "snapshot_date", "price")
+               .unionByName(captures.select("coin_id", "snapshot_date", "price")))
+    return price_anomaly_scores(captures, history)
+
+
+def coin_return_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Group coins into ``k`` clusters of similar daily-return behaviour (k-means)."""
+    from coinlake.operators.clusters import coin_return_clusters as clusters
+
+    facts = _facts(spark, base_dir)
+    return clusters(marts.coin_daily_metrics(facts), marts.market_daily_summary(facts), k)
+
+
+# Streams over the landing tables
+
+def _raw_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from coinlake.streaming.facts import raw_quote_source
+
+    return raw_quote_source(spark, base_dir, f"{tables.RAW_QUOTES}.parquet")
+
+
+def stream_raw_quotes_to_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insert landing raw rows into the fact table as they arrive; first arrival of a key wins."""
+    from coinlake.streaming.facts import stream_raw_quotes_to_facts as run
+
+    return run(spark, _raw_stream(spark, base_dir), _facts(spark, base_dir))
+
+
+def stream_latest_quote_per_coin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Serving table of each coin's most recent priced quote, kept by a stateful stream."""
+    from coinlake.streaming.serving import stream_latest_quote_per_coin as run
+
+    return run(spark, _raw_stream(spark, base_dir))
+
+
+def stream_hourly_coin_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly bars on the landing stream; rows landing over a day late are excluded."""
+    from coinlake.streaming.serving import stream_hourly_coin_bars as run
+
+    return run(spark, _raw_stream(spark, base_dir))[0]
+
+
+def stream_batch_quality_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failing data-quality rules per extract run as runs land."""
+    from coinlake.streaming.serving import stream_batch_quality_alerts as run
+
+    return run(spark, _raw_stream(spark, base_dir))
+
+
+def stream_daily_market_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Market-wide daily summary kept current as raw rows land, each capture counted once."""
+    from coinlake.streaming.facts import stream_daily_market_summary as run
+
+    return run(spark, _raw_stream(spark, base_dir))
+
+
+def stream_market_pages_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest fetched pages as a stream, emitting each run's raw rows once it is closed."""
+    from coinlake.streaming.pages import market_page_source, stream_market_pages_ingest as run
+
+    return run(spark, market_page_source(spark, base_dir, f"{tables.MARKET_PAGES}.parquet"))
