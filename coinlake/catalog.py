@@ -191,6 +191,10 @@ def coin_price_7day_moving_average(spark: SparkSession, base_dir: str) -> DataFr
     return analyses.moving_average_price(_coin_mart(spark, base_dir), 7)
 
 
+def exponential_moving_average_price(spark: SparkSession, base_dir: str, alpha: float = 0.25) -> DataFrame:
+    return analyses.exponential_moving_average_price(_coin_mart(spark, base_dir), alpha)
+
+
 def market_cap_rank_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.market_cap_rank_per_day(_coin_mart(spark, base_dir))
 
@@ -656,3 +660,28 @@ def stream_market_pages_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     from coinlake.streaming.pages import market_page_source, stream_market_pages_ingest as run
 
     return run(spark, market_page_source(spark, base_dir, f"{tables.MARKET_PAGES}.parquet"))
+
+
+# External delivery
+
+def export_warehouse_jdbc(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                          url: str | None = None) -> DataFrame:
+    """Deliver the warehouse to a SQL database over JDBC: the stored dimension and facts, then
+    one logical day's load with upsert and insert-if-absent semantics. Without ``url`` the
+    target is a fresh in-memory Derby database inside the session's own JVM (no server, no
+    port). Returns the delivered fact table read back."""
+    import uuid
+
+    from coinlake.plans.warehouse import day_rows, first_failed_rule, null_counts, rows_to_insert
+    from coinlake.sources.jdbc import JdbcWarehouse
+
+    props = {}
+    if url is None:
+        url = f"jdbc:derby:memory:coinlake_{uuid.uuid4().hex[:12]};create=true"
+        props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    target = JdbcWarehouse(spark, url, props)
+    target.export(tables.coin_dim(spark, base_dir), _facts(spark, base_dir))
+    rows = day_rows(_processed(spark, base_dir), run_date)
+    if not first_failed_rule(null_counts(rows)):
+        target.export(dimension.winning_symbols(rows), rows_to_insert(rows, target.facts()))
+    return target.facts()

@@ -89,6 +89,31 @@ def moving_average_price(coin_mart: DataFrame, days: int = 7) -> DataFrame:
         n.alias("days_in_window"))
 
 
+def exponential_moving_average_price(coin_mart: DataFrame, alpha: float = 0.25) -> DataFrame:
+    """Exponential moving average of each coin's daily average price over its loaded days.
+
+    The recursion runs JVM-side with ``aggregate`` over the coin's days in date order (one
+    array per coin, bounded by the calendar): the first non-null price starts the average, a
+    day without a price carries it, and days before the first price have none.
+    """
+    series = (coin_mart.groupBy("coin_id")
+              .agg(F.sort_array(F.collect_list(F.struct("snapshot_date", "avg_price"))).alias("_s")))
+
+    def step(acc, x):
+        p = x["avg_price"]
+        e = (F.when(p.isNull(), acc["e"]).when(acc["e"].isNull(), p)
+             .otherwise(F.lit(alpha) * p + F.lit(1 - alpha) * acc["e"]))
+        return F.struct(e.alias("e"), F.concat(acc["out"], F.array(e)).alias("out"))
+
+    start = F.struct(F.lit(None).cast("double").alias("e"),
+                     F.array().cast("array<double>").alias("out"))
+    emas = F.aggregate("_s", start, step, lambda acc: acc["out"])
+    return (series.select("coin_id", F.inline(F.arrays_zip(
+                F.col("_s").getField("snapshot_date").alias("snapshot_date"),
+                F.col("_s").getField("avg_price").alias("avg_price"),
+                emas.alias("ema")))))
+
+
 def market_cap_rank_per_day(coin_mart: DataFrame) -> DataFrame:
     """Rank by average market cap within each day; ties share a rank; nulls get no rank."""
     w = Window.partitionBy("snapshot_date").orderBy(F.desc_nulls_last("avg_market_cap"))
