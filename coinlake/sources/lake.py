@@ -39,8 +39,12 @@ class Lake:
 
 
 def write_days(df: DataFrame, path: str, day_column: str = DAY_COLUMN) -> None:
-    """Write ``df`` partitioned by day, replacing only the days it contains."""
-    (df.write.mode("overwrite")
+    """Write ``df`` partitioned by day, replacing only the days it contains.
+
+    The rebalance hint lets adaptive execution shape the write: rows of a day go together (few
+    files per day folder), a large day is split over several tasks and small days share one.
+    """
+    (df.hint("rebalance", day_column).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_column)
      .parquet(path))
