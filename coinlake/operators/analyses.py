@@ -199,10 +199,20 @@ def coin_correlation_with_market(coin_mart: DataFrame, market_mart: DataFrame,
     y = F.when(paired, F.col("market_change"))
     stats = both.groupBy("coin_id").agg(
         F.count_if(paired).alias("days"),
-        F.corr(x, y).alias("_corr"),
+        F.covar_pop(x, y).alias("_cov"),
         F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"))
-    ok = (F.col("days") >= min_days) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return stats.select("coin_id", "days", F.when(ok, F.col("_corr")).alias("correlation"))
+    return stats.select("coin_id", "days",
+                        guarded_correlation("_cov", "_vx", "_vy", F.col("days") >= min_days)
+                        .alias("correlation"))
+
+
+def guarded_correlation(cov: str, var_x: str, var_y: str, enough: Column | None = None) -> Column:
+    """Pearson correlation from population covariance and variances; NULL when either series
+    has no spread. (``corr`` itself raises on a zero variance in ANSI mode.)"""
+    ok = (F.col(var_x) > 0) & (F.col(var_y) > 0)
+    if enough is not None:
+        ok = ok & enough
+    return F.when(ok, F.col(cov) / F.sqrt(F.col(var_x) * F.col(var_y)))
 
 
 def hourly_coin_bars(deduped: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinlake.operators.analyses import coin_daily_return, market_cap_change_series
+from coinlake.operators.analyses import coin_daily_return, guarded_correlation, market_cap_change_series
 
 FEATURES = ["mean_return", "volatility", "market_correlation", "market_beta"]
 
@@ -25,13 +25,14 @@ def return_features(coin_mart: DataFrame, market_mart: DataFrame, min_days: int
         F.count(F.lit(1)).alias("days"),
         F.avg(x).alias("mean_return"),
         F.stddev_pop(x).alias("volatility"),
-        F.corr(x, y).alias("market_correlation"),
         F.covar_pop(x, y).alias("_cov"),
+        F.var_pop(x).alias("_vx"),
         F.var_pop(y).alias("_vy"))
     beta = F.when(F.col("_vy") > 0, F.col("_cov") / F.col("_vy"))
+    corr = guarded_correlation("_cov", "_vx", "_vy")
     return (stats.where(F.col("days") >= min_days)
             .select("coin_id", "days", "mean_return", "volatility",
-                    F.coalesce("market_correlation", F.lit(0.0)).alias("market_correlation"),
+                    F.coalesce(corr, F.lit(0.0)).alias("market_correlation"),
                     F.coalesce(beta, F.lit(0.0)).alias("market_beta")))
 
 
