@@ -25,6 +25,15 @@ def _processed(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -
     return standardize(tables.raw_quotes(spark, base_dir), keep)
 
 
+def _processed_day(spark: SparkSession, base_dir: str, run_date, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Processed rows of one logical day. The day is matched on the stored ``YYYY-MM-DD`` text
+    before parsing, so the filter reaches the scan (partition pruning in a day-partitioned
+    lake, row-group statistics in a flat file)."""
+    day = validate_day(run_date)
+    raw = tables.raw_quotes(spark, base_dir).where(F.col("snapshot_date") == F.lit(day.isoformat()))
+    return standardize(raw, keep).where(F.col("snapshot_date") == F.lit(day))
+
+
 def _facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.price_facts(spark, base_dir)
 
@@ -123,9 +132,7 @@ def market_cap_consistency_check(spark: SparkSession, base_dir: str) -> DataFram
 
 def olap_dimension_unique_violations(spark: SparkSession, base_dir: str,
                                      run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    day = validate_day(run_date)
-    rows = _processed(spark, base_dir).where(F.col("snapshot_date") == F.lit(day))
-    return dimension.reload_unique_violations(rows)
+    return dimension.reload_unique_violations(_processed_day(spark, base_dir, run_date))
 
 
 # Marts over the fact table
@@ -244,8 +251,7 @@ def enforce_constraints_day(spark: SparkSession, base_dir: str, run_date: str =
                             raise_on_failure: bool = False) -> DataFrame:
     """Not-null, key and foreign-key rules for one day's processed rows, checked before any
     write. With ``raise_on_failure`` the first failed rule raises ``QualityGateError``."""
-    day = validate_day(run_date)
-    rows = _processed(spark, base_dir).where(F.col("snapshot_date") == F.lit(day))
+    rows = _processed_day(spark, base_dir, run_date)
     report = quality.constraint_report(rows, tables.coin_dim(spark, base_dir))
     return quality.enforce(report, "warehouse constraints") if raise_on_failure else report
 
@@ -265,10 +271,17 @@ def land_market_pages(spark: SparkSession, pages: DataFrame, lake) -> DataFrame:
     from coinlake.sources import lake as lake_io
     from coinlake.sources import pages as page_io
 
-    raw_rows, rejected = page_io.parse_market_pages(pages)
-    lake_io.write_days(raw_rows, lake.raw)
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(f"{lake.quarantine}/market_pages"))
+    from pyspark import StorageLevel
+
+    # Both outputs need the parsed pages: parse once, keep them for the two writes.
+    used = page_io.parsed_used_fetches(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        raw_rows, rejected = page_io.parse_market_pages(pages, used)
+        lake_io.write_days(raw_rows, lake.raw)
+        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_date").parquet(f"{lake.quarantine}/market_pages"))
+    finally:
+        used.unpersist()
     return lake_io.read_days(spark, lake.raw, _raw_page_schema(), page_io.RAW_PAGE_COLUMNS)
 
 
@@ -368,7 +381,7 @@ def load_star_schema_day(spark: SparkSession, base_dir: str, run_date: str = DEF
     from coinlake.plans.warehouse import load_day
 
     wh = _warehouse(spark, base_dir, "warehouse")
-    load_day(wh, _processed(spark, base_dir), run_date)
+    load_day(wh, _processed_day(spark, base_dir, run_date), run_date)
     return _fact_output(wh.facts())
 
 
@@ -378,14 +391,14 @@ def upsert_coin_dimension_day(spark: SparkSession, base_dir: str,
     from coinlake.plans.warehouse import upsert_day_dimension
 
     wh = _warehouse(spark, base_dir, "warehouse")
-    return upsert_day_dimension(wh, _processed(spark, base_dir), run_date)
+    return upsert_day_dimension(wh, _processed_day(spark, base_dir, run_date), run_date)
 
 
 def new_fact_rows_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The fact rows one day's load inserts, with the raw position of each."""
     from coinlake.plans.warehouse import new_fact_rows
 
-    out = new_fact_rows(_processed(spark, base_dir), _facts(spark, base_dir), run_date)
+    out = new_fact_rows(_processed_day(spark, base_dir, run_date), _facts(spark, base_dir), run_date)
     return out.select("coin_id", "timestamp", "price", "volume", "market_cap", "snapshot_date",
                       "batch_id", "ingest_seq")
 
@@ -400,7 +413,7 @@ def dimension_changes_day(spark: SparkSession, base_dir: str, run_date: str = DE
     """What one day's dimension upsert does to each coin; empty when the day fails validation."""
     from coinlake.plans.warehouse import day_rows, first_failed_rule, null_counts
 
-    rows = day_rows(_processed(spark, base_dir), run_date)
+    rows = day_rows(_processed_day(spark, base_dir, run_date), run_date)
     if first_failed_rule(null_counts(rows)):
         rows = rows.limit(0)
     return dimension.dimension_changes(tables.coin_dim(spark, base_dir), dimension.winning_symbols(rows))
@@ -451,7 +464,7 @@ def replace_olap_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT
     gate it and rebuild its aggregates; returns the store's facts of the day."""
     from coinlake.plans.olap import replace_day
 
-    return replace_day(_olap(spark), _processed(spark, base_dir), run_date)
+    return replace_day(_olap(spark), _processed_day(spark, base_dir, run_date), run_date)
 
 
 def reload_coin_dimension_day(spark: SparkSession, base_dir: str,
@@ -460,8 +473,7 @@ def reload_coin_dimension_day(spark: SparkSession, base_dir: str,
     from coinlake.plans.olap import reload_dimension
 
     day = validate_day(run_date)
-    rows = _processed(spark, base_dir).where(F.col("snapshot_date") == F.lit(day))
-    return reload_dimension(_olap(spark), rows, day)
+    return reload_dimension(_olap(spark), _processed_day(spark, base_dir, day), day)
 
 
 def olap_backfill_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -681,7 +693,7 @@ def export_warehouse_jdbc(spark: SparkSession, base_dir: str, run_date: str = DE
         props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     target = JdbcWarehouse(spark, url, props)
     target.export(tables.coin_dim(spark, base_dir), _facts(spark, base_dir))
-    rows = day_rows(_processed(spark, base_dir), run_date)
+    rows = day_rows(_processed_day(spark, base_dir, run_date), run_date)
     if not first_failed_rule(null_counts(rows)):
         target.export(dimension.winning_symbols(rows), rows_to_insert(rows, target.facts()))
     return target.facts()
