@@ -114,12 +114,43 @@ def exponential_moving_average_price(coin_mart: DataFrame, alpha: float = 0.25)
                 emas.alias("ema")))))
 
 
+def rank_descending(df: DataFrame, group_cols: list[str], value: str, rank_name: str = "rank",
+                    buckets_per_decade: int = 16) -> DataFrame:
+    """``rank()`` by ``value`` descending within each group, without a window over the group.
+
+    The rank of a value is 1 plus the number of rows in its group with a strictly greater
+    value, so ties share a rank and the next rank is skipped; null values get no rank. Equal
+    values are first collapsed with their count (combined on the map side), values are placed
+    in buckets on a signed log scale, and the rank adds the counts of all higher buckets (a
+    window over a group's buckets, a few hundred at most) to the counts of greater values in
+    the same bucket (a window over one bucket of distinct values). No task has to hold a whole
+    group, even one holding most rows or many equal values.
+    """
+    v = F.col(value)
+    scale = F.lit(float(buckets_per_decade))
+    bucket = (F.signum(v) * (F.floor(F.log10(F.abs(v) + 1) * scale) + 1)).cast("bigint")
+    values = (df.where(v.isNotNull()).groupBy(*group_cols, value)
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_bucket", bucket))
+    per_bucket = values.groupBy(*group_cols, "_bucket").agg(F.sum("_n").alias("_bn"))
+    above = Window.partitionBy(*group_cols).orderBy(F.desc("_bucket")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    higher = per_bucket.select(*group_cols, "_bucket",
+                               F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_higher"))
+    greater = Window.partitionBy(*group_cols, "_bucket").orderBy(F.desc(value)).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = (values.withColumn("_within", F.coalesce(F.sum("_n").over(greater), F.lit(0)))
+              .join(higher, [*group_cols, "_bucket"])
+              .select(*group_cols, value,
+                      (F.col("_higher") + F.col("_within") + 1).cast("int").alias(rank_name)))
+    return df.join(ranked, [*group_cols, value], "left")
+
+
 def market_cap_rank_per_day(coin_mart: DataFrame) -> DataFrame:
     """Rank by average market cap within each day; ties share a rank; nulls get no rank."""
-    w = Window.partitionBy("snapshot_date").orderBy(F.desc_nulls_last("avg_market_cap"))
-    return coin_mart.select(
-        "coin_id", "snapshot_date", "avg_market_cap",
-        F.when(F.col("avg_market_cap").isNotNull(), F.rank().over(w)).cast("int").alias("cap_rank"))
+    return rank_descending(coin_mart.select("coin_id", "snapshot_date", "avg_market_cap"),
+                           ["snapshot_date"], "avg_market_cap", "cap_rank") \
+        .select("coin_id", "snapshot_date", "avg_market_cap", "cap_rank")
 
 
 def market_cap_dominance(coin_mart: DataFrame) -> DataFrame:

@@ -124,3 +124,18 @@ def test_clusters_separate_distinct_behaviours(spark):
     calm = {out[f"c{i}"] for i in range(4)}
     wild = {out[f"c{i}"] for i in range(4, 8)}
     assert len(calm) == 1 and len(wild) == 1 and calm != wild
+
+
+def test_rank_descending_matches_window_rank(spark):
+    from pyspark.sql import Window
+
+    from coinlake.operators.analyses import rank_descending
+
+    # Made-up values with ties, zeros, negatives, nulls and a hot repeated value.
+    vals = [5.0, 5.0, 3.0, 0.0, -0.0, -2.0, None, 1e12, 1e12 + 1, 7.0] + [4.0] * 50
+    df = spark.createDataFrame([(g, f"c{i}", v) for g in ("x", "y") for i, v in enumerate(vals)],
+                               "g string, c string, v double")
+    got = {(r["g"], r["c"]): r["rk"] for r in rank_descending(df, ["g"], "v", "rk").collect()}
+    w = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
+    want = df.select("g", "c", F.when(F.col("v").isNotNull(), F.rank().over(w)).alias("rk")).collect()
+    assert got == {(r["g"], r["c"]): r["rk"] for r in want}
