@@ -1,10 +1,10 @@
-"""Column-expression helpers: dates and times, missing measures and run order.
+"""Column-expression helpers: dates and times, and missing measures.
 
 Everything here returns a ``Column`` built from built-in Spark functions, so it stays inside
 whole-stage code generation and never calls back into Python per row.
 """
 
-from coinlake.functions.measures import missing_to_null, nan_to_null, run_order_struct
+from coinlake.functions.measures import nan_to_null
 from coinlake.functions.time import (
     epoch_micros,
     epoch_seconds,
@@ -23,12 +23,10 @@ __all__ = [
     "epoch_seconds",
     "floor_to_hour",
     "floor_to_second",
-    "missing_to_null",
     "month_key",
     "nan_to_null",
     "parse_logical_day",
     "parse_timestamp",
-    "run_order_struct",
     "seconds_between",
     "timestamp_to_date",
     "validate_day",

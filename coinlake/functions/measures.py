@@ -1,4 +1,4 @@
-"""Missing measures and run order."""
+"""Missing measures."""
 
 from __future__ import annotations
 
@@ -11,18 +11,3 @@ def nan_to_null(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.nanvl(col, F.lit(None).cast("double"))
 
-
-def missing_to_null(*names: str) -> list[Column]:
-    """``nan_to_null`` over several columns, keeping their names."""
-    return [nan_to_null(n).alias(n) for n in names]
-
-
-def run_order_struct(*extra: str, order: tuple[str, ...] = ("timestamp", "batch_id", "ingest_seq"),
-                     tie_break: tuple[str, ...] = ()) -> Column:
-    """A struct whose natural ordering is run order, carrying ``extra`` columns after it.
-
-    ``F.min`` of this struct picks, per group, the first row in run order together with its
-    payload. Unlike a ranking window, the minimum is combined on the map side, so a group holding
-    a large share of all rows never has to sit in one task.
-    """
-    return F.struct(*[F.col(c) for c in (*order, *tie_break, *extra)])

@@ -42,12 +42,3 @@ def standardize(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *[F.col(c) for c in keep if c != "landed_at"],
     )
 
-
-def processed_day(processed: DataFrame, day) -> DataFrame:
-    """Restrict processed rows to one logical day; the filter reaches the scan."""
-    return processed.where(F.col("snapshot_date") == F.lit(day))
-
-
-def to_fact_columns(df: DataFrame) -> DataFrame:
-    """Project the six fact columns, by name, in warehouse order."""
-    return df.select(*FACT_COLUMNS)

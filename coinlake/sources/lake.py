@@ -50,12 +50,6 @@ def write_days(df: DataFrame, path: str, day_column: str = DAY_COLUMN) -> None:
      .parquet(path))
 
 
-def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
     """Read a day-partitioned zone with a fixed schema, columns in ``columns`` order."""

@@ -8,7 +8,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from coinlake.functions import epoch_micros, floor_to_hour, floor_to_second, parse_logical_day, validate_day
 from coinlake.operators.standardize import PROCESSED_COLUMNS, standardize
