@@ -41,9 +41,8 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType,
                  fmt: str = "parquet") -> DataFrame | None:
     """Read a folder with a fixed schema, or return None when it does not exist yet."""
     try:
-        df = spark.read.schema(schema).format(fmt).load(path)
-        df.limit(0).collect()
-        return df
+        # A missing path fails here, when the relation is resolved, without running a job.
+        return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
@@ -51,7 +50,11 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType,
 
 
 class VersionedTable:
-    """A table replaced whole, version by version, with a commit log."""
+    """A table replaced whole, version by version, with a commit log.
+
+    Writers are assumed to be one at a time (one job per table), so the object remembers the
+    version it last read or committed instead of re-reading the log.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  initial_path: str | None = None):
@@ -59,6 +62,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.initial_path = initial_path
+        self._current: tuple[int, str | None] | None = None
 
     @property
     def log_path(self) -> str:
@@ -69,12 +73,14 @@ class VersionedTable:
 
     def current(self) -> tuple[int, str | None]:
         """The newest committed version and its folder; version 0 is the initial table."""
-        log = self._log()
-        if log is not None:
-            last = log.orderBy(F.desc("version")).limit(1).collect()
-            if last:
-                return last[0]["version"], last[0]["path"]
-        return 0, self.initial_path
+        if self._current is None:
+            self._current = 0, self.initial_path
+            log = self._log()
+            if log is not None:
+                last = log.orderBy(F.desc("version")).limit(1).collect()
+                if last:
+                    self._current = last[0]["version"], last[0]["path"]
+        return self._current
 
     def read(self) -> DataFrame:
         _, path = self.current()
@@ -92,6 +98,7 @@ class VersionedTable:
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame([(version, path, _now())], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.log_path)
+        self._current = version, path
         return version
 
 

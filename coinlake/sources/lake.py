@@ -65,7 +65,6 @@ def read_day(spark: SparkSession, path: str, run_date: str | _dt.date, schema: T
     data_schema = T.StructType([f for f in schema.fields if f.name != day_column])
     try:
         df = spark.read.schema(data_schema).parquet(day_path)
-        df.limit(0).collect()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"no data for logical day {day.isoformat()} under {path}") from exc
