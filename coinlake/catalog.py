@@ -157,6 +157,17 @@ def coin_daily_metrics_labeled(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.coin_daily_metrics_labeled(_facts(spark, base_dir), tables.coin_dim(spark, base_dir))
 
 
+def daily_symbol_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The symbol each logical day's dimension upsert keeps for each coin, with renames."""
+    return dimension.daily_symbol_history(_processed(spark, base_dir))
+
+
+def coin_daily_metrics_symbol_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily coin metrics labelled with the symbol in force on each day rather than today's."""
+    history = dimension.daily_symbol_history(_processed(spark, base_dir))
+    return dimension.symbol_as_of(_coin_mart(spark, base_dir), history)
+
+
 def coin_monthly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.coin_monthly_metrics(_facts(spark, base_dir))
 
