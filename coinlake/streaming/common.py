@@ -39,7 +39,12 @@ def run_until_drained(stream: DataFrame, process: Callable[[DataFrame, int], Non
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows under ``epoch=<id>``, replacing an earlier attempt."""
+    """Write one micro-batch's rows under ``epoch=<id>``, replacing an earlier attempt.
+
+    With further partition columns, rows are rebalanced by them first so each partition folder
+    gets few files (AQE still splits a large one)."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     (df.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "epoch").parquet(path))

@@ -104,7 +104,7 @@ def stream_daily_market_summary(spark: SparkSession, source: DataFrame, root: st
         if not touched:
             return
         days = table.inserted().where(F.col("snapshot_date").isin(touched))
-        (marts.market_daily_summary(days).write.mode("overwrite")
+        (marts.market_daily_summary(days).hint("rebalance", "snapshot_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(summary_path))
 
     run_until_drained(source, process, f"{root}/_checkpoint")

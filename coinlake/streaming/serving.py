@@ -112,7 +112,7 @@ def stream_hourly_coin_bars(spark: SparkSession, source: DataFrame, root: str |
             return
         window = read_epochs(spark, captures_path, CAPTURE_SCHEMA).where(F.col("day").isin(touched))
         bars = hourly_coin_bars(dedup_facts(window)).withColumn("day", F.to_date("hour"))
-        (bars.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (bars.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(bars_path))
 
     run_until_drained(source, process, f"{root}/_checkpoint")
