@@ -20,6 +20,22 @@ FACT_COLUMNS = ["coin_id", "price", "volume", "market_cap", "timestamp", "snapsh
 RUN_ORDER = ("timestamp", "batch_id", "ingest_seq", "landed_at")
 
 
+def stamp_ingestion(records: DataFrame, run_date, now) -> DataFrame:
+    """Stamp a fetched batch with one ingestion time and its logical day.
+
+    ``now`` is read once by the caller (``current_timestamp()`` would change between actions)
+    and floored to the second; ``run_date`` is validated before use.
+    """
+    import datetime as _dt
+
+    from coinlake.functions import validate_day
+
+    day = validate_day(run_date)
+    stamp = now.replace(microsecond=0, tzinfo=None) if isinstance(now, _dt.datetime) else now
+    return records.withColumns({"timestamp": F.lit(stamp).cast("timestamp_ntz"),
+                                "snapshot_date": F.lit(day.isoformat())})
+
+
 def standardize(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename and type the raw fields; NaN measures become NULL; text is kept exactly.
 

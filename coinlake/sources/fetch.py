@@ -60,6 +60,18 @@ def fetch_page(batch_id: int, run_date: str, page_no: int, url: str, timeout: fl
     return attempts
 
 
+def page_requests(spark, base_url: str, batch_id: int, run_date: str, pages: int,
+                  per_page: int = 250, vs_currency: str = "usd",
+                  order: str = "market_cap_desc") -> DataFrame:
+    """The requests of one run: pages 1..``pages`` of the ranking by descending market cap."""
+    from urllib.parse import urlencode
+
+    rows = [(batch_id, run_date, n, base_url + "?" + urlencode(
+        {"vs_currency": vs_currency, "order": order, "per_page": per_page, "page": n}))
+        for n in range(1, pages + 1)]
+    return spark.createDataFrame(rows, "batch_id bigint, run_date string, page_no int, url string")
+
+
 def fetch_pages(requests: DataFrame, timeout: float = 50.0, retries: int = 3,
                 backoff: float = 1.0) -> DataFrame:
     """Fetch every requested page. ``requests`` has ``batch_id, run_date, page_no, url``."""

@@ -108,3 +108,36 @@ def test_time_helpers_ignore_the_session_zone(spark):
 
 def test_shared_root_comes_from_the_session(spark):
     assert shared_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_page_requests_and_stamp(spark):
+    from coinlake.operators.standardize import stamp_ingestion
+
+    req = fetch.page_requests(spark, "https://api.example.invalid/coins/markets", 5, "2024-03-15", 2)
+    urls = [r["url"] for r in req.orderBy("page_no").collect()]
+    assert urls[1].endswith("vs_currency=usd&order=market_cap_desc&per_page=250&page=2")
+    now = dt.datetime(2024, 3, 15, 6, 1, 2, 999999)
+    stamped = stamp_ingestion(spark.createDataFrame([("a",)], "id string"), "2024-03-15", now).collect()[0]
+    assert stamped["timestamp"] == dt.datetime(2024, 3, 15, 6, 1, 2) and stamped["snapshot_date"] == "2024-03-15"
+
+
+def test_page_stream_quarantines_fetches_after_the_run_closed(spark):
+    # Made-up fetches: run 1 gets a page-2 retry 20 minutes after its other fetches.
+    from coinlake.sources.tables import MARKET_PAGES_SCHEMA
+    from coinlake.streaming.pages import PageStream, market_page_source
+
+    t = dt.datetime(2024, 3, 15, 6)
+    rec = json.dumps([{"id": "aa", "symbol": "a", "current_price": 1.0, "market_cap": 2.0, "total_volume": 3.0}])
+    fetches = [(1, 1, "2024-03-15", 1, t, 200, rec), (2, 1, "2024-03-15", 2, t, 502, None),
+               (3, 2, "2024-03-15", 1, t + dt.timedelta(minutes=19), 200, rec),
+               (4, 1, "2024-03-15", 2, t + dt.timedelta(minutes=20), 200, rec)]
+    folder = new_work_dir(spark, "t-page-stream")
+    for f in fetches:
+        spark.createDataFrame([f], MARKET_PAGES_SCHEMA).write.parquet(f"{folder}/f{f[0]}")
+    stream = PageStream(spark, new_work_dir(spark, "t-page-stream-state"))
+    rows = stream.run(market_page_source(spark, f"{folder}/*", None, 1)).collect()
+    assert [r["batch_id"] for r in rows] == [2]
+    rejected = spark.read.parquet(stream.rejected_path).collect()
+    assert [(r["batch_id"], r["reason"]) for r in rejected] == [(1, "missing_page")]
+    late = spark.read.parquet(f"{stream.late_path}/after_emit").collect()
+    assert [r["page_id"] for r in late] == [4]
