@@ -111,12 +111,14 @@ def test_clusters_separate_distinct_behaviours(spark):
     # Made-up coins: four calm coins and four wild ones.
     rows = []
     rng = np.random.default_rng(5)
+    start = dt.date(2024, 1, 1)
     for i in range(8):
         wild = i >= 4
         p = 100.0
-        for d in range(1, 31):
-            p *= math.exp(rng.normal(0, 0.2 if wild else 0.001))
-            rows.append((f"c{i}", p, 1.0, 1.0, dt.datetime(2024, 1, d, 1), dt.date(2024, 1, d)))
+        for d in range(200):
+            p *= math.exp(rng.normal(0, 0.3 if wild else 0.001))
+            day = start + dt.timedelta(days=d)
+            rows.append((f"c{i}", p, 1.0, 1.0, dt.datetime(day.year, day.month, day.day, 1), day))
     facts = spark.createDataFrame(rows, PRICE_FACTS_SCHEMA)
     mart = catalog.marts.coin_daily_metrics(facts)
     out = {r["coin_id"]: r["cluster"] for r in
