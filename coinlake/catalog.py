@@ -8,14 +8,38 @@ shared root (``spark.checkpoint.dir``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from coinlake.functions import validate_day
-from coinlake.operators import analyses, dimension, marts, profiles, quality
+from pyspark.sql import types as T
+
+from coinlake.functions import seconds_between, timestamp_to_date, validate_day
+from coinlake.operators import (
+    analyses,
+    anomaly,
+    approx,
+    clusters,
+    dimension,
+    forecast,
+    marts,
+    parity,
+    profiles,
+    quality,
+)
 from coinlake.operators.dedup import dedup_facts
-from coinlake.operators.standardize import PROCESSED_COLUMNS, standardize
+from coinlake.operators.standardize import FACT_COLUMNS, PROCESSED_COLUMNS, standardize
+from coinlake.plans import daily_job, olap, views, warehouse
+from coinlake.session import new_work_dir
+from coinlake.sources import lake as lake_io
+from coinlake.sources import pages as page_io
 from coinlake.sources import tables
+from coinlake.sources.jdbc import JdbcWarehouse
+from coinlake.sources.lake import Lake
+from coinlake.streaming import facts as fact_streams
+from coinlake.streaming import pages as page_streams
+from coinlake.streaming import serving as serving_streams
 
 DEFAULT_RUN_DATE = "2024-03-15"
 DEFAULT_MART_DAY = "2023-11-15"
@@ -270,8 +294,6 @@ def enforce_constraints_day(spark: SparkSession, base_dir: str, run_date: str =
 # Pages, lake zones
 
 def _lake(spark: SparkSession, label: str):
-    from coinlake.session import new_work_dir
-    from coinlake.sources.lake import Lake
 
     return Lake(new_work_dir(spark, label))
 
@@ -279,10 +301,7 @@ def _lake(spark: SparkSession, label: str):
 def land_market_pages(spark: SparkSession, pages: DataFrame, lake) -> DataFrame:
     """Parse pages, write accepted rows to the raw zone by logical day and rejected runs to the
     quarantine; return the raw zone read back."""
-    from coinlake.sources import lake as lake_io
-    from coinlake.sources import pages as page_io
 
-    from pyspark import StorageLevel
 
     # Both outputs need the parsed pages: parse once, keep them for the two writes.
     used = page_io.parsed_used_fetches(pages).persist(StorageLevel.MEMORY_AND_DISK)
@@ -297,7 +316,6 @@ def land_market_pages(spark: SparkSession, pages: DataFrame, lake) -> DataFrame:
 
 
 def _raw_page_schema():
-    from pyspark.sql import types as T
 
     return T.StructType([
         T.StructField("batch_id", T.LongType()), T.StructField("ingest_seq", T.LongType()),
@@ -316,19 +334,16 @@ def ingest_market_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_market_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    from coinlake.sources import pages as page_io
 
     return page_io.rejected_market_batches(tables.market_pages(spark, base_dir))
 
 
 def page_fetch_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    from coinlake.sources import pages as page_io
 
     return page_io.page_fetch_report(tables.market_pages(spark, base_dir))
 
 
 def _processed_schema():
-    from pyspark.sql import types as T
 
     return T.StructType([
         T.StructField("batch_id", T.LongType()), T.StructField("ingest_seq", T.LongType()),
@@ -341,7 +356,6 @@ def _processed_schema():
 
 def write_processed_zone(spark: SparkSession, raw: DataFrame, lake) -> None:
     """Standardize raw rows and write them to the processed zone by logical day."""
-    from coinlake.sources import lake as lake_io
 
     processed = standardize(raw).select(*PROCESSED_COLUMNS, "landed_at")
     lake_io.write_days(processed, lake.processed)
@@ -351,7 +365,6 @@ def standardize_raw_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standardize the raw zone into processed rows (one per raw row, standard names and types,
     NaN measures as NULL), write them to the processed zone by logical day and return them
     read back. A logical day that is not a date fails the job before anything is written."""
-    from coinlake.sources import lake as lake_io
 
     lake = _lake(spark, "processed")
     write_processed_zone(spark, tables.raw_quotes(spark, base_dir), lake)
@@ -360,7 +373,6 @@ def standardize_raw_zone(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_processed_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """One logical day of the processed zone; a day without rows raises ``FileNotFoundError``."""
-    from coinlake.sources import lake as lake_io
 
     day = validate_day(run_date)
     lake = _lake(spark, "processed")
@@ -371,16 +383,13 @@ def read_processed_day(spark: SparkSession, base_dir: str, run_date: str = DEFAU
 # Warehouse loads
 
 def _warehouse(spark: SparkSession, base_dir: str, label: str):
-    from coinlake.plans.warehouse import Warehouse
-    from coinlake.session import new_work_dir
 
-    return Warehouse(spark, new_work_dir(spark, label),
+    return warehouse.Warehouse(spark, new_work_dir(spark, label),
                      base_dim_path=tables.table_path(base_dir, tables.COIN_DIM),
                      base_fact_path=tables.table_path(base_dir, tables.PRICE_FACTS))
 
 
 def _fact_output(facts: DataFrame) -> DataFrame:
-    from coinlake.operators.standardize import FACT_COLUMNS
 
     return facts.select(*FACT_COLUMNS)
 
@@ -389,43 +398,38 @@ def load_star_schema_day(spark: SparkSession, base_dir: str, run_date: str = DEF
     """Load one logical day of the raw zone into the warehouse, on top of the given dimension
     and fact tables; returns the fact table afterwards. Raises ``LoadRejected`` (nothing
     written) when a day row has a null coin id, symbol or ingestion time."""
-    from coinlake.plans.warehouse import load_day
 
     wh = _warehouse(spark, base_dir, "warehouse")
-    load_day(wh, _processed_day(spark, base_dir, run_date), run_date)
+    warehouse.load_day(wh, _processed_day(spark, base_dir, run_date), run_date)
     return _fact_output(wh.facts())
 
 
 def upsert_coin_dimension_day(spark: SparkSession, base_dir: str,
                               run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Upsert one day's winning symbols into the dimension; returns the new dimension."""
-    from coinlake.plans.warehouse import upsert_day_dimension
 
     wh = _warehouse(spark, base_dir, "warehouse")
-    return upsert_day_dimension(wh, _processed_day(spark, base_dir, run_date), run_date)
+    return warehouse.upsert_day_dimension(wh, _processed_day(spark, base_dir, run_date), run_date)
 
 
 def new_fact_rows_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The fact rows one day's load inserts, with the raw position of each."""
-    from coinlake.plans.warehouse import new_fact_rows
 
-    out = new_fact_rows(_processed_day(spark, base_dir, run_date), _facts(spark, base_dir), run_date)
+    out = warehouse.new_fact_rows(_processed_day(spark, base_dir, run_date), _facts(spark, base_dir), run_date)
     return out.select("coin_id", "timestamp", "price", "volume", "market_cap", "snapshot_date",
                       "batch_id", "ingest_seq")
 
 
 def stored_fact_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    from coinlake.plans.warehouse import stored_fact_conflicts as conflicts
 
-    return conflicts(_deduped(spark, base_dir), _facts(spark, base_dir))
+    return warehouse.stored_fact_conflicts(_deduped(spark, base_dir), _facts(spark, base_dir))
 
 
 def dimension_changes_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """What one day's dimension upsert does to each coin; empty when the day fails validation."""
-    from coinlake.plans.warehouse import day_rows, first_failed_rule, null_counts
 
-    rows = day_rows(_processed_day(spark, base_dir, run_date), run_date)
-    if first_failed_rule(null_counts(rows)):
+    rows = warehouse.day_rows(_processed_day(spark, base_dir, run_date), run_date)
+    if warehouse.first_failed_rule(warehouse.null_counts(rows)):
         rows = rows.limit(0)
     return dimension.dimension_changes(tables.coin_dim(spark, base_dir), dimension.winning_symbols(rows))
 
@@ -433,113 +437,99 @@ def dimension_changes_day(spark: SparkSession, base_dir: str, run_date: str = DE
 def backfill_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load every logical day of the raw zone in date order, skipping invalid days; returns the
     final fact table."""
-    from coinlake.plans.warehouse import backfill
 
     wh = _warehouse(spark, base_dir, "backfill")
-    backfill(wh, _processed(spark, base_dir))
+    warehouse.backfill(wh, _processed(spark, base_dir))
     return _fact_output(wh.facts())
 
 
 def backfill_coin_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """The coin dimension after loading every logical day in date order."""
-    from coinlake.plans.warehouse import backfill
 
     wh = _warehouse(spark, base_dir, "backfill")
-    backfill(wh, _processed(spark, base_dir))
+    warehouse.backfill(wh, _processed(spark, base_dir))
     return wh.dimension()
 
 
 def resume_interrupted_backfill(spark: SparkSession, base_dir: str, stop_day: str = "2024-02-15") -> DataFrame:
     """Stop a backfill between writing ``stop_day``'s dimension and its facts, restart it from
     its progress log without cleanup, and return the final fact table."""
-    from coinlake.plans.warehouse import rehearse_interruption, resume_backfill
 
     wh = _warehouse(spark, base_dir, "resume")
     processed = _processed(spark, base_dir)
-    rehearse_interruption(wh, processed, stop_day)
-    resume_backfill(wh, processed)
+    warehouse.rehearse_interruption(wh, processed, stop_day)
+    warehouse.resume_backfill(wh, processed)
     return _fact_output(wh.facts())
 
 
 # Analytical store
 
 def _olap(spark: SparkSession, label: str = "olap"):
-    from coinlake.plans.olap import OlapStore
-    from coinlake.session import new_work_dir
 
-    return OlapStore(spark, new_work_dir(spark, label))
+    return olap.OlapStore(spark, new_work_dir(spark, label))
 
 
 def replace_olap_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Replace one logical day of the analytical store with the day's deduplicated raw rows,
     gate it and rebuild its aggregates; returns the store's facts of the day."""
-    from coinlake.plans.olap import replace_day
 
-    return replace_day(_olap(spark), _processed_day(spark, base_dir, run_date), run_date)
+    return olap.replace_day(_olap(spark), _processed_day(spark, base_dir, run_date), run_date)
 
 
 def reload_coin_dimension_day(spark: SparkSession, base_dir: str,
                               run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Truncate the store's dimension and reload it from one day's distinct pairs."""
-    from coinlake.plans.olap import reload_dimension
 
     day = validate_day(run_date)
-    return reload_dimension(_olap(spark), _processed_day(spark, base_dir, day), day)
+    return olap.reload_dimension(_olap(spark), _processed_day(spark, base_dir, day), day)
 
 
 def olap_backfill_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the store's facts from the whole raw zone, replacing every logical day."""
-    from coinlake.plans.olap import backfill_all_days
 
     store = _olap(spark)
-    backfill_all_days(store, _processed(spark, base_dir))
+    olap.backfill_all_days(store, _processed(spark, base_dir))
     return _fact_output(store.facts())
 
 
 def _store_with_marts(spark: SparkSession, base_dir: str):
-    from coinlake.plans.olap import build_marts
 
     store = _olap(spark, "marts")
-    build_marts(_facts(spark, base_dir), store)
+    olap.build_marts(_facts(spark, base_dir), store)
     return store
 
 
 def refresh_coin_daily_mart(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_MART_DAY) -> DataFrame:
     """Recompute one day of the stored coin mart from the fact table; returns that day."""
-    from coinlake.plans.olap import refresh_coin_day
 
     day = validate_day(run_date)
     store = _store_with_marts(spark, base_dir)
-    refresh_coin_day(_facts(spark, base_dir), store, day)
+    olap.refresh_coin_day(_facts(spark, base_dir), store, day)
     return store.coin_mart().where(F.col("snapshot_date") == F.lit(day))
 
 
 def refresh_market_daily_mart(spark: SparkSession, base_dir: str,
                               run_date: str = DEFAULT_MART_DAY) -> DataFrame:
     """Recompute one day of the stored market mart from the fact table; returns that day."""
-    from coinlake.plans.olap import refresh_market_day
 
     day = validate_day(run_date)
     store = _store_with_marts(spark, base_dir)
-    refresh_market_day(_facts(spark, base_dir), store, day)
+    olap.refresh_market_day(_facts(spark, base_dir), store, day)
     return store.market_mart().where(F.col("snapshot_date") == F.lit(day))
 
 
 def write_monthly_clustered_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the fact table partitioned by month and day, sorted by day, coin and time."""
-    from coinlake.plans.olap import OLAP_FACT_SCHEMA, write_clustered
-    from coinlake.session import new_work_dir
 
     path = new_work_dir(spark, "clustered")
-    write_clustered(_facts(spark, base_dir), path)
-    return spark.read.schema(OLAP_FACT_SCHEMA).parquet(path).select(
+    olap.write_clustered(_facts(spark, base_dir), path)
+    return spark.read.schema(olap.OLAP_FACT_SCHEMA).parquet(path).select(
         "coin_id", "price", "volume", "market_cap", "timestamp", "snapshot_date", "ym")
 
 
 def materialize_ingest_date_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store both ingestion-date marts once; existing tables are left as they are. Returns the
     stored coin table."""
-    from coinlake.session import new_work_dir
 
     root = new_work_dir(spark, "ingest-date-marts")
     facts = _facts(spark, base_dir)
@@ -551,16 +541,14 @@ def materialize_ingest_date_marts(spark: SparkSession, base_dir: str) -> DataFra
 
 def mart_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily coin metrics of the warehouse against those recomputed from the raw zone."""
-    from coinlake.operators.parity import mart_parity as parity
 
-    return parity(_coin_mart(spark, base_dir), marts.coin_daily_metrics(_deduped(spark, base_dir)))
+    return parity.mart_parity(_coin_mart(spark, base_dir), marts.coin_daily_metrics(_deduped(spark, base_dir)))
 
 
 # Models and the daily job
 
 def model_test_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the staging and mart models as views and run their ten tests."""
-    from coinlake.plans import views
 
     return views.model_test_suite(spark, _facts(spark, base_dir), tables.coin_dim(spark, base_dir))
 
@@ -568,9 +556,8 @@ def model_test_suite(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_daily_snapshot_job(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """One logical day from fetched pages to a loaded, gated and tested warehouse; returns the
     day's coin metrics. The first failed step raises; the load stays committed."""
-    from coinlake.plans.daily_job import run_daily_snapshot
 
-    return run_daily_snapshot(spark, tables.market_pages(spark, base_dir), _lake(spark, "daily"),
+    return daily_job.run_daily_snapshot(spark, tables.market_pages(spark, base_dir), _lake(spark, "daily"),
                               _warehouse(spark, base_dir, "daily"), run_date)
 
 
@@ -578,111 +565,97 @@ def run_daily_snapshot_job(spark: SparkSession, base_dir: str, run_date: str = D
 
 def approx_distinct_coins_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct coins per logical day (relative standard error 1%)."""
-    from coinlake.operators.approx import approx_distinct
 
     rows = _processed(spark, base_dir).where(F.col("coin_id").isNotNull())
-    return approx_distinct(rows, ["snapshot_date"], "coin_id", 0.01, "approx_coins")
+    return approx.approx_distinct(rows, ["snapshot_date"], "coin_id", 0.01, "approx_coins")
 
 
 def approx_price_quantiles_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and 95th percentile of each coin's captured prices per day, within 0.5%."""
-    from coinlake.operators.approx import relative_error_quantiles
 
     rows = _deduped(spark, base_dir).where(F.col("price").isNotNull())
-    return relative_error_quantiles(rows, ["coin_id", "snapshot_date"], "price",
+    return approx.relative_error_quantiles(rows, ["coin_id", "snapshot_date"], "price",
                                     {"p50": 0.5, "p95": 0.95})
 
 
 def approx_landing_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and 99th-percentile landing delay (seconds) per ingestion date, within 0.5%."""
-    from coinlake.functions import seconds_between, timestamp_to_date
-    from coinlake.operators.approx import relative_error_quantiles
 
     raw = tables.raw_quotes(spark, base_dir)
     rows = raw.select(timestamp_to_date("timestamp").alias("ingest_date"),
                       seconds_between("timestamp", "landed_at").alias("delay"))
-    out = relative_error_quantiles(rows, ["ingest_date"], "delay", {"p50_delay": 0.5, "p99_delay": 0.99})
+    out = approx.relative_error_quantiles(rows, ["ingest_date"], "delay", {"p50_delay": 0.5, "p99_delay": 0.99})
     return out.select("ingest_date", "n", "p50_delay", "p99_delay")
 
 
 def next_day_volume_forecast(spark: SparkSession, base_dir: str, cutoff: str | None = None) -> DataFrame:
     """Forecast each coin's average volume for the day after its last loaded day. With
     ``cutoff``, only facts of earlier logical days are used (for held-out evaluation)."""
-    from coinlake.operators.forecast import next_day_volume_forecast as forecast
 
     facts = _facts(spark, base_dir)
     if cutoff is not None:
         facts = facts.where(F.col("snapshot_date") < F.lit(validate_day(cutoff)))
-    return forecast(marts.coin_daily_metrics(facts))
+    return forecast.next_day_volume_forecast(marts.coin_daily_metrics(facts))
 
 
 def price_anomaly_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score raw captures against the coin's log-price distribution over its previous seven
     logical days, drawn from the warehouse facts and the raw captures together."""
-    from coinlake.operators.anomaly import price_anomaly_scores
 
     captures = _deduped(spark, base_dir)
     history = (_facts(spark, base_dir).select("coin_id", "snapshot_date", "price")
                .unionByName(captures.select("coin_id", "snapshot_date", "price")))
-    return price_anomaly_scores(captures, history)
+    return anomaly.price_anomaly_scores(captures, history)
 
 
 def coin_return_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Group coins into ``k`` clusters of similar daily-return behaviour (k-means)."""
-    from coinlake.operators.clusters import coin_return_clusters as clusters
 
     facts = _facts(spark, base_dir)
-    return clusters(marts.coin_daily_metrics(facts), marts.market_daily_summary(facts), k)
+    return clusters.coin_return_clusters(marts.coin_daily_metrics(facts), marts.market_daily_summary(facts), k)
 
 
 # Streams over the landing tables
 
 def _raw_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    from coinlake.streaming.facts import raw_quote_source
 
-    return raw_quote_source(spark, base_dir, f"{tables.RAW_QUOTES}.parquet")
+    return fact_streams.raw_quote_source(spark, base_dir, f"{tables.RAW_QUOTES}.parquet")
 
 
 def stream_raw_quotes_to_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Insert landing raw rows into the fact table as they arrive; first arrival of a key wins."""
-    from coinlake.streaming.facts import stream_raw_quotes_to_facts as run
 
-    return run(spark, _raw_stream(spark, base_dir), _facts(spark, base_dir))
+    return fact_streams.stream_raw_quotes_to_facts(spark, _raw_stream(spark, base_dir), _facts(spark, base_dir))
 
 
 def stream_latest_quote_per_coin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Serving table of each coin's most recent priced quote, kept by a stateful stream."""
-    from coinlake.streaming.serving import stream_latest_quote_per_coin as run
 
-    return run(spark, _raw_stream(spark, base_dir))
+    return serving_streams.stream_latest_quote_per_coin(spark, _raw_stream(spark, base_dir))
 
 
 def stream_hourly_coin_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly bars on the landing stream; rows landing over a day late are excluded."""
-    from coinlake.streaming.serving import stream_hourly_coin_bars as run
 
-    return run(spark, _raw_stream(spark, base_dir))[0]
+    return serving_streams.stream_hourly_coin_bars(spark, _raw_stream(spark, base_dir))[0]
 
 
 def stream_batch_quality_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failing data-quality rules per extract run as runs land."""
-    from coinlake.streaming.serving import stream_batch_quality_alerts as run
 
-    return run(spark, _raw_stream(spark, base_dir))
+    return serving_streams.stream_batch_quality_alerts(spark, _raw_stream(spark, base_dir))
 
 
 def stream_daily_market_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Market-wide daily summary kept current as raw rows land, each capture counted once."""
-    from coinlake.streaming.facts import stream_daily_market_summary as run
 
-    return run(spark, _raw_stream(spark, base_dir))
+    return fact_streams.stream_daily_market_summary(spark, _raw_stream(spark, base_dir))
 
 
 def stream_market_pages_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest fetched pages as a stream, emitting each run's raw rows once it is closed."""
-    from coinlake.streaming.pages import market_page_source, stream_market_pages_ingest as run
 
-    return run(spark, market_page_source(spark, base_dir, f"{tables.MARKET_PAGES}.parquet"))
+    return page_streams.stream_market_pages_ingest(spark, page_streams.market_page_source(spark, base_dir, f"{tables.MARKET_PAGES}.parquet"))
 
 
 # External delivery
@@ -693,10 +666,7 @@ def export_warehouse_jdbc(spark: SparkSession, base_dir: str, run_date: str = DE
     one logical day's load with upsert and insert-if-absent semantics. Without ``url`` the
     target is a fresh in-memory Derby database inside the session's own JVM (no server, no
     port). Returns the delivered fact table read back."""
-    import uuid
 
-    from coinlake.plans.warehouse import day_rows, first_failed_rule, null_counts, rows_to_insert
-    from coinlake.sources.jdbc import JdbcWarehouse
 
     props = {}
     if url is None:
@@ -704,7 +674,7 @@ def export_warehouse_jdbc(spark: SparkSession, base_dir: str, run_date: str = DE
         props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     target = JdbcWarehouse(spark, url, props)
     target.export(tables.coin_dim(spark, base_dir), _facts(spark, base_dir))
-    rows = day_rows(_processed_day(spark, base_dir, run_date), run_date)
-    if not first_failed_rule(null_counts(rows)):
-        target.export(dimension.winning_symbols(rows), rows_to_insert(rows, target.facts()))
+    rows = warehouse.day_rows(_processed_day(spark, base_dir, run_date), run_date)
+    if not warehouse.first_failed_rule(warehouse.null_counts(rows)):
+        target.export(dimension.winning_symbols(rows), warehouse.rows_to_insert(rows, target.facts()))
     return target.facts()
