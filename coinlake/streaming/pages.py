@@ -53,11 +53,14 @@ def split_late_fetches(fetches: DataFrame, close_after: _dt.timedelta) -> tuple[
     w = Window.partitionBy("batch_id").orderBy("requested_at", "page_id")
     gap_us = epoch_micros("requested_at") - epoch_micros(F.lag("requested_at").over(w))
     limit_us = int(close_after.total_seconds() * 1_000_000)
-    marked = fetches.withColumn("_gap", F.coalesce((gap_us >= limit_us).cast("int"), F.lit(0)))
-    marked = marked.withColumn("_closed", F.sum("_gap").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    kept = marked.where(F.col("_closed") == 0).drop("_gap", "_closed")
-    late = marked.where(F.col("_closed") > 0).drop("_gap", "_closed")
+    # The window sees only ids and times; bodies join the verdict back by fetch id.
+    times = fetches.select("batch_id", "page_id", "requested_at")
+    marked = times.withColumn("_gap", F.coalesce((gap_us >= limit_us).cast("int"), F.lit(0)))
+    marked = marked.select("batch_id", "page_id", F.sum("_gap").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_closed"))
+    tagged = fetches.join(marked, ["batch_id", "page_id"])
+    kept = tagged.where(F.col("_closed") == 0).drop("_closed")
+    late = tagged.where(F.col("_closed") > 0).drop("_closed")
     return kept, late
 
 
