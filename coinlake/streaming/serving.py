@@ -6,9 +6,10 @@
   table, so late rows with an older time never replace a newer quote.
 * ``stream_hourly_coin_bars``: rows landing more than a day after their ingestion time are
   excluded and counted per hour in a side output. The other rows are kept as captures
-  partitioned by day; each micro-batch recomputes the bars of the days it touched and replaces
-  those day partitions. A row that is not late lands within a day of its ingestion time, so a
-  micro-batch only ever reads the captures of the last two days: the lateness limit bounds the
+  partitioned by day; each micro-batch recomputes only the (coin, hour) bars it touched, from
+  their captures, and writes them under its epoch; the current bar of a (coin, hour) is the one
+  of the latest epoch. A row that is not late lands within a day of its ingestion time, so a
+  micro-batch only reads capture partitions of the last two days: the lateness limit bounds the
   state each batch works on.
 * ``stream_batch_quality_alerts``: each run position is taken once, from its earliest landing;
   per micro-batch the alerts of the runs it touched are recomputed and replaced, so an alert is
@@ -25,7 +26,7 @@ from coinlake.functions import epoch_micros, floor_to_hour, seconds_between
 from coinlake.operators.analyses import hourly_coin_bars
 from coinlake.operators.dedup import dedup_facts, first_per_key
 from coinlake.operators.standardize import standardize
-from coinlake.plans.store import VersionedTable, read_or_none
+from coinlake.plans.store import VersionedTable
 from coinlake.session import new_work_dir
 from coinlake.streaming.common import read_epochs, run_until_drained, write_epoch
 
@@ -107,22 +108,37 @@ def stream_hourly_coin_bars(spark: SparkSession, source: DataFrame, root: str |
                 .withColumn("day", F.to_date("timestamp")))
         write_epoch(kept.select(*[f.name for f in CAPTURE_SCHEMA.fields]), captures_path, epoch_id,
                     partition_by=("day",))
-        touched = [r["day"] for r in kept.select("day").distinct().collect()]
-        if not touched:
+        touched_days = [r["day"] for r in kept.select("day").distinct().collect()]
+        if not touched_days:
             return
-        window = read_epochs(spark, captures_path, CAPTURE_SCHEMA).where(F.col("day").isin(touched))
+        # Only the (coin, hour) bars this batch touched are recomputed, from all their captures
+        # so far; the day filter prunes the capture partitions read.
+        touched = kept.select("coin_id", floor_to_hour("timestamp").alias("hour")).distinct()
+        window = (read_epochs(spark, captures_path, CAPTURE_SCHEMA).where(F.col("day").isin(touched_days))
+                  .withColumn("hour", floor_to_hour("timestamp"))
+                  .join(touched, ["coin_id", "hour"], "left_semi").drop("hour"))
         bars = hourly_coin_bars(dedup_facts(window)).withColumn("day", F.to_date("hour"))
-        (bars.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(bars_path))
+        write_epoch(bars.select(*[f.name for f in BAR_SCHEMA.fields]), bars_path, epoch_id,
+                    partition_by=("day",))
 
     run_until_drained(source, process, f"{root}/_checkpoint")
-    bars = read_or_none(spark, bars_path, BAR_SCHEMA)
-    if bars is None:
-        bars = spark.createDataFrame([], BAR_SCHEMA)
+    return current_bars(spark, bars_path), late_counts(spark, late_path)
+
+
+def current_bars(spark: SparkSession, bars_path: str) -> DataFrame:
+    """Each (coin, hour) bar as last recomputed: the row of the latest micro-batch holding it."""
+    columns = [f.name for f in BAR_SCHEMA.fields if f.name != "day"]
+    written = read_epochs(spark, bars_path, BAR_SCHEMA)
+    latest = written.groupBy("coin_id", "hour").agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns if c not in ("coin_id", "hour")]), "epoch").alias("_b"))
+    return latest.select("coin_id", "hour", *[F.col(f"_b.{c}").alias(c) for c in columns
+                                              if c not in ("coin_id", "hour")])
+
+
+def late_counts(spark: SparkSession, late_path: str) -> DataFrame:
     late = read_epochs(spark, late_path, T.StructType([
         T.StructField("hour", T.TimestampNTZType()), T.StructField("late_rows", T.LongType())]))
-    late_counts = late.groupBy("hour").agg(F.sum("late_rows").cast("bigint").alias("late_rows"))
-    return bars.select(*[f.name for f in BAR_SCHEMA.fields if f.name != "day"]), late_counts
+    return late.groupBy("hour").agg(F.sum("late_rows").cast("bigint").alias("late_rows"))
 
 
 POSITION_SCHEMA = T.StructType([
