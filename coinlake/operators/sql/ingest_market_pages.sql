@@ -1,5 +1,5 @@
--- Raw-zone rows of accepted runs, one per array element of the used fetches. DuckDB re-formats
--- numbers inside the element text, so records here are equal to the job's as parsed JSON only.
+-- Raw-zone rows of accepted runs: one per array element of the used fetches, with the element's
+-- exact JSON text.
 with used as (
     select batch_id, page_no, page_id, requested_at, body from (
         select *, row_number() over (partition by batch_id, page_no order by page_id desc) as rn
@@ -21,9 +21,22 @@ checked as (
               and coalesce(list_bool_and(list_transform(elems, lambda x: json_type(x) = 'OBJECT')), true) as valid
     from parsed
 ),
+texts as (
+    -- Exact element text: the array is split where one object ends and the next begins. This
+    -- assumes no string value contains that boundary, which holds for these tables; the job
+    -- itself uses a JSON scanner.
+    select c.*, case when len(c.elems) = 0 then []::varchar[]
+                     else list_transform(string_split(substr(trim(u.body), 2, length(trim(u.body)) - 2), '},{'),
+                                         lambda x, i: case when i > 1 then '{' else '' end || x
+                                                      || case when i < len(c.elems) then '}' else '' end)
+                end as texts
+    from checked c join used u on c.batch_id = u.batch_id and c.page_no = u.page_no
+    where c.valid
+),
 elems as (
-    select batch_id, page_no, unnest(elems) as e, generate_subscripts(elems, 1) - 1 as pos
-    from checked where valid
+    select batch_id, page_no, unnest(elems) as e, unnest(texts) as t,
+           generate_subscripts(elems, 1) - 1 as pos
+    from texts
 ),
 run_used as (
     select batch_id, count(*) filter (where page_no >= 1) as used_pages,
@@ -61,7 +74,7 @@ select e.batch_id, cast(o.base + e.pos as bigint) as ingest_seq, e.page_no,
        cast(json_extract_string(e.e, '$.market_cap') as double) as market_cap,
        cast(json_extract_string(e.e, '$.total_volume') as double) as total_volume,
        date_trunc('second', v.first_request) as "timestamp", cast(v.run_date as date) as snapshot_date,
-       cast(e.e as varchar) as record
+       e.t as record
 from elems e
 join verdicts v on e.batch_id = v.batch_id and v.reason is null
 join offsets o on e.batch_id = o.batch_id and e.page_no = o.page_no
