@@ -54,7 +54,8 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder shared by all executors before running coinlake jobs")
     root = tempfile.mkdtemp(prefix="coinlake-")
-    spark.conf.set(CHECKPOINT_CONF, root)
+    # The setting itself cannot change at run time; the context's checkpoint folder can, and
+    # later calls find it there.
     spark.sparkContext.setCheckpointDir(root)
     return root
 

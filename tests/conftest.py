@@ -25,9 +25,8 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session("local[4]", "coinlake-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="coinlake-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="coinlake-tests-"))
     yield session
 
 

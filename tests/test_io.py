@@ -107,7 +107,8 @@ def test_time_helpers_ignore_the_session_zone(spark):
 
 
 def test_shared_root_comes_from_the_session(spark):
-    assert shared_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert shared_root(spark) == configured.rstrip("/")
 
 
 def test_page_requests_and_stamp(spark):
