@@ -146,6 +146,11 @@ def hourly_coin_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.hourly_coin_bars(_deduped(spark, base_dir))
 
 
+def stablecoin_peg_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily deviation from $1 of the coins that trade as stable coins, from the raw captures."""
+    return analyses.stablecoin_peg_report(_deduped(spark, base_dir))
+
+
 def price_outliers_robust(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.price_outliers_robust(_deduped(spark, base_dir))
 

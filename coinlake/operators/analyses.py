@@ -316,3 +316,26 @@ def ticker_feed_divergence(processed_with_feed: DataFrame, within_seconds: int =
     return matched.select("coin_id", F.col("ts").alias("ticker_timestamp"), "ticker_price",
                           market_ts.alias("market_timestamp"), market_price.alias("market_price"),
                           diff.alias("diff_pct"))
+
+
+def stablecoin_peg_report(deduped: DataFrame, peg: float = 1.0, band: float = 0.02,
+                          min_share: float = 0.9, min_captures: int = 10,
+                          off_peg: float = 0.005) -> DataFrame:
+    """Daily peg report for coins that trade as stable coins.
+
+    A coin counts as pegged when at least ``min_share`` of its priced captures (and at least
+    ``min_captures`` of them) lie within ``band`` of ``peg``: a count, so exact and additive
+    however many captures a coin has. For each such coin and logical day: captures, price range,
+    the largest deviation from the peg and the captures deviating by more than ``off_peg``.
+    """
+    priced = deduped.where(F.col("price").isNotNull())
+    dev = F.abs(F.col("price") - F.lit(peg))
+    pegged = (priced.groupBy("coin_id")
+              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(dev <= band).alias("_in"))
+              .where((F.col("_n") >= min_captures) & (F.col("_in") >= F.lit(min_share) * F.col("_n")))
+              .select("coin_id"))
+    return (priced.join(pegged, "coin_id", "left_semi")
+            .groupBy("coin_id", "snapshot_date")
+            .agg(F.count(F.lit(1)).alias("captures"), F.min("price").alias("min_price"),
+                 F.max("price").alias("max_price"), F.max(dev).alias("max_deviation"),
+                 F.count_if(dev > off_peg).alias("off_peg_captures")))
