@@ -13,7 +13,6 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from coinlake.functions import seconds_between, timestamp_to_date, validate_day
 from coinlake.operators import (
@@ -299,7 +298,6 @@ def enforce_constraints_day(spark: SparkSession, base_dir: str, run_date: str =
 # Pages, lake zones
 
 def _lake(spark: SparkSession, label: str):
-
     return Lake(new_work_dir(spark, label))
 
 
@@ -317,19 +315,7 @@ def land_market_pages(spark: SparkSession, pages: DataFrame, lake) -> DataFrame:
          .partitionBy("run_date").parquet(f"{lake.quarantine}/market_pages"))
     finally:
         used.unpersist()
-    return lake_io.read_days(spark, lake.raw, _raw_page_schema(), page_io.RAW_PAGE_COLUMNS)
-
-
-def _raw_page_schema():
-
-    return T.StructType([
-        T.StructField("batch_id", T.LongType()), T.StructField("ingest_seq", T.LongType()),
-        T.StructField("page_no", T.IntegerType()), T.StructField("id", T.StringType()),
-        T.StructField("symbol", T.StringType()), T.StructField("current_price", T.DoubleType()),
-        T.StructField("market_cap", T.DoubleType()), T.StructField("total_volume", T.DoubleType()),
-        T.StructField("timestamp", T.TimestampNTZType()), T.StructField("record", T.StringType()),
-        T.StructField("snapshot_date", T.DateType()),
-    ])
+    return lake_io.read_days(spark, lake.raw, page_io.RAW_PAGE_SCHEMA, page_io.RAW_PAGE_COLUMNS)
 
 
 def ingest_market_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -339,29 +325,15 @@ def ingest_market_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_market_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-
     return page_io.rejected_market_batches(tables.market_pages(spark, base_dir))
 
 
 def page_fetch_report(spark: SparkSession, base_dir: str) -> DataFrame:
-
     return page_io.page_fetch_report(tables.market_pages(spark, base_dir))
 
 
-def _processed_schema():
-
-    return T.StructType([
-        T.StructField("batch_id", T.LongType()), T.StructField("ingest_seq", T.LongType()),
-        T.StructField("coin_id", T.StringType()), T.StructField("symbol", T.StringType()),
-        T.StructField("price", T.DoubleType()), T.StructField("market_cap", T.DoubleType()),
-        T.StructField("volume", T.DoubleType()), T.StructField("timestamp", T.TimestampNTZType()),
-        T.StructField("landed_at", T.TimestampNTZType()), T.StructField("snapshot_date", T.DateType()),
-    ])
-
-
 def write_processed_zone(spark: SparkSession, raw: DataFrame, lake) -> None:
     """Standardize raw rows and write them to the processed zone by logical day."""
-
     processed = standardize(raw).select(*PROCESSED_COLUMNS, "landed_at")
     lake_io.write_days(processed, lake.processed)
 
@@ -370,32 +342,35 @@ def standardize_raw_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standardize the raw zone into processed rows (one per raw row, standard names and types,
     NaN measures as NULL), write them to the processed zone by logical day and return them
     read back. A logical day that is not a date fails the job before anything is written."""
-
     lake = _lake(spark, "processed")
     write_processed_zone(spark, tables.raw_quotes(spark, base_dir), lake)
-    return lake_io.read_days(spark, lake.processed, _processed_schema(), PROCESSED_COLUMNS)
+    return lake_io.read_days(spark, lake.processed, lake_io.PROCESSED_ZONE_SCHEMA, PROCESSED_COLUMNS)
 
 
-def read_processed_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """One logical day of the processed zone; a day without rows raises ``FileNotFoundError``."""
+def read_processed_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                       lake_root: str | None = None) -> DataFrame:
+    """One logical day of the processed zone; a day without rows raises ``FileNotFoundError``.
 
+    ``lake_root`` names an existing lake; without it the processed zone is first built from the
+    raw zone in ``base_dir``."""
     day = validate_day(run_date)
+    if lake_root is not None:
+        return lake_io.read_day(spark, Lake(lake_root).processed, day, lake_io.PROCESSED_ZONE_SCHEMA,
+                                PROCESSED_COLUMNS)
     lake = _lake(spark, "processed")
     write_processed_zone(spark, tables.raw_quotes(spark, base_dir), lake)
-    return lake_io.read_day(spark, lake.processed, day, _processed_schema(), PROCESSED_COLUMNS)
+    return lake_io.read_day(spark, lake.processed, day, lake_io.PROCESSED_ZONE_SCHEMA, PROCESSED_COLUMNS)
 
 
 # Warehouse loads
 
 def _warehouse(spark: SparkSession, base_dir: str, label: str):
-
     return warehouse.Warehouse(spark, new_work_dir(spark, label),
                      base_dim_path=tables.table_path(base_dir, tables.COIN_DIM),
                      base_fact_path=tables.table_path(base_dir, tables.PRICE_FACTS))
 
 
 def _fact_output(facts: DataFrame) -> DataFrame:
-
     return facts.select(*FACT_COLUMNS)
 
 
@@ -403,7 +378,6 @@ def load_star_schema_day(spark: SparkSession, base_dir: str, run_date: str = DEF
     """Load one logical day of the raw zone into the warehouse, on top of the given dimension
     and fact tables; returns the fact table afterwards. Raises ``LoadRejected`` (nothing
     written) when a day row has a null coin id, symbol or ingestion time."""
-
     wh = _warehouse(spark, base_dir, "warehouse")
     warehouse.load_day(wh, _processed_day(spark, base_dir, run_date), run_date)
     return _fact_output(wh.facts())
@@ -412,27 +386,23 @@ def load_star_schema_day(spark: SparkSession, base_dir: str, run_date: str = DEF
 def upsert_coin_dimension_day(spark: SparkSession, base_dir: str,
                               run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Upsert one day's winning symbols into the dimension; returns the new dimension."""
-
     wh = _warehouse(spark, base_dir, "warehouse")
     return warehouse.upsert_day_dimension(wh, _processed_day(spark, base_dir, run_date), run_date)
 
 
 def new_fact_rows_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The fact rows one day's load inserts, with the raw position of each."""
-
     out = warehouse.new_fact_rows(_processed_day(spark, base_dir, run_date), _facts(spark, base_dir), run_date)
     return out.select("coin_id", "timestamp", "price", "volume", "market_cap", "snapshot_date",
                       "batch_id", "ingest_seq")
 
 
 def stored_fact_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-
     return warehouse.stored_fact_conflicts(_deduped(spark, base_dir), _facts(spark, base_dir))
 
 
 def dimension_changes_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """What one day's dimension upsert does to each coin; empty when the day fails validation."""
-
     rows = warehouse.day_rows(_processed_day(spark, base_dir, run_date), run_date)
     if warehouse.first_failed_rule(warehouse.null_counts(rows)):
         rows = rows.limit(0)
@@ -442,7 +412,6 @@ def dimension_changes_day(spark: SparkSession, base_dir: str, run_date: str = DE
 def backfill_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load every logical day of the raw zone in date order, skipping invalid days; returns the
     final fact table."""
-
     wh = _warehouse(spark, base_dir, "backfill")
     warehouse.backfill(wh, _processed(spark, base_dir))
     return _fact_output(wh.facts())
@@ -450,7 +419,6 @@ def backfill_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def backfill_coin_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """The coin dimension after loading every logical day in date order."""
-
     wh = _warehouse(spark, base_dir, "backfill")
     warehouse.backfill(wh, _processed(spark, base_dir))
     return wh.dimension()
@@ -459,7 +427,6 @@ def backfill_coin_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 def resume_interrupted_backfill(spark: SparkSession, base_dir: str, stop_day: str = "2024-02-15") -> DataFrame:
     """Stop a backfill between writing ``stop_day``'s dimension and its facts, restart it from
     its progress log without cleanup, and return the final fact table."""
-
     wh = _warehouse(spark, base_dir, "resume")
     processed = _processed(spark, base_dir)
     warehouse.rehearse_interruption(wh, processed, stop_day)
@@ -470,35 +437,30 @@ def resume_interrupted_backfill(spark: SparkSession, base_dir: str, stop_day: st
 # Analytical store
 
 def _olap(spark: SparkSession, label: str = "olap"):
-
     return olap.OlapStore(spark, new_work_dir(spark, label))
 
 
 def replace_olap_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Replace one logical day of the analytical store with the day's deduplicated raw rows,
     gate it and rebuild its aggregates; returns the store's facts of the day."""
-
     return olap.replace_day(_olap(spark), _processed_day(spark, base_dir, run_date), run_date)
 
 
 def reload_coin_dimension_day(spark: SparkSession, base_dir: str,
                               run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Truncate the store's dimension and reload it from one day's distinct pairs."""
-
     day = validate_day(run_date)
     return olap.reload_dimension(_olap(spark), _processed_day(spark, base_dir, day), day)
 
 
 def olap_backfill_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the store's facts from the whole raw zone, replacing every logical day."""
-
     store = _olap(spark)
     olap.backfill_all_days(store, _processed(spark, base_dir))
     return _fact_output(store.facts())
 
 
 def _store_with_marts(spark: SparkSession, base_dir: str):
-
     store = _olap(spark, "marts")
     olap.build_marts(_facts(spark, base_dir), store)
     return store
@@ -506,7 +468,6 @@ def _store_with_marts(spark: SparkSession, base_dir: str):
 
 def refresh_coin_daily_mart(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_MART_DAY) -> DataFrame:
     """Recompute one day of the stored coin mart from the fact table; returns that day."""
-
     day = validate_day(run_date)
     store = _store_with_marts(spark, base_dir)
     olap.refresh_coin_day(_facts(spark, base_dir), store, day)
@@ -516,7 +477,6 @@ def refresh_coin_daily_mart(spark: SparkSession, base_dir: str, run_date: str =
 def refresh_market_daily_mart(spark: SparkSession, base_dir: str,
                               run_date: str = DEFAULT_MART_DAY) -> DataFrame:
     """Recompute one day of the stored market mart from the fact table; returns that day."""
-
     day = validate_day(run_date)
     store = _store_with_marts(spark, base_dir)
     olap.refresh_market_day(_facts(spark, base_dir), store, day)
@@ -525,7 +485,6 @@ def refresh_market_daily_mart(spark: SparkSession, base_dir: str,
 
 def write_monthly_clustered_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the fact table partitioned by month and day, sorted by day, coin and time."""
-
     path = new_work_dir(spark, "clustered")
     olap.write_clustered(_facts(spark, base_dir), path)
     return spark.read.schema(olap.OLAP_FACT_SCHEMA).parquet(path).select(
@@ -535,7 +494,6 @@ def write_monthly_clustered_layout(spark: SparkSession, base_dir: str) -> DataFr
 def materialize_ingest_date_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store both ingestion-date marts once; existing tables are left as they are. Returns the
     stored coin table."""
-
     root = new_work_dir(spark, "ingest-date-marts")
     facts = _facts(spark, base_dir)
     coin_path, market_path = f"{root}/coin_metrics_by_ingest_date", f"{root}/market_summary_by_ingest_date"
@@ -546,7 +504,6 @@ def materialize_ingest_date_marts(spark: SparkSession, base_dir: str) -> DataFra
 
 def mart_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily coin metrics of the warehouse against those recomputed from the raw zone."""
-
     return parity.mart_parity(_coin_mart(spark, base_dir), marts.coin_daily_metrics(_deduped(spark, base_dir)))
 
 
@@ -554,14 +511,12 @@ def mart_parity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_test_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the staging and mart models as views and run their ten tests."""
-
     return views.model_test_suite(spark, _facts(spark, base_dir), tables.coin_dim(spark, base_dir))
 
 
 def run_daily_snapshot_job(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """One logical day from fetched pages to a loaded, gated and tested warehouse; returns the
     day's coin metrics. The first failed step raises; the load stays committed."""
-
     return daily_job.run_daily_snapshot(spark, tables.market_pages(spark, base_dir), _lake(spark, "daily"),
                               _warehouse(spark, base_dir, "daily"), run_date)
 
@@ -570,14 +525,12 @@ def run_daily_snapshot_job(spark: SparkSession, base_dir: str, run_date: str = D
 
 def approx_distinct_coins_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct coins per logical day (relative standard error 1%)."""
-
     rows = _processed(spark, base_dir).where(F.col("coin_id").isNotNull())
     return approx.approx_distinct(rows, ["snapshot_date"], "coin_id", 0.01, "approx_coins")
 
 
 def approx_price_quantiles_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and 95th percentile of each coin's captured prices per day, within 0.5%."""
-
     rows = _deduped(spark, base_dir).where(F.col("price").isNotNull())
     return approx.relative_error_quantiles(rows, ["coin_id", "snapshot_date"], "price",
                                     {"p50": 0.5, "p95": 0.95})
@@ -585,7 +538,6 @@ def approx_price_quantiles_per_day(spark: SparkSession, base_dir: str) -> DataFr
 
 def approx_landing_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and 99th-percentile landing delay (seconds) per ingestion date, within 0.5%."""
-
     raw = tables.raw_quotes(spark, base_dir)
     rows = raw.select(timestamp_to_date("timestamp").alias("ingest_date"),
                       seconds_between("timestamp", "landed_at").alias("delay"))
@@ -596,7 +548,6 @@ def approx_landing_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFr
 def next_day_volume_forecast(spark: SparkSession, base_dir: str, cutoff: str | None = None) -> DataFrame:
     """Forecast each coin's average volume for the day after its last loaded day. With
     ``cutoff``, only facts of earlier logical days are used (for held-out evaluation)."""
-
     facts = _facts(spark, base_dir)
     if cutoff is not None:
         facts = facts.where(F.col("snapshot_date") < F.lit(validate_day(cutoff)))
@@ -606,7 +557,6 @@ def next_day_volume_forecast(spark: SparkSession, base_dir: str, cutoff: str | N
 def price_anomaly_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score raw captures against the coin's log-price distribution over its previous seven
     logical days, drawn from the warehouse facts and the raw captures together."""
-
     captures = _deduped(spark, base_dir)
     history = (_facts(spark, base_dir).select("coin_id", "snapshot_date", "price")
                .unionByName(captures.select("coin_id", "snapshot_date", "price")))
@@ -615,7 +565,6 @@ def price_anomaly_detection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def coin_return_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Group coins into ``k`` clusters of similar daily-return behaviour (k-means)."""
-
     facts = _facts(spark, base_dir)
     return clusters.coin_return_clusters(marts.coin_daily_metrics(facts), marts.market_daily_summary(facts), k)
 
@@ -623,43 +572,36 @@ def coin_return_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> Data
 # Streams over the landing tables
 
 def _raw_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-
     return fact_streams.raw_quote_source(spark, base_dir, f"{tables.RAW_QUOTES}.parquet")
 
 
 def stream_raw_quotes_to_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Insert landing raw rows into the fact table as they arrive; first arrival of a key wins."""
-
     return fact_streams.stream_raw_quotes_to_facts(spark, _raw_stream(spark, base_dir), _facts(spark, base_dir))
 
 
 def stream_latest_quote_per_coin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Serving table of each coin's most recent priced quote, kept by a stateful stream."""
-
     return serving_streams.stream_latest_quote_per_coin(spark, _raw_stream(spark, base_dir))
 
 
 def stream_hourly_coin_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly bars on the landing stream; rows landing over a day late are excluded."""
-
     return serving_streams.stream_hourly_coin_bars(spark, _raw_stream(spark, base_dir))[0]
 
 
 def stream_batch_quality_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failing data-quality rules per extract run as runs land."""
-
     return serving_streams.stream_batch_quality_alerts(spark, _raw_stream(spark, base_dir))
 
 
 def stream_daily_market_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Market-wide daily summary kept current as raw rows land, each capture counted once."""
-
     return fact_streams.stream_daily_market_summary(spark, _raw_stream(spark, base_dir))
 
 
 def stream_market_pages_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest fetched pages as a stream, emitting each run's raw rows once it is closed."""
-
     return page_streams.stream_market_pages_ingest(spark, page_streams.market_page_source(spark, base_dir, f"{tables.MARKET_PAGES}.parquet"))
 
 

@@ -18,6 +18,15 @@ from coinlake.functions import validate_day
 
 DAY_COLUMN = "snapshot_date"
 
+# Processed rows as stored in the processed zone (partitioned by logical day).
+PROCESSED_ZONE_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("ingest_seq", T.LongType()),
+    T.StructField("coin_id", T.StringType()), T.StructField("symbol", T.StringType()),
+    T.StructField("price", T.DoubleType()), T.StructField("market_cap", T.DoubleType()),
+    T.StructField("volume", T.DoubleType()), T.StructField("timestamp", T.TimestampNTZType()),
+    T.StructField("landed_at", T.TimestampNTZType()), T.StructField("snapshot_date", T.DateType()),
+])
+
 
 class Lake:
     """Folder layout of one lake: ``raw/``, ``processed/`` and ``quarantine/`` below ``root``."""

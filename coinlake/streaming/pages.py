@@ -30,14 +30,7 @@ from coinlake.sources import pages as page_io
 from coinlake.sources.tables import MARKET_PAGES_SCHEMA
 from coinlake.streaming.common import read_epochs, run_until_drained, write_epoch
 
-RAW_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()), T.StructField("ingest_seq", T.LongType()),
-    T.StructField("page_no", T.IntegerType()), T.StructField("id", T.StringType()),
-    T.StructField("symbol", T.StringType()), T.StructField("current_price", T.DoubleType()),
-    T.StructField("market_cap", T.DoubleType()), T.StructField("total_volume", T.DoubleType()),
-    T.StructField("timestamp", T.TimestampNTZType()), T.StructField("record", T.StringType()),
-    T.StructField("snapshot_date", T.DateType()),
-])
+RAW_SCHEMA = page_io.RAW_PAGE_SCHEMA
 REJECTED_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("run_date", T.StringType()),
     T.StructField("reason", T.StringType()), T.StructField("pages", T.LongType()),
