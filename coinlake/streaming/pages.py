@@ -11,7 +11,9 @@ Per micro-batch, with every write under the batch's own epoch so a replay replac
 1. fetches of runs already emitted go to the late-fetch quarantine; the others are kept;
 2. runs whose last fetch is ``close_after`` behind the clock are closed: parsed, accepted rows
    appended to the raw zone by logical day, rejected runs quarantined with their reason, and
-   the run recorded as emitted.
+   the run recorded as emitted;
+3. the fetches of runs still open are kept as that epoch's open-run snapshot, which is all the
+   next batch reads besides its own rows.
 
 After the stream is drained, ``flush`` closes the runs still open.
 """
@@ -37,6 +39,7 @@ REJECTED_SCHEMA = T.StructType([
     T.StructField("fetches", T.LongType()),
 ])
 EMITTED_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
+MARKET_PAGES_COLUMNS = [f.name for f in MARKET_PAGES_SCHEMA.fields]
 
 
 def split_late_fetches(fetches: DataFrame, close_after: _dt.timedelta) -> tuple[DataFrame, DataFrame]:
@@ -67,10 +70,20 @@ class PageStream:
         self.raw_path = f"{self.root}/raw"
         self.rejected_path = f"{self.root}/quarantine/rejected_runs"
         self.late_path = f"{self.root}/quarantine/late_fetches"
+        self.open_path = f"{self.root}/open_runs"
         self.checkpoint = f"{self.root}/_checkpoint"
 
-    def _fetches(self, before: int | None = None) -> DataFrame:
-        return read_epochs(self.spark, self.fetches_path, MARKET_PAGES_SCHEMA, before).drop("epoch")
+    def _open_path(self, epoch_id: int) -> str:
+        return f"{self.open_path}/epoch={epoch_id}"
+
+    def _open_fetches(self, epoch_id: int) -> DataFrame:
+        """Fetches of the runs still open after micro-batch ``epoch_id`` (none before the first)."""
+        from coinlake.plans.store import read_or_none
+
+        if epoch_id < 0:
+            return self.spark.createDataFrame([], MARKET_PAGES_SCHEMA)
+        df = read_or_none(self.spark, self._open_path(epoch_id), MARKET_PAGES_SCHEMA)
+        return df if df is not None else self.spark.createDataFrame([], MARKET_PAGES_SCHEMA)
 
     def _emitted(self, before: int | None = None) -> DataFrame:
         return read_epochs(self.spark, self.emitted_path, EMITTED_SCHEMA, before).select("batch_id")
@@ -86,25 +99,31 @@ class PageStream:
         write_epoch(runs.select("batch_id"), self.emitted_path, epoch_id)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        """Only the open runs' fetches are carried from batch to batch (a snapshot per epoch, at
+        a fixed path), so a batch never re-reads the history of runs already emitted."""
         emitted = self._emitted(before=epoch_id)
         write_epoch(batch.join(emitted, "batch_id", "left_semi"), f"{self.late_path}/after_emit", epoch_id)
-        write_epoch(batch.join(emitted, "batch_id", "left_anti"), self.fetches_path, epoch_id)
-        fetches = self._fetches(before=epoch_id + 1).join(emitted, "batch_id", "left_anti")
+        arrived = batch.join(emitted, "batch_id", "left_anti")
+        write_epoch(arrived, self.fetches_path, epoch_id)
+        fetches = self._open_fetches(epoch_id - 1).unionByName(arrived.select(*MARKET_PAGES_COLUMNS))
         clock = fetches.agg(F.max("requested_at").alias("t")).collect()[0]["t"]
-        if clock is None:
-            return
-        last = fetches.groupBy("batch_id").agg(F.max("requested_at").alias("_last"))
-        closed = last.where(F.col("_last") + F.expr(f"INTERVAL {int(self.close_after.total_seconds())} SECONDS")
-                            <= F.lit(clock)).select("batch_id")
-        self._close(fetches, closed, epoch_id)
+        closed = self.spark.createDataFrame([], EMITTED_SCHEMA)
+        if clock is not None:
+            last = fetches.groupBy("batch_id").agg(F.max("requested_at").alias("_last"))
+            closed = last.where(F.col("_last") + F.expr(f"INTERVAL {int(self.close_after.total_seconds())} SECONDS")
+                                <= F.lit(clock)).select("batch_id")
+            self._close(fetches, closed, epoch_id)
+        still_open = fetches.join(closed, "batch_id", "left_anti")
+        still_open.write.mode("overwrite").parquet(self._open_path(epoch_id))
 
     def flush(self) -> None:
         """Close every run still open, as at the end of the stream."""
-        epoch_id = 1 + (read_epochs(self.spark, self.fetches_path, MARKET_PAGES_SCHEMA)
-                        .agg(F.max("epoch").alias("e")).collect()[0]["e"] or 0)
-        emitted = self._emitted()
-        fetches = self._fetches().join(emitted, "batch_id", "left_anti")
-        self._close(fetches, fetches.select("batch_id").distinct(), epoch_id)
+        last = read_epochs(self.spark, self.fetches_path, MARKET_PAGES_SCHEMA).agg(
+            F.max("epoch").alias("e")).collect()[0]["e"]
+        if last is None:
+            return
+        fetches = self._open_fetches(last)
+        self._close(fetches, fetches.select("batch_id").distinct(), last + 1)
 
     def raw_rows(self) -> DataFrame:
         return read_epochs(self.spark, self.raw_path, RAW_SCHEMA).select(*page_io.RAW_PAGE_COLUMNS)
