@@ -149,6 +149,7 @@ POSITION_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("price", T.DoubleType()),
     T.StructField("landed_at", T.TimestampNTZType()),
+    T.StructField("day", T.DateType()),
 ])
 ALERT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -184,13 +185,18 @@ def stream_batch_quality_alerts(spark: SparkSession, source: DataFrame, root: st
     positions_path, alerts_path, touched_path = f"{root}/positions", f"{root}/alerts", f"{root}/touched"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        rows = standardize(batch, keep=("feed",))
+        # A run's rows share one ingestion time, so the day of that time partitions positions
+        # and a batch reads only the days of the runs it touched.
+        rows = standardize(batch, keep=("feed",)).withColumn("day", F.to_date("timestamp"))
         firsts = first_per_key(rows, ["batch_id", "ingest_seq"], ["landed_at"],
-                               ["feed", "coin_id", "symbol", "price"])
-        write_epoch(firsts.select(*[f.name for f in POSITION_SCHEMA.fields]), positions_path, epoch_id)
+                               ["feed", "coin_id", "symbol", "price", "day"])
+        write_epoch(firsts.select(*[f.name for f in POSITION_SCHEMA.fields]), positions_path, epoch_id,
+                    partition_by=("day",))
         touched = firsts.select("batch_id").distinct()
         write_epoch(touched, touched_path, epoch_id)
+        days = [r["day"] for r in firsts.select("day").distinct().collect()]
         all_positions = (read_epochs(spark, positions_path, POSITION_SCHEMA)
+                         .where(F.col("day").isin(days))
                          .join(touched, "batch_id", "left_semi"))
         earliest = first_per_key(all_positions, ["batch_id", "ingest_seq"], ["landed_at"],
                                  ["feed", "coin_id", "symbol", "price"])
