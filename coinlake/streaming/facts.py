@@ -6,8 +6,9 @@ Arrival order is ``landed_at``, then ``batch_id``, then ``ingest_seq``. Each mic
 2. keeps the first arrival per ``(coin_id, timestamp)`` within the batch (a map-side combined
    minimum);
 3. anti-joins against the stored facts and the rows inserted by earlier micro-batches, limited
-   to the batch's ingestion-time range so the join reads only the relevant row groups;
-4. writes the survivors under its own epoch.
+   to the batch's ingestion days (partition pruning on earlier inserts, row-group skipping on
+   the stored facts);
+4. writes the survivors under its own epoch, partitioned by ingestion day and logical day.
 
 Stored rows and earlier arrivals therefore win, a re-landed run adds nothing, and the result
 does not depend on how the stream is cut into micro-batches.
@@ -15,6 +16,8 @@ does not depend on how the stream is cut into micro-batches.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +33,8 @@ ARRIVAL_ORDER = ("landed_at", "batch_id", "ingest_seq")
 
 INSERTED_SCHEMA = T.StructType([*PRICE_FACTS_SCHEMA.fields,
                                 T.StructField("batch_id", T.LongType()),
-                                T.StructField("ingest_seq", T.LongType())])
+                                T.StructField("ingest_seq", T.LongType()),
+                                T.StructField("ingest_day", T.DateType())])
 
 
 class StreamingFactTable:
@@ -61,16 +65,19 @@ class StreamingFactTable:
         good = rows.where(F.col("coin_id").isNotNull() & F.col("timestamp").isNotNull())
         firsts = first_per_key(good, ["coin_id", "timestamp"], ARRIVAL_ORDER,
                                ["price", "volume", "market_cap", "snapshot_date"])
-        bounds = firsts.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()[0]
-        if bounds["lo"] is None:
+        firsts = firsts.withColumn("ingest_day", F.to_date("timestamp"))
+        days = [r["ingest_day"] for r in firsts.select("ingest_day").distinct().collect()]
+        if not days:
             return
-        in_range = F.col("timestamp").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
-        earlier = self.inserted(before=epoch_id).where(in_range).select("coin_id", "timestamp")
+        # A key's earlier inserts share its ingestion day: only those day partitions are read.
+        earlier = (self.inserted(before=epoch_id).where(F.col("ingest_day").isin(days))
+                   .select("coin_id", "timestamp"))
         if self.base_facts is not None:
-            earlier = earlier.unionByName(self.base_facts.where(in_range).select("coin_id", "timestamp"))
+            bounds = F.col("timestamp").between(F.lit(min(days)), F.lit(max(days) + _dt.timedelta(days=1)))
+            earlier = earlier.unionByName(self.base_facts.where(bounds).select("coin_id", "timestamp"))
         new = (firsts.join(earlier, ["coin_id", "timestamp"], "left_anti")
-               .select(*FACT_COLUMNS, "batch_id", "ingest_seq"))
-        write_epoch(new, self.inserted_path, epoch_id, partition_by=("snapshot_date",))
+               .select(*FACT_COLUMNS, "batch_id", "ingest_seq", "ingest_day"))
+        write_epoch(new, self.inserted_path, epoch_id, partition_by=("ingest_day", "snapshot_date"))
 
     def run(self, source: DataFrame) -> None:
         run_until_drained(source, self.process, self.checkpoint)
