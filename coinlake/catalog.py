@@ -304,8 +304,6 @@ def _lake(spark: SparkSession, label: str):
 def land_market_pages(spark: SparkSession, pages: DataFrame, lake) -> DataFrame:
     """Parse pages, write accepted rows to the raw zone by logical day and rejected runs to the
     quarantine; return the raw zone read back."""
-
-
     # Both outputs need the parsed pages: parse once, keep them for the two writes.
     used = page_io.parsed_used_fetches(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -366,8 +364,8 @@ def read_processed_day(spark: SparkSession, base_dir: str, run_date: str = DEFAU
 
 def _warehouse(spark: SparkSession, base_dir: str, label: str):
     return warehouse.Warehouse(spark, new_work_dir(spark, label),
-                     base_dim_path=tables.table_path(base_dir, tables.COIN_DIM),
-                     base_fact_path=tables.table_path(base_dir, tables.PRICE_FACTS))
+                               base_dim_path=tables.table_path(base_dir, tables.COIN_DIM),
+                               base_fact_path=tables.table_path(base_dir, tables.PRICE_FACTS))
 
 
 def _fact_output(facts: DataFrame) -> DataFrame:
@@ -392,7 +390,8 @@ def upsert_coin_dimension_day(spark: SparkSession, base_dir: str,
 
 def new_fact_rows_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The fact rows one day's load inserts, with the raw position of each."""
-    out = warehouse.new_fact_rows(_processed_day(spark, base_dir, run_date), _facts(spark, base_dir), run_date)
+    out = warehouse.new_fact_rows(_processed_day(spark, base_dir, run_date), _facts(spark, base_dir),
+                                  run_date)
     return out.select("coin_id", "timestamp", "price", "volume", "market_cap", "snapshot_date",
                       "batch_id", "ingest_seq")
 
@@ -424,7 +423,8 @@ def backfill_coin_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.dimension()
 
 
-def resume_interrupted_backfill(spark: SparkSession, base_dir: str, stop_day: str = "2024-02-15") -> DataFrame:
+def resume_interrupted_backfill(spark: SparkSession, base_dir: str,
+                                stop_day: str = "2024-02-15") -> DataFrame:
     """Stop a backfill between writing ``stop_day``'s dimension and its facts, restart it from
     its progress log without cleanup, and return the final fact table."""
     wh = _warehouse(spark, base_dir, "resume")
@@ -466,7 +466,8 @@ def _store_with_marts(spark: SparkSession, base_dir: str):
     return store
 
 
-def refresh_coin_daily_mart(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_MART_DAY) -> DataFrame:
+def refresh_coin_daily_mart(spark: SparkSession, base_dir: str,
+                            run_date: str = DEFAULT_MART_DAY) -> DataFrame:
     """Recompute one day of the stored coin mart from the fact table; returns that day."""
     day = validate_day(run_date)
     store = _store_with_marts(spark, base_dir)
@@ -504,7 +505,8 @@ def materialize_ingest_date_marts(spark: SparkSession, base_dir: str) -> DataFra
 
 def mart_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily coin metrics of the warehouse against those recomputed from the raw zone."""
-    return parity.mart_parity(_coin_mart(spark, base_dir), marts.coin_daily_metrics(_deduped(spark, base_dir)))
+    return parity.mart_parity(_coin_mart(spark, base_dir),
+                              marts.coin_daily_metrics(_deduped(spark, base_dir)))
 
 
 # Models and the daily job
@@ -517,8 +519,9 @@ def model_test_suite(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_daily_snapshot_job(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """One logical day from fetched pages to a loaded, gated and tested warehouse; returns the
     day's coin metrics. The first failed step raises; the load stays committed."""
-    return daily_job.run_daily_snapshot(spark, tables.market_pages(spark, base_dir), _lake(spark, "daily"),
-                              _warehouse(spark, base_dir, "daily"), run_date)
+    return daily_job.run_daily_snapshot(spark, tables.market_pages(spark, base_dir),
+                                        _lake(spark, "daily"), _warehouse(spark, base_dir, "daily"),
+                                        run_date)
 
 
 # Approximations, forecasts and scores
@@ -541,7 +544,8 @@ def approx_landing_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFr
     raw = tables.raw_quotes(spark, base_dir)
     rows = raw.select(timestamp_to_date("timestamp").alias("ingest_date"),
                       seconds_between("timestamp", "landed_at").alias("delay"))
-    out = approx.relative_error_quantiles(rows, ["ingest_date"], "delay", {"p50_delay": 0.5, "p99_delay": 0.99})
+    out = approx.relative_error_quantiles(rows, ["ingest_date"], "delay",
+                                          {"p50_delay": 0.5, "p99_delay": 0.99})
     return out.select("ingest_date", "n", "p50_delay", "p99_delay")
 
 
@@ -566,7 +570,8 @@ def price_anomaly_detection(spark: SparkSession, base_dir: str) -> DataFrame:
 def coin_return_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Group coins into ``k`` clusters of similar daily-return behaviour (k-means)."""
     facts = _facts(spark, base_dir)
-    return clusters.coin_return_clusters(marts.coin_daily_metrics(facts), marts.market_daily_summary(facts), k)
+    return clusters.coin_return_clusters(marts.coin_daily_metrics(facts),
+                                         marts.market_daily_summary(facts), k)
 
 
 # Streams over the landing tables
@@ -577,7 +582,8 @@ def _raw_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_raw_quotes_to_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Insert landing raw rows into the fact table as they arrive; first arrival of a key wins."""
-    return fact_streams.stream_raw_quotes_to_facts(spark, _raw_stream(spark, base_dir), _facts(spark, base_dir))
+    return fact_streams.stream_raw_quotes_to_facts(spark, _raw_stream(spark, base_dir),
+                                                   _facts(spark, base_dir))
 
 
 def stream_latest_quote_per_coin(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -602,7 +608,8 @@ def stream_daily_market_summary(spark: SparkSession, base_dir: str) -> DataFrame
 
 def stream_market_pages_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest fetched pages as a stream, emitting each run's raw rows once it is closed."""
-    return page_streams.stream_market_pages_ingest(spark, page_streams.market_page_source(spark, base_dir, f"{tables.MARKET_PAGES}.parquet"))
+    source = page_streams.market_page_source(spark, base_dir, f"{tables.MARKET_PAGES}.parquet")
+    return page_streams.stream_market_pages_ingest(spark, source)
 
 
 # External delivery
