@@ -11,7 +11,9 @@ Steps, stopping at the first failure:
 6. run the mart gate for the day.
 
 A failed gate raises after the load has committed, so the loaded rows stay in place, as the
-published views show. On success the job returns the day's daily coin metrics.
+published views show. On success the job returns the day's daily coin metrics. Rerunning a day
+is safe: the day's raw, processed and quarantine partitions are replaced and the load adds no
+rows it already holds.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ def run_daily_snapshot(spark: SparkSession, pages: DataFrame, lake: lake_io.Lake
     day_pages = pages.where(F.col("run_date") == F.lit(day.isoformat()))
     raw_rows, rejected = page_io.parse_market_pages(day_pages)
     lake_io.write_days(raw_rows, lake.raw)
-    rejected.write.mode("append").parquet(f"{lake.quarantine}/market_pages")
+    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(f"{lake.quarantine}/market_pages"))
     landed = spark.read.parquet(lake.raw).where(F.col("snapshot_date") == F.lit(day))
     processed = standardize(landed.withColumn("snapshot_date", F.col("snapshot_date").cast("string")))
     lake_io.write_days(processed.select(*PROCESSED_COLUMNS), lake.processed)
