@@ -142,3 +142,16 @@ def test_page_stream_quarantines_fetches_after_the_run_closed(spark):
     assert [(r["batch_id"], r["reason"]) for r in rejected] == [(1, "missing_page")]
     late = spark.read.parquet(f"{stream.late_path}/after_emit").collect()
     assert [r["page_id"] for r in late] == [4]
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    from coinlake.__main__ import jobs, main
+    from tests.conftest import data_dir
+
+    assert "coin_daily_metrics" in jobs() and "load_star_schema_day" in jobs()
+    out = new_work_dir(spark, "t-cli")
+    assert main(["top_coins_by_price", data_dir("sf0.01"), "day=2023-11-15", "k=3", "--output", out],
+                spark=spark) == 0
+    assert spark.read.parquet(out).count() == 3
+    main(["--list"], spark=spark)
+    assert "stream_raw_quotes_to_facts" in capsys.readouterr().out
