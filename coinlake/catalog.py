@@ -282,6 +282,11 @@ def mart_quality_gate(spark: SparkSession, base_dir: str, run_date: str = DEFAUL
     return quality.enforce(report, "mart quality gate") if raise_on_failure else report
 
 
+def daily_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per logical day: what arrived in the raw zone, whether it can load, what is stored."""
+    return quality.daily_load_audit(_processed(spark, base_dir), _facts(spark, base_dir))
+
+
 def fact_null_key_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.fact_null_key_rows(_facts(spark, base_dir))
 
