@@ -260,14 +260,50 @@ def hourly_coin_bars(deduped: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("captures")))
 
 
+def _signed_log_bucket(v: Column, per_decade: int) -> Column:
+    """A bucket index that never decreases as ``v`` grows: signed log10 scale, 0 for zero."""
+    return (F.signum(v) * (F.floor(F.log10(F.abs(v) + 1) * F.lit(float(per_decade))) + 1)).cast("bigint")
+
+
+def exact_median(df: DataFrame, group_cols: list[str], value: str, name: str = "median",
+                 buckets_per_decade: int = 512) -> DataFrame:
+    """Exact median of ``value`` per group (the mean of the two middle values when their number
+    is even), without holding a group's values in one aggregation buffer.
+
+    Equal values are collapsed with their count (combined on the map side) and placed in fine
+    log-scale buckets. Cumulative counts over a group's buckets (a window over at most a few
+    thousand rows) locate the buckets holding the two middle ranks; only the distinct values of
+    those buckets are then ranked, so even a group holding most rows costs little.
+    """
+    g = list(group_cols)
+    v = F.col(value)
+    vals = (df.where(v.isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("_c"))
+            .withColumn("_b", _signed_log_bucket(v, buckets_per_decade)))
+    buckets = vals.groupBy(*g, "_b").agg(F.sum("_c").alias("_bn"))
+    upto = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = (buckets.withColumn("_cum", F.sum("_bn").over(upto))
+               .withColumn("_n", F.sum("_bn").over(Window.partitionBy(*g))))
+    ranks = buckets.select(*g, "_b", "_cum", "_bn", F.explode(F.array(
+        F.floor((F.col("_n") + 1) / 2).cast("bigint"),
+        (F.floor(F.col("_n") / 2) + 1).cast("bigint"))).alias("_r"))
+    targets = (ranks.where((F.col("_cum") - F.col("_bn") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
+               .select(*g, "_b", (F.col("_r") - (F.col("_cum") - F.col("_bn"))).alias("_local")))
+    inside = vals.join(targets.select(*g, "_b").distinct(), [*g, "_b"], "left_semi")
+    within = Window.partitionBy(*g, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = inside.withColumn("_cc", F.sum("_c").over(within))
+    picked = (targets.join(inside, [*g, "_b"])
+              .where((F.col("_cc") - F.col("_c") < F.col("_local")) & (F.col("_local") <= F.col("_cc"))))
+    return picked.groupBy(*g).agg(F.avg(value).alias(name))
+
+
 def price_outliers_robust(deduped: DataFrame, factor: float = 1.5) -> DataFrame:
     """Captures whose price is more than ``factor`` times off the coin's median of the day.
 
-    The exact median is a grouped ``percentile`` aggregate joined back by (coin, day).
+    The exact median per (coin, day) comes from ``exact_median`` and is joined back by
+    (coin, day).
     """
     priced = deduped.where(F.col("price").isNotNull() & (F.col("price") > 0))
-    medians = (priced.groupBy("coin_id", "snapshot_date")
-               .agg(F.percentile("price", 0.5).alias("day_median")))
+    medians = exact_median(priced, ["coin_id", "snapshot_date"], "price", "day_median")
     ratio = F.col("price") / F.col("day_median")
     return (priced.join(medians, ["coin_id", "snapshot_date"])
             .select("coin_id", "timestamp", "snapshot_date", "price", "day_median",

@@ -141,3 +141,23 @@ def test_rank_descending_matches_window_rank(spark):
     w = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
     want = df.select("g", "c", F.when(F.col("v").isNotNull(), F.rank().over(w)).alias("rk")).collect()
     assert got == {(r["g"], r["c"]): r["rk"] for r in want}
+
+
+def test_exact_median_matches_brute_force(spark):
+    from coinlake.operators.analyses import exact_median
+
+    # Made-up groups: odd and even sizes, ties, negatives, zeros and one hot repeated value.
+    rng = np.random.default_rng(11)
+    rows = []
+    for g in range(12):
+        n = int(rng.integers(1, 40))
+        vals = list(np.round(rng.normal(0, 50, n), 2)) + ([7.5] * (60 if g == 3 else 0))
+        vals += [0.0] * (g % 3)
+        rows += [(f"g{g}", float(v)) for v in vals]
+    rows.append(("g99", None))
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m").collect()}
+    want = pd.DataFrame(rows, columns=["g", "v"]).dropna().groupby("g")["v"].median().to_dict()
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert abs(got[k] - v) <= 1e-12 * max(1.0, abs(v)), k
