@@ -66,7 +66,9 @@ def test_scans_read_only_needed_columns(spark, base):
 @pytest.mark.parametrize("name", ["coin_daily_metrics", "market_daily_summary", "dedup_facts_all_history",
                                   "quality_report_all_days", "ticker_feed_divergence",
                                   "exponential_moving_average_price", "coin_correlation_with_market",
-                                  "approx_price_quantiles_per_day", "market_cap_rank_per_day"])
+                                  "approx_price_quantiles_per_day", "market_cap_rank_per_day",
+                                  "price_outliers_robust", "stablecoin_peg_report", "daily_load_audit",
+                                  "coin_daily_metrics_symbol_as_of", "load_star_schema_day"])
 def test_sql_expression_jobs_run_no_python(spark, base, name):
     text = plan(getattr(catalog, name)(spark, base))
     assert not any(node in text for node in PYTHON_NODES), name
