@@ -70,3 +70,33 @@ def test_winner_is_pair_whose_first_occurrence_is_last(spark, rows, parts):
     for (coin, sym), pos in sorted(first_seen.items(), key=lambda kv: kv[1]):
         want[coin] = sym
     assert got == want
+
+
+values_strategy = st.lists(
+    st.tuples(st.sampled_from(["p", "q"]),
+              st.one_of(st.none(), st.sampled_from([0.0, -0.0, 1.0, 1.0, -3.5, 1e9, 2e-9]),
+                        st.floats(-1e6, 1e6, allow_nan=False))),
+    min_size=1, max_size=40)
+
+
+@settings(max_examples=15, deadline=None)
+@given(values_strategy)
+def test_rank_and_median_match_brute_force(spark, rows):
+    import statistics
+
+    from coinlake.operators.analyses import exact_median, rank_descending
+
+    df = spark.createDataFrame([(g, f"r{i}", v) for i, (g, v) in enumerate(rows)],
+                               "g string, r string, v double")
+    ranks = {r["r"]: r["rk"] for r in rank_descending(df, ["g"], "v", "rk").collect()}
+    medians = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m").collect()}
+    for i, (g, v) in enumerate(rows):
+        same = [w for h, w in rows if h == g and w is not None]
+        want = None if v is None else 1 + sum(1 for w in same if w > v)
+        assert ranks[f"r{i}"] == want
+    for g in {g for g, _ in rows}:
+        vals = [w for h, w in rows if h == g and w is not None]
+        if vals:
+            assert abs(medians[g] - statistics.median(vals)) <= 1e-9 * max(1.0, abs(statistics.median(vals)))
+        else:
+            assert g not in medians
