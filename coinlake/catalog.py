@@ -81,67 +81,95 @@ def processed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def invalid_quote_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Processed rows breaking a warehouse not-null rule, once per rule broken, so bad rows can be
+    fixed before a load rejects their day."""
     return quality.invalid_quote_rows(_processed(spark, base_dir))
 
 
 def late_batch_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs filed under a logical day other than the date of their ingestion time (backfills),
+    with how many days apart."""
     return profiles.late_batch_report(tables.raw_quotes(spark, base_dir))
 
 
 def landing_delay_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ingestion date: rows, rows landing over an hour late, the worst delay and runs that
+    landed more than once."""
     return profiles.landing_delay_by_day(tables.raw_quotes(spark, base_dir))
 
 
 def batch_completeness_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per extract run: size, positions, distinct and repeated coins, missing prices, and
+    whether a ranked run lists too few coins."""
     return profiles.batch_completeness_report(tables.raw_quotes(spark, base_dir))
 
 
 def reextract_inflation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per logical day: ranked runs and coins captured at several times, which inflate
+    the warehouse's daily sums."""
     return profiles.reextract_inflation_report(_processed(spark, base_dir, ("feed",)))
 
 
 def symbol_conflicts_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coins seen under several symbols within a logical day, with the symbol the day's
+    dimension upsert keeps."""
     return dimension.symbol_conflicts_by_day(_processed(spark, base_dir))
 
 
 def dedup_facts_all_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All processed rows reduced to one fact per (coin, ingestion time), the first in run
+    order, with the raw position that supplied it."""
     return _deduped(spark, base_dir)
 
 
 def duplicate_keys_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per logical day: processed rows and repeated (coin, ingestion time) keys before
+    deduplication."""
     return quality.duplicate_keys_by_day(_processed(spark, base_dir))
 
 
 def unknown_coins_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per logical day: deduplicated facts and those whose coin the dimension does not hold
+    yet."""
     return quality.unknown_coins_by_day(_deduped(spark, base_dir), tables.coin_dim(spark, base_dir))
 
 
 def coin_symbol_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (coin, symbol) pairs of the raw zone with first and last capture and the first
+    row's position."""
     return profiles.coin_symbol_pairs(_processed(spark, base_dir))
 
 
 def coins_missing_from_latest_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension coins absent from the latest ranked run: an upsert keeps them, a
+    reload would drop them."""
     return profiles.coins_missing_from_latest_batch(tables.raw_quotes(spark, base_dir),
                                                     tables.coin_dim(spark, base_dir))
 
 
 def coin_first_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each coin first and last appeared in the raw zone, on how many runs and days."""
     return analyses.coin_first_last_seen(_processed(spark, base_dir))
 
 
 def calendar_gaps_per_coin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of missing logical days between a coin's appearances in the raw zone."""
     return analyses.calendar_gaps_per_coin(_processed(spark, base_dir))
 
 
 def coin_listing_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaks of consecutive logical days on which each coin appears."""
     return analyses.coin_listing_streaks(_processed(spark, base_dir))
 
 
 def ticker_feed_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ticker price against the latest ranked-market price of the same coin from the
+    preceding hour (an as-of join)."""
     return analyses.ticker_feed_divergence(_processed(spark, base_dir, ("feed",)))
 
 
 def hourly_coin_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly open, high, low and close prices per coin from deduplicated captures."""
     return analyses.hourly_coin_bars(_deduped(spark, base_dir))
 
 
@@ -151,37 +179,50 @@ def stablecoin_peg_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_outliers_robust(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Captures more than 1.5 times off their coin's exact median price of the day."""
     return analyses.price_outliers_robust(_deduped(spark, base_dir))
 
 
 def market_cap_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw records whose market cap is more than 1% off price times circulating
+    supply."""
     return profiles.market_cap_consistency_check(tables.raw_quotes(spark, base_dir))
 
 
 def olap_dimension_unique_violations(spark: SparkSession, base_dir: str,
                                      run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Coin ids that the analytical store's dimension, reloaded from one day's pairs,
+    would hold more than once."""
     return dimension.reload_unique_violations(_processed_day(spark, base_dir, run_date))
 
 
 # Marts over the fact table
 
 def coin_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per coin and logical day: mean, largest and smallest price, mean volume and market cap,
+    and rows, over the whole fact history."""
     return _coin_mart(spark, base_dir)
 
 
 def market_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per logical day: distinct coins, mean price over rows, summed volume and market cap."""
     return _market_mart(spark, base_dir)
 
 
 def coin_metrics_by_ingest_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily coin metrics keyed by the date of the ingestion time instead of the logical
+    day; the count is ``price_points``."""
     return marts.coin_metrics_by_ingest_date(_facts(spark, base_dir))
 
 
 def market_summary_by_ingest_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The market summary keyed by the date of the ingestion time instead of the
+    logical day."""
     return marts.market_summary_by_ingest_date(_facts(spark, base_dir))
 
 
 def coin_daily_metrics_labeled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily coin metrics with each coin's current symbol from the dimension."""
     return marts.coin_daily_metrics_labeled(_facts(spark, base_dir), tables.coin_dim(spark, base_dir))
 
 
@@ -197,55 +238,72 @@ def coin_daily_metrics_symbol_as_of(spark: SparkSession, base_dir: str) -> DataF
 
 
 def coin_monthly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per coin and month of the logical day: price statistics, rows and distinct days."""
     return marts.coin_monthly_metrics(_facts(spark, base_dir))
 
 
 def market_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month of the logical day: distinct coins, mean price, sums and distinct days."""
     return marts.market_monthly_summary(_facts(spark, base_dir))
 
 
 def coins_tracked_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of distinct coins loaded on each logical day."""
     return marts.coins_tracked_per_day(_facts(spark, base_dir))
 
 
 def market_cap_dominance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each coin's share of the day's summed average market cap."""
     return analyses.market_cap_dominance(_coin_mart(spark, base_dir))
 
 
 def top_coins_by_price(spark: SparkSession, base_dir: str, day: str = DEFAULT_MART_DAY,
                        k: int = 10) -> DataFrame:
+    """The ``k`` coins with the highest average price on ``day``, ranked from 1."""
     return analyses.top_coins_by_price(_coin_mart(spark, base_dir), validate_day(day), k)
 
 
 def market_volume_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change in total market volume since the previous loaded day, absolute and relative."""
     return analyses.market_volume_change(_market_mart(spark, base_dir))
 
 
 def most_volatile_coins(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Per logical day, the ``k`` coins with the widest relative price range."""
     return analyses.most_volatile_coins(_coin_mart(spark, base_dir), k)
 
 
 def coin_daily_return(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change in each coin's average price since its previous loaded day."""
     return analyses.coin_daily_return(_coin_mart(spark, base_dir))
 
 
 def top_movers_per_day(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Per logical day, the ``k`` coins whose average price moved most since their previous
+    loaded day."""
     return analyses.top_movers_per_day(_coin_mart(spark, base_dir), k)
 
 
 def coin_price_7day_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of each coin's daily average price over the seven calendar days ending
+    on each day."""
     return analyses.moving_average_price(_coin_mart(spark, base_dir), 7)
 
 
 def exponential_moving_average_price(spark: SparkSession, base_dir: str, alpha: float = 0.25) -> DataFrame:
+    """Exponential moving average (weight ``alpha``) of each coin's daily average
+    price over its loaded days."""
     return analyses.exponential_moving_average_price(_coin_mart(spark, base_dir), alpha)
 
 
 def market_cap_rank_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank of each coin by average market cap on each day; ties share a rank."""
     return analyses.market_cap_rank_per_day(_coin_mart(spark, base_dir))
 
 
 def coin_correlation_with_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of each coin's daily returns with the market's daily change in
+    total market cap, over at least ten paired days."""
     facts = _facts(spark, base_dir)
     return analyses.coin_correlation_with_market(marts.coin_daily_metrics(facts),
                                                  marts.market_daily_summary(facts))
@@ -263,6 +321,7 @@ def warehouse_quality_gate(spark: SparkSession, base_dir: str, run_date: str = D
 
 
 def quality_report_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten warehouse rules for every logical day of the fact table at once."""
     return quality.quality_report_all_days(_facts(spark, base_dir), tables.coin_dim(spark, base_dir))
 
 
@@ -288,6 +347,8 @@ def daily_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fact_null_key_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows whose coin, ingestion time or logical day is null, named by the first null
+    column."""
     return quality.fact_null_key_rows(_facts(spark, base_dir))
 
 
@@ -328,10 +389,12 @@ def ingest_market_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_market_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract runs that page ingestion rejects, with the first reason that applies."""
     return page_io.rejected_market_batches(tables.market_pages(spark, base_dir))
 
 
 def page_fetch_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per extract run: pages, fetches, failures, pages fetched twice and the request span."""
     return page_io.page_fetch_report(tables.market_pages(spark, base_dir))
 
 
@@ -402,6 +465,8 @@ def new_fact_rows_day(spark: SparkSession, base_dir: str, run_date: str = DEFAUL
 
 
 def stored_fact_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deduplicated raw captures whose key the warehouse already stores, and whether the
+    measures agree."""
     return warehouse.stored_fact_conflicts(_deduped(spark, base_dir), _facts(spark, base_dir))
 
 
