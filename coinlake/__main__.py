@@ -43,6 +43,7 @@ def _convert(fn, key: str, value: str):
 
 
 def main(argv: list[str] | None = None, spark=None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m coinlake", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?")

@@ -9,9 +9,11 @@ from importlib import resources
 
 
 def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
+    """The reference SQL of job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

@@ -32,6 +32,8 @@ from coinlake.sources import pages as page_io
 
 def run_daily_snapshot(spark: SparkSession, pages: DataFrame, lake: lake_io.Lake, wh: Warehouse,
                        run_date) -> DataFrame:
+    """Run the daily chain for ``run_date`` over ``pages``, landing in ``lake`` and loading
+    ``wh``; returns the day's coin metrics or raises at the first failed step."""
     day = validate_day(run_date)
     day_pages = pages.where(F.col("run_date") == F.lit(day.isoformat()))
     raw_rows, rejected = page_io.parse_market_pages(day_pages)

@@ -71,12 +71,15 @@ def run_model_tests(spark: SparkSession) -> DataFrame:
 
 
 class ModelTestFailed(AssertionError):
+    """Raised when a model test finds failing rows."""
+
     def __init__(self, failing: list[str]):
         super().__init__(f"model tests failed: {', '.join(failing)}")
         self.failing = failing
 
 
 def enforce_model_tests(results: DataFrame) -> DataFrame:
+    """Raise ``ModelTestFailed`` naming every failing test; else return the results."""
     failing = [r["test"] for r in results.where(F.col("should_error")).select("test").collect()]
     if failing:
         raise ModelTestFailed(failing)
@@ -84,5 +87,6 @@ def enforce_model_tests(results: DataFrame) -> DataFrame:
 
 
 def model_test_suite(spark: SparkSession, facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Publish the four models over ``facts`` and ``dim`` and run the ten tests."""
     publish_models(spark, facts, dim)
     return run_model_tests(spark)

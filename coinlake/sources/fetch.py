@@ -89,12 +89,16 @@ def fetch_pages(requests: DataFrame, timeout: float = 50.0, retries: int = 3,
 
 
 class PagePartition(InputPartition):
+    """One page of a run."""
+
     def __init__(self, page_no: int):
         super().__init__(page_no)
         self.page_no = page_no
 
 
 class MarketApiReader(DataSourceReader):
+    """Reads one run's pages, one input partition per page."""
+
     def __init__(self, options: dict[str, str]):
         self.url = options["url"]
         self.pages = int(options.get("pages", "1"))

@@ -76,6 +76,7 @@ SCHEMAS = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Location of table ``name`` in folder ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -88,16 +89,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def market_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetched API responses, one row per HTTP fetch."""
     return read_table(spark, base_dir, MARKET_PAGES)
 
 
 def raw_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw zone: one row per API record, every field kept."""
     return read_table(spark, base_dir, RAW_QUOTES)
 
 
 def coin_dim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The coin dimension as loaded so far."""
     return read_table(spark, base_dir, COIN_DIM)
 
 
 def price_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price facts as loaded so far."""
     return read_table(spark, base_dir, PRICE_FACTS)

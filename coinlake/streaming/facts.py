@@ -85,6 +85,7 @@ class StreamingFactTable:
 
 def raw_quote_source(spark: SparkSession, folder: str, file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over raw-zone files landing in ``folder``."""
     return file_stream(spark, folder, RAW_QUOTES_SCHEMA, file_glob, max_files_per_trigger)
 
 

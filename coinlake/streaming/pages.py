@@ -61,6 +61,8 @@ def split_late_fetches(fetches: DataFrame, close_after: _dt.timedelta) -> tuple[
 
 
 class PageStream:
+    """State and steps of the page ingestion stream under one root folder."""
+
     def __init__(self, spark: SparkSession, root: str, close_after: _dt.timedelta = _dt.timedelta(minutes=15)):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -136,10 +138,12 @@ class PageStream:
 
 def market_page_source(spark: SparkSession, folder: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over fetched-page files landing in ``folder``."""
     from coinlake.streaming.common import file_stream
 
     return file_stream(spark, folder, MARKET_PAGES_SCHEMA, file_glob, max_files_per_trigger)
 
 
 def stream_market_pages_ingest(spark: SparkSession, source: DataFrame, root: str | None = None) -> DataFrame:
+    """Run the page stream to the end of the available files; return the raw rows."""
     return PageStream(spark, root or new_work_dir(spark, "stream-pages")).run(source)

@@ -43,6 +43,8 @@ LATEST_COLUMNS = [f.name for f in LATEST_QUOTE_SCHEMA.fields]
 
 
 def stream_latest_quote_per_coin(spark: SparkSession, source: DataFrame, root: str | None = None) -> DataFrame:
+    """Run the latest-quote stream to the end of the available files; return the
+    serving table."""
     root = (root or new_work_dir(spark, "stream-latest")).rstrip("/")
     serving = VersionedTable(spark, f"{root}/serving", LATEST_QUOTE_SCHEMA)
     rows = standardize(source).where(F.col("coin_id").isNotNull() & F.col("price").isNotNull())
@@ -136,6 +138,7 @@ def current_bars(spark: SparkSession, bars_path: str) -> DataFrame:
 
 
 def late_counts(spark: SparkSession, late_path: str) -> DataFrame:
+    """Rows excluded as late, per hour, over all micro-batches."""
     late = read_epochs(spark, late_path, T.StructType([
         T.StructField("hour", T.TimestampNTZType()), T.StructField("late_rows", T.LongType())]))
     return late.groupBy("hour").agg(F.sum("late_rows").cast("bigint").alias("late_rows"))
@@ -181,6 +184,7 @@ def run_alerts(positions: DataFrame, min_coins: int = 10) -> DataFrame:
 
 
 def stream_batch_quality_alerts(spark: SparkSession, source: DataFrame, root: str | None = None) -> DataFrame:
+    """Run the alert stream to the end of the available files; return the alerts."""
     root = (root or new_work_dir(spark, "stream-alerts")).rstrip("/")
     positions_path, alerts_path, touched_path = f"{root}/positions", f"{root}/alerts", f"{root}/touched"
 
