@@ -20,9 +20,8 @@ def late_batch_report(raw: DataFrame) -> DataFrame:
     return (raw.select("batch_id", "timestamp", day.alias("snapshot_date"), "feed",
                        ingest.alias("ingest_date"))
             .where(F.col("snapshot_date") != F.col("ingest_date"))
-            .groupBy("batch_id", "timestamp", "snapshot_date")
-            .agg(F.min("feed").alias("feed"), F.first("ingest_date").alias("ingest_date"),
-                 F.count(F.lit(1)).alias("rows"))
+            .groupBy("batch_id", "timestamp", "snapshot_date", "ingest_date")
+            .agg(F.min("feed").alias("feed"), F.count(F.lit(1)).alias("rows"))
             .select("batch_id", "timestamp", "snapshot_date", "feed", "ingest_date",
                     F.datediff("ingest_date", "snapshot_date").cast("int").alias("lag_days"),
                     "rows"))
