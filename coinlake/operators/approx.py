@@ -51,4 +51,4 @@ def relative_error_quantiles(df: DataFrame, group_cols: Sequence[str], value_col
         target = F.ceil(F.col("n").cast("decimal(20,0)") * F.lit(Decimal(str(q))))
         hit = (F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target)
         aggs.append(F.max(F.when(hit, represent)).alias(name))
-    return ranked.groupBy(*group_cols).agg(F.first("n").alias("n"), *aggs)
+    return ranked.groupBy(*group_cols).agg(F.max("n").alias("n"), *aggs)
