@@ -12,14 +12,12 @@ from coinlake.llm.batches import checkpointed, small_side
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Shares that the rules limit, as the measures to divide; a document with a larger share than the cutoff goes.
 RULES = {
     "symbols": ("n_symbols", "word_chars"),
     "duplicate_lines": ("n_dup_lines", "n_lines"),
     "repeated_words": ("n_repeat_words", "n_words"),
-    "capitals": ("n_capitals", "word_chars"),
     "shouts": ("n_shouts", "n_words"),
 }
 
@@ -31,8 +29,9 @@ def _shares() -> dict[str, Column]:
     return {name: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0)) for name, (part, whole) in RULES.items()}
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+def _occurrences(text: Column, characters: str) -> Column:
+    """How often any of these ASCII characters is in the text."""
+    return sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c), F.lit(""))) for c in characters)
 
 
 def text_measures(documents: DataFrame, text_col: str = "text", carry: list[str] | None = None) -> DataFrame:
@@ -41,32 +40,56 @@ def text_measures(documents: DataFrame, text_col: str = "text", carry: list[str]
     `n_repeat_words` counts the words in three-word windows found twice or more in the text, and
     `n_dup_lines` the lines with a word that are equal to an earlier line.
     """
-    columns = [c for c in (documents.columns if carry is None else carry)]
-    text = F.coalesce(F.col("__text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n", -1), lambda line: F.length(F.translate(line, WHITE_SPACE, "")) > 0)
-    counted = (documents.select(*columns, F.col(text_col).cast("string").alias("__text"))
-               .withColumn("__words", F.array_remove(F.split(text, "[\\x20\\x09-\\x0D]+"), ""))
-               .withColumn("__lines", lines)
+    columns = list(documents.columns if carry is None else carry)
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    spaced = text
+    for space in WHITE_SPACE[1:]:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    counted = (documents.select(*columns, F.array_remove(F.split(spaced, " "), "").alias("__words"),
+                                F.filter(F.split(text, "\n", -1), lambda line: F.ltrim(line, F.lit(WHITE_SPACE)) != "").alias("__lines"))
+               .withColumn("__letters", F.array_join("__words", ""))
                .select(*columns,
                        F.size("__words").cast("long").alias("n_words"),
-                       F.length(F.translate(text, WHITE_SPACE, "")).cast("long").alias("word_chars"),
-                       _without(text, SYMBOLS).cast("long").alias("n_symbols"),
+                       F.length("__letters").cast("long").alias("word_chars"),
+                       _occurrences(F.col("__letters"), SYMBOLS).cast("long").alias("n_symbols"),
                        F.size("__lines").cast("long").alias("n_lines"),
                        (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
-                       _without(text, CAPITALS).cast("long").alias("n_capitals"),
-                       _without(text, "!").cast("long").alias("n_shouts"),
-                       F.transform("__words", lambda word: F.xxhash64(word)).alias("__hashes")))
-    windows = F.transform(
-        F.slice("__hashes", 1, F.greatest(F.size("__hashes") - 2, F.lit(0))),
-        lambda _, i: F.struct(F.xxhash64(F.get("__hashes", i), F.get("__hashes", i + 1), F.get("__hashes", i + 2)).alias("hash"), i.alias("at")))
-    # Equal windows are neighbours once sorted.
-    neighbours = F.zip_with("__windows", F.slice("__windows", 2, F.greatest(F.size("__windows"), F.lit(1))),
+                       _occurrences(F.col("__letters"), "!").cast("long").alias("n_shouts"),
+                       "__words"))
+    return _with_repeat_words(counted)
+
+
+def _with_repeat_words(counted: DataFrame) -> DataFrame:
+    """Turn `__words` into `n_repeat_words`.
+
+    Most texts repeat no window of three words, which a look at the distinct hashes shows. In the
+    others a 64-bit mask of the repeated hashes picks out the few windows that can be among them, and
+    only these are sorted together with their places.
+    """
+    size = F.size("__words")
+    windows = F.transform(F.slice("__words", 1, F.greatest(size - 2, F.lit(0))), lambda word, i: F.xxhash64(
+        word, F.get("__words", i + 1), F.get("__words", i + 2)))
+    counted = (counted.withColumn("__windows", windows)
+               .withColumn("__sorted", F.when(F.size(F.array_distinct("__windows")) < F.size("__windows"), F.sort_array("__windows"))))
+    following = F.slice("__sorted", 2, F.size("__sorted"))
+
+    def bit(hashed: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(F.lit(63)).cast("int"))
+
+    mask = F.aggregate(F.filter(F.zip_with("__sorted", following, lambda a, b: F.when(a == b, a)), lambda a: a.isNotNull()),
+                       F.lit(0).cast("long"), lambda bits, hashed: bits.bitwiseOR(bit(hashed)))
+    counted = counted.withColumn("__mask", F.when(F.col("__sorted").isNotNull(), mask))
+    # The mask is named twice, so that Spark computes it once and not again for each window.
+    likely = F.when(F.col("__mask").isNotNull(), F.filter(
+        F.transform("__windows", lambda hashed, i: F.when(bit(hashed).bitwiseAND(F.col("__mask")) != 0, F.struct(hashed.alias("hash"), i.alias("at")))),
+        lambda window: window.isNotNull()))
+    counted = counted.withColumn("__likely", F.sort_array(likely))
+    neighbours = F.zip_with("__likely", F.slice("__likely", 2, F.size("__likely")),
                             lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["at"], b["at"])))
     covered = F.flatten(F.transform(F.array_distinct(F.flatten(F.filter(neighbours, lambda x: x.isNotNull()))),
                                     lambda at: F.array(at, at + 1, at + 2)))
-    return (counted.withColumn("__windows", F.sort_array(windows))
-            .withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long"))
-            .drop("__hashes", "__windows"))
+    return (counted.withColumn("n_repeat_words", F.coalesce(F.when(F.col("__likely").isNotNull(), F.size(F.array_distinct(covered))), F.lit(0)).cast("long"))
+            .drop("__words", "__windows", "__sorted", "__mask", "__likely"))
 
 
 def at_most_probability(count: Column, trials: Column, rate: float) -> Column:

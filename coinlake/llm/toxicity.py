@@ -103,15 +103,12 @@ def _entries(text: str) -> set[str]:
 
 
 def _learn_weights(counts: pd.DataFrame, toxic_docs: int, clean_docs: int, size: int) -> dict[str, float]:
-    toxic, clean = counts["toxic"].to_numpy(float), counts["clean"].to_numpy(float)
-    share = toxic_docs / (toxic_docs + clean_docs)
-    seen = toxic + clean
-    # Twice the log-likelihood ratio against entries that say nothing about toxicity.
-    with np.errstate(divide="ignore", invalid="ignore"):
-        evidence = 2 * (np.nan_to_num(toxic * np.log(toxic / (seen * share))) + np.nan_to_num(clean * np.log(clean / (seen * (1 - share)))))
-    weight = np.log((toxic + 0.5) / (toxic_docs + 1)) - np.log((clean + 0.5) / (clean_docs + 1))
-    good = np.flatnonzero((evidence > 25) & (weight > 1.5))
-    good = good[np.argsort(-evidence[good], kind="stable")[:size]]
+    toxic, clean = counts["toxic"].to_numpy(float) + 0.5, counts["clean"].to_numpy(float) + 0.5
+    weight = np.log(toxic / (toxic_docs + 1)) - np.log(clean / (clean_docs + 1))
+    # Of the thousands of rare words some are in toxic texts by chance; they are far from certain.
+    certain = weight - 2.5 * np.sqrt(1 / toxic + 1 / clean)
+    good = np.flatnonzero(certain > 1)
+    good = good[np.argsort(-certain[good], kind="stable")[:size]]
     return dict(zip(counts["entry"].to_numpy()[good], weight[good].tolist(), strict=True))
 
 
@@ -139,7 +136,7 @@ def fit(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     sample, counts = sampled_by(documents.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)), id_col, label_col, rows_per_label)
     if not counts.get(0) or not counts.get(1):
         return ToxicityModel({}, frozenset())
-    sample = sample.select(text_col, label_col)
+    sample = sample.select(text_col, label_col).dropDuplicates()  # copies would count as evidence
     schema = "entry string, toxic long, clean long"
 
     def count(batches):

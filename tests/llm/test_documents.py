@@ -161,11 +161,11 @@ def test_exact_binomial_probability(spark):
 
 def test_cutoffs_reject_bad_and_spare_good(spark):
     def rows(stratum, n, good, symbols):
-        return [(stratum, good, symbols, 100, 0, 1, 0, 100, 0, 0)] * n
+        return [(stratum, good, symbols, 100, 0, 1, 0, 100, 0)] * n
 
     made = rows("x", 3000, True, 1) + rows("x", 300, False, 60) + rows("few", 30, True, 1) + rows("few", 30, False, 60)
     labelled = spark.createDataFrame(made, "lang string, good boolean, n_symbols long, word_chars long, n_dup_lines long, "
-                                           "n_lines long, n_repeat_words long, n_words long, n_capitals long, n_shouts long")
+                                           "n_lines long, n_repeat_words long, n_words long, n_shouts long")
     got = {r["stratum"]: r["cutoffs"] for r in quality.learn_cutoffs(labelled, "lang", "good").collect()}
     assert set(got) == {"x"} and set(got["x"]) == {"symbols"} and 0.01 <= got["x"]["symbols"] < 0.6
 
