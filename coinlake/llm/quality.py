@@ -124,15 +124,14 @@ def learn_cutoffs(labelled: DataFrame, stratum_col: str, good_col: str, limit: f
     pair = Window.partitionBy("stratum", "rule")
     looser = pair.orderBy(F.desc("step"))
     above = looser.rowsBetween(Window.unboundedPreceding, -1)
-    pairs = counts.select(F.count_distinct("stratum", "rule").alias("pairs"))
+    pairs = counts.select("stratum", "rule").distinct().count()
     tested = (steps.join(counts, ["stratum", "rule", "step"], "left").fillna(0, ["good", "bad"])
               .withColumn("trials", F.sum("good").over(pair))
               .withColumn("lost", F.coalesce(F.sum("good").over(above), F.lit(0)))
-              .withColumn("caught", F.coalesce(F.sum("bad").over(above), F.lit(0)))
-              .join(pairs, F.lit(True)))
+              .withColumn("caught", F.coalesce(F.sum("bad").over(above), F.lit(0))))
     rate = limit / len(RULES)
     proven = F.when(F.col("lost") <= F.col("trials") * rate,
-                    at_most_probability(F.col("lost"), F.col("trials"), rate) <= F.lit(risk) / F.col("pairs")).otherwise(False)
+                    at_most_probability(F.col("lost"), F.col("trials"), rate) <= F.lit(risk / max(pairs, 1))).otherwise(False)
     worth = F.col("caught") - 10 * F.col("lost")
     return (tested.withColumn("proven", F.min(proven).over(looser))
             .where(F.col("proven") & (worth > 0))
