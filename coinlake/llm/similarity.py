@@ -177,7 +177,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     wanted = pairs.select("set_key").union(pairs.select("leader")).distinct()
     ids = checkpointed(found.join(wanted, "set_key").groupBy("set_key").agg(F.min(id_col).alias(id_col))
                        .select(id_col).distinct())
-    sets = checkpointed(_shingles_of(documents.join(small_side(ids), id_col, "left_semi"), text_col, words_per_shingle))
+    sets = _shingles_of(documents.join(small_side(ids), id_col, "left_semi"), text_col, words_per_shingle)
 
     compared = checkpointed(_compare_with_leader(pairs, sets, percent))
     open_groups = (compared.groupBy("leader").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked"))
