@@ -39,6 +39,7 @@ from coinlake.sources.lake import Lake
 from coinlake.streaming import facts as fact_streams
 from coinlake.streaming import pages as page_streams
 from coinlake.streaming import serving as serving_streams
+from coinlake.streaming.common import table_stream
 
 DEFAULT_RUN_DATE = "2024-03-15"
 DEFAULT_MART_DAY = "2023-11-15"
@@ -417,21 +418,23 @@ def read_processed_day(spark: SparkSession, base_dir: str, run_date: str = DEFAU
                        lake_root: str | None = None) -> DataFrame:
     """One logical day of the processed zone; a day without rows raises ``FileNotFoundError``.
 
-    ``lake_root`` names an existing lake; without it the processed zone is first built from the
+    ``lake_root`` names an existing lake; without it the day is first standardized from the
     raw zone in ``base_dir``."""
     day = validate_day(run_date)
     if lake_root is not None:
         return lake_io.read_day(spark, Lake(lake_root).processed, day, lake_io.PROCESSED_ZONE_SCHEMA,
                                 PROCESSED_COLUMNS)
     lake = _lake(spark, "processed")
-    write_processed_zone(spark, tables.raw_quotes(spark, base_dir), lake)
+    raw = tables.raw_quotes(spark, base_dir)
+    write_processed_zone(spark, raw.where(F.col("snapshot_date") == F.lit(day.isoformat())), lake)
     return lake_io.read_day(spark, lake.processed, day, lake_io.PROCESSED_ZONE_SCHEMA, PROCESSED_COLUMNS)
 
 
 # Warehouse loads
 
-def _warehouse(spark: SparkSession, base_dir: str, label: str):
-    return warehouse.Warehouse(spark, new_work_dir(spark, label),
+def _warehouse(spark: SparkSession, base_dir: str, label: str, root: str | None = None):
+    """The warehouse under ``root``, or a fresh one; a new one starts from the given tables."""
+    return warehouse.Warehouse(spark, root or new_work_dir(spark, label),
                                base_dim_path=tables.table_path(base_dir, tables.COIN_DIM),
                                base_fact_path=tables.table_path(base_dir, tables.PRICE_FACTS))
 
@@ -440,19 +443,21 @@ def _fact_output(facts: DataFrame) -> DataFrame:
     return facts.select(*FACT_COLUMNS)
 
 
-def load_star_schema_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def load_star_schema_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                         root: str | None = None) -> DataFrame:
     """Load one logical day of the raw zone into the warehouse, on top of the given dimension
     and fact tables; returns the fact table afterwards. Raises ``LoadRejected`` (nothing
     written) when a day row has a null coin id, symbol or ingestion time."""
-    wh = _warehouse(spark, base_dir, "warehouse")
+    wh = _warehouse(spark, base_dir, "warehouse", root=root)
     warehouse.load_day(wh, _processed_day(spark, base_dir, run_date), run_date)
     return _fact_output(wh.facts())
 
 
 def upsert_coin_dimension_day(spark: SparkSession, base_dir: str,
-                              run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+                              run_date: str = DEFAULT_RUN_DATE,
+                              root: str | None = None) -> DataFrame:
     """Upsert one day's winning symbols into the dimension; returns the new dimension."""
-    wh = _warehouse(spark, base_dir, "warehouse")
+    wh = _warehouse(spark, base_dir, "warehouse", root=root)
     return warehouse.upsert_day_dimension(wh, _processed_day(spark, base_dir, run_date), run_date)
 
 
@@ -478,17 +483,19 @@ def dimension_changes_day(spark: SparkSession, base_dir: str, run_date: str = DE
     return dimension.dimension_changes(tables.coin_dim(spark, base_dir), dimension.winning_symbols(rows))
 
 
-def backfill_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+def backfill_star_schema(spark: SparkSession, base_dir: str,
+                         root: str | None = None) -> DataFrame:
     """Load every logical day of the raw zone in date order, skipping invalid days; returns the
     final fact table."""
-    wh = _warehouse(spark, base_dir, "backfill")
+    wh = _warehouse(spark, base_dir, "backfill", root=root)
     warehouse.backfill(wh, _processed(spark, base_dir))
     return _fact_output(wh.facts())
 
 
-def backfill_coin_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+def backfill_coin_dimension(spark: SparkSession, base_dir: str,
+                            root: str | None = None) -> DataFrame:
     """The coin dimension after loading every logical day in date order."""
-    wh = _warehouse(spark, base_dir, "backfill")
+    wh = _warehouse(spark, base_dir, "backfill", root=root)
     warehouse.backfill(wh, _processed(spark, base_dir))
     return wh.dimension()
 
@@ -506,50 +513,50 @@ def resume_interrupted_backfill(spark: SparkSession, base_dir: str,
 
 # Analytical store
 
-def _olap(spark: SparkSession, label: str = "olap"):
-    return olap.OlapStore(spark, new_work_dir(spark, label))
+def _olap(spark: SparkSession, root: str | None = None):
+    """The analytical store under ``root``, or a fresh one."""
+    return olap.OlapStore(spark, root or new_work_dir(spark, "olap"))
 
 
-def replace_olap_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def replace_olap_day(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                     root: str | None = None) -> DataFrame:
     """Replace one logical day of the analytical store with the day's deduplicated raw rows,
     gate it and rebuild its aggregates; returns the store's facts of the day."""
-    return olap.replace_day(_olap(spark), _processed_day(spark, base_dir, run_date), run_date)
+    return olap.replace_day(_olap(spark, root), _processed_day(spark, base_dir, run_date), run_date)
 
 
 def reload_coin_dimension_day(spark: SparkSession, base_dir: str,
-                              run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+                              run_date: str = DEFAULT_RUN_DATE,
+                              root: str | None = None) -> DataFrame:
     """Truncate the store's dimension and reload it from one day's distinct pairs."""
     day = validate_day(run_date)
-    return olap.reload_dimension(_olap(spark), _processed_day(spark, base_dir, day), day)
+    return olap.reload_dimension(_olap(spark, root), _processed_day(spark, base_dir, day), day)
 
 
-def olap_backfill_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
+def olap_backfill_all_days(spark: SparkSession, base_dir: str,
+                           root: str | None = None) -> DataFrame:
     """Build the store's facts from the whole raw zone, replacing every logical day."""
-    store = _olap(spark)
+    store = _olap(spark, root)
     olap.backfill_all_days(store, _processed(spark, base_dir))
     return _fact_output(store.facts())
 
 
-def _store_with_marts(spark: SparkSession, base_dir: str):
-    store = _olap(spark, "marts")
-    olap.build_marts(_facts(spark, base_dir), store)
-    return store
-
-
 def refresh_coin_daily_mart(spark: SparkSession, base_dir: str,
-                            run_date: str = DEFAULT_MART_DAY) -> DataFrame:
+                            run_date: str = DEFAULT_MART_DAY,
+                            root: str | None = None) -> DataFrame:
     """Recompute one day of the stored coin mart from the fact table; returns that day."""
     day = validate_day(run_date)
-    store = _store_with_marts(spark, base_dir)
+    store = _olap(spark, root)
     olap.refresh_coin_day(_facts(spark, base_dir), store, day)
     return store.coin_mart().where(F.col("snapshot_date") == F.lit(day))
 
 
 def refresh_market_daily_mart(spark: SparkSession, base_dir: str,
-                              run_date: str = DEFAULT_MART_DAY) -> DataFrame:
+                              run_date: str = DEFAULT_MART_DAY,
+                              root: str | None = None) -> DataFrame:
     """Recompute one day of the stored market mart from the fact table; returns that day."""
     day = validate_day(run_date)
-    store = _store_with_marts(spark, base_dir)
+    store = _olap(spark, root)
     olap.refresh_market_day(_facts(spark, base_dir), store, day)
     return store.market_mart().where(F.col("snapshot_date") == F.lit(day))
 
@@ -562,10 +569,11 @@ def write_monthly_clustered_layout(spark: SparkSession, base_dir: str) -> DataFr
         "coin_id", "price", "volume", "market_cap", "timestamp", "snapshot_date", "ym")
 
 
-def materialize_ingest_date_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+def materialize_ingest_date_marts(spark: SparkSession, base_dir: str,
+                                  root: str | None = None) -> DataFrame:
     """Store both ingestion-date marts once; existing tables are left as they are. Returns the
     stored coin table."""
-    root = new_work_dir(spark, "ingest-date-marts")
+    root = root or new_work_dir(spark, "ingest-date-marts")
     facts = _facts(spark, base_dir)
     coin_path, market_path = f"{root}/coin_metrics_by_ingest_date", f"{root}/market_summary_by_ingest_date"
     marts.coin_metrics_by_ingest_date(facts).write.mode("ignore").parquet(coin_path)
@@ -632,8 +640,11 @@ def price_anomaly_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score raw captures against the coin's log-price distribution over its previous seven
     logical days, drawn from the warehouse facts and the raw captures together."""
     captures = _deduped(spark, base_dir)
-    history = (_facts(spark, base_dir).select("coin_id", "snapshot_date", "price")
-               .unionByName(captures.select("coin_id", "snapshot_date", "price")))
+    facts = _facts(spark, base_dir)
+    # A capture that is already stored counts once.
+    fresh = captures.join(facts.select("coin_id", "timestamp"), ["coin_id", "timestamp"], "left_anti")
+    history = (facts.select("coin_id", "snapshot_date", "price")
+               .unionByName(fresh.select("coin_id", "snapshot_date", "price")))
     return anomaly.price_anomaly_scores(captures, history)
 
 
@@ -647,7 +658,7 @@ def coin_return_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> Data
 # Streams over the landing tables
 
 def _raw_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fact_streams.raw_quote_source(spark, base_dir, f"{tables.RAW_QUOTES}.parquet")
+    return table_stream(spark, tables.table_path(base_dir, tables.RAW_QUOTES), tables.RAW_QUOTES_SCHEMA)
 
 
 def stream_raw_quotes_to_facts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -678,7 +689,7 @@ def stream_daily_market_summary(spark: SparkSession, base_dir: str) -> DataFrame
 
 def stream_market_pages_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest fetched pages as a stream, emitting each run's raw rows once it is closed."""
-    source = page_streams.market_page_source(spark, base_dir, f"{tables.MARKET_PAGES}.parquet")
+    source = table_stream(spark, tables.table_path(base_dir, tables.MARKET_PAGES), tables.MARKET_PAGES_SCHEMA)
     return page_streams.stream_market_pages_ingest(spark, source)
 
 

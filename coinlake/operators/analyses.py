@@ -260,40 +260,11 @@ def hourly_coin_bars(deduped: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("captures")))
 
 
-def _signed_log_bucket(v: Column, per_decade: int) -> Column:
-    """A bucket index that never decreases as ``v`` grows: signed log10 scale, 0 for zero."""
-    return (F.signum(v) * (F.floor(F.log10(F.abs(v) + 1) * F.lit(float(per_decade))) + 1)).cast("bigint")
-
-
-def exact_median(df: DataFrame, group_cols: list[str], value: str, name: str = "median",
-                 buckets_per_decade: int = 512) -> DataFrame:
+def exact_median(df: DataFrame, group_cols: list[str], value: str, name: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (the mean of the two middle values when their number
-    is even), without holding a group's values in one aggregation buffer.
-
-    Equal values are collapsed with their count (combined on the map side) and placed in fine
-    log-scale buckets. Cumulative counts over a group's buckets (a window over at most a few
-    thousand rows) locate the buckets holding the two middle ranks; only the distinct values of
-    those buckets are then ranked, so even a group holding most rows costs little.
-    """
-    g = list(group_cols)
-    v = F.col(value)
-    vals = (df.where(v.isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("_c"))
-            .withColumn("_b", _signed_log_bucket(v, buckets_per_decade)))
-    buckets = vals.groupBy(*g, "_b").agg(F.sum("_c").alias("_bn"))
-    upto = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = (buckets.withColumn("_cum", F.sum("_bn").over(upto))
-               .withColumn("_n", F.sum("_bn").over(Window.partitionBy(*g))))
-    ranks = buckets.select(*g, "_b", "_cum", "_bn", F.explode(F.array(
-        F.floor((F.col("_n") + 1) / 2).cast("bigint"),
-        (F.floor(F.col("_n") / 2) + 1).cast("bigint"))).alias("_r"))
-    targets = (ranks.where((F.col("_cum") - F.col("_bn") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
-               .select(*g, "_b", (F.col("_r") - (F.col("_cum") - F.col("_bn"))).alias("_local")))
-    inside = vals.join(targets.select(*g, "_b").distinct(), [*g, "_b"], "left_semi")
-    within = Window.partitionBy(*g, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = inside.withColumn("_cc", F.sum("_c").over(within))
-    picked = (targets.join(inside, [*g, "_b"])
-              .where((F.col("_cc") - F.col("_c") < F.col("_local")) & (F.col("_local") <= F.col("_cc"))))
-    return picked.groupBy(*g).agg(F.avg(value).alias(name))
+    is even). A group's distinct values meet in one buffer, so groups must be bounded, as a coin's
+    day is by one capture a second."""
+    return df.where(F.col(value).isNotNull()).groupBy(*group_cols).agg(F.median(value).alias(name))
 
 
 def price_outliers_robust(deduped: DataFrame, factor: float = 1.5) -> DataFrame:
@@ -316,6 +287,7 @@ def ticker_feed_divergence(processed_with_feed: DataFrame, within_seconds: int =
     at or before it, at most ``within_seconds`` earlier.
 
     Both feeds are reduced to the first row in run order per (feed, coin, timestamp). Market rows
+    without a coin or time match nothing; ticker rows without one stay, unmatched. Market rows
     are copied into their own time bucket and the next one (buckets are ``within_seconds``
     wide), then a window per (coin, bucket) carries the latest market row forward to each
     ticker row. A hot coin is therefore split into bucket-sized tasks, and no pairs are formed.
@@ -323,8 +295,8 @@ def ticker_feed_divergence(processed_with_feed: DataFrame, within_seconds: int =
     from coinlake.operators.dedup import first_per_key
     from coinlake.operators.standardize import RUN_ORDER
 
-    rows = processed_with_feed.where(F.col("coin_id").isNotNull() & F.col("timestamp").isNotNull()
-                                     & F.col("feed").isin("ticker", "markets"))
+    keyed = F.col("coin_id").isNotNull() & F.col("timestamp").isNotNull()
+    rows = processed_with_feed.where((F.col("feed") == "ticker") | ((F.col("feed") == "markets") & keyed))
     firsts = first_per_key(rows, ["feed", "coin_id", "timestamp"], RUN_ORDER, ["price"])
     epoch = epoch_seconds("timestamp")
     bucket = F.floor(epoch / within_seconds)
@@ -366,12 +338,13 @@ def stablecoin_peg_report(deduped: DataFrame, peg: float = 1.0, band: float = 0.
     """
     priced = deduped.where(F.col("price").isNotNull())
     dev = F.abs(F.col("price") - F.lit(peg))
-    pegged = (priced.groupBy("coin_id")
-              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(dev <= band).alias("_in"))
+    # One pass over the captures; coins are chosen from the daily figures.
+    daily = (priced.groupBy("coin_id", "snapshot_date")
+             .agg(F.count(F.lit(1)).alias("captures"), F.min("price").alias("min_price"),
+                  F.max("price").alias("max_price"), F.max(dev).alias("max_deviation"),
+                  F.count_if(dev > off_peg).alias("off_peg_captures"), F.count_if(dev <= band).alias("_near")))
+    pegged = (daily.groupBy("coin_id")
+              .agg(F.sum("captures").alias("_n"), F.sum("_near").alias("_in"))
               .where((F.col("_n") >= min_captures) & (F.col("_in") >= F.lit(min_share) * F.col("_n")))
               .select("coin_id"))
-    return (priced.join(pegged, "coin_id", "left_semi")
-            .groupBy("coin_id", "snapshot_date")
-            .agg(F.count(F.lit(1)).alias("captures"), F.min("price").alias("min_price"),
-                 F.max("price").alias("max_price"), F.max(dev).alias("max_deviation"),
-                 F.count_if(dev > off_peg).alias("off_peg_captures")))
+    return daily.join(pegged, "coin_id", "left_semi").drop("_near")

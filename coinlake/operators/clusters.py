@@ -16,29 +16,32 @@ from coinlake.operators.analyses import coin_daily_return, guarded_correlation,
 FEATURES = ["mean_return", "volatility", "market_correlation", "market_beta"]
 
 
-def return_features(coin_mart: DataFrame, market_mart: DataFrame, min_days: int = 5) -> DataFrame:
-    """Per coin with at least ``min_days`` daily returns: the four behaviour features."""
+def return_features(coin_mart: DataFrame, market_mart: DataFrame) -> DataFrame:
+    """The four behaviour features of each coin, null without any daily return. Correlation and beta
+    are taken over the days that have both a return and a market change."""
     returns = coin_daily_return(coin_mart).select("coin_id", "snapshot_date", "daily_return")
     both = returns.join(market_cap_change_series(market_mart), "snapshot_date", "left")
-    x, y = F.col("daily_return"), F.col("market_change")
-    stats = both.where(x.isNotNull()).groupBy("coin_id").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.avg(x).alias("mean_return"),
-        F.stddev_pop(x).alias("volatility"),
+    paired = F.col("daily_return").isNotNull() & F.col("market_change").isNotNull()
+    x, y = F.when(paired, F.col("daily_return")), F.when(paired, F.col("market_change"))
+    stats = both.groupBy("coin_id").agg(
+        F.count("daily_return").alias("days"),
+        F.avg("daily_return").alias("mean_return"),
+        F.stddev_pop("daily_return").alias("volatility"),
         F.covar_pop(x, y).alias("_cov"),
         F.var_pop(x).alias("_vx"),
         F.var_pop(y).alias("_vy"))
     beta = F.when(F.col("_vy") > 0, F.col("_cov") / F.col("_vy"))
     corr = guarded_correlation("_cov", "_vx", "_vy")
-    return (stats.where(F.col("days") >= min_days)
+    return (stats
             .select("coin_id", "days", "mean_return", "volatility",
                     F.coalesce(corr, F.lit(0.0)).alias("market_correlation"),
                     F.coalesce(beta, F.lit(0.0)).alias("market_beta")))
 
 
 def coin_return_clusters(coin_mart: DataFrame, market_mart: DataFrame, k: int = 4,
-                         seed: int = 7) -> DataFrame:
-    """Assign each coin with enough returns to one of ``k`` behaviour clusters."""
+                         seed: int = 7, min_days: int = 5) -> DataFrame:
+    """Assign each coin to one of ``k`` behaviour clusters; one with fewer than ``min_days`` daily
+    returns has a null cluster."""
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -49,6 +52,8 @@ def coin_return_clusters(coin_mart: DataFrame, market_mart: DataFrame, k: int =
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed),
     ])
-    model = pipeline.fit(features)
-    return (model.transform(features)
-            .select("coin_id", F.col("cluster").cast("int").alias("cluster"), "days", *FEATURES))
+    enough = features.where(F.col("days") >= min_days)
+    clustered = pipeline.fit(enough).transform(enough)
+    columns = ["coin_id", F.col("cluster").cast("int").alias("cluster"), "days", *FEATURES]
+    return clustered.select(*columns).unionByName(
+        features.where(F.col("days") < min_days).withColumn("cluster", F.lit(None).cast("int")).select(*columns))

@@ -11,7 +11,7 @@ f as (
     select feed, coin_id, "timestamp", price from (
         select *, row_number() over (partition by feed, coin_id, "timestamp"
                                      order by batch_id, ingest_seq, landed_at) as rn
-        from processed where coin_id is not null and "timestamp" is not null)
+        from processed where feed = 'ticker' or (coin_id is not null and "timestamp" is not null))
     where rn = 1
 ),
 t as (select * from f where feed = 'ticker'),

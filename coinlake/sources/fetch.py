@@ -24,7 +24,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from coinlake.sources.tables import MARKET_PAGES_SCHEMA
 
-RETRY_STATUSES = {429, 500, 502, 503, 504}
+#: Worth another try; 0 stands for a timeout or a lost connection.
+RETRY_STATUSES = {0, 429, 500, 502, 503, 504}
 # Fetch ids: batch_id * FETCH_ID_SCALE + page_no * ATTEMPT_SCALE + attempt.
 FETCH_ID_SCALE = 1_000_000
 ATTEMPT_SCALE = 100
@@ -88,6 +89,13 @@ def fetch_pages(requests: DataFrame, timeout: float = 50.0, retries: int = 3,
         fetch_partition, MARKET_PAGES_SCHEMA)
 
 
+def land_pages(requests: DataFrame, path: str, tasks: int = 16, **options) -> DataFrame:
+    """Fetch every requested page once, spread over ``tasks`` tasks, write the responses to ``path``
+    and return them read back, so that later actions see the same fetches."""
+    fetch_pages(requests.repartition(tasks, "batch_id", "page_no"), **options).write.parquet(path)
+    return requests.sparkSession.read.schema(MARKET_PAGES_SCHEMA).parquet(path)
+
+
 class PagePartition(InputPartition):
     """One page of a run."""
 

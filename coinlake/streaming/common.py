@@ -16,15 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
+def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over Parquet files landing in ``folder``."""
+    """A streaming DataFrame over the Parquet files landing at ``path``, a folder or a pattern."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A streaming DataFrame over a Parquet table kept as one file or as a folder of part files.
+
+    A missing table raises, as it does for a batch read.
+    """
+    spark.read.schema(schema).parquet(path)
+    # A stream takes a folder or a pattern, not a single file; this pattern matches the path alone.
+    return file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def run_until_drained(stream: DataFrame, process: Callable[[DataFrame, int], None],

@@ -83,10 +83,9 @@ class StreamingFactTable:
         run_until_drained(source, self.process, self.checkpoint)
 
 
-def raw_quote_source(spark: SparkSession, folder: str, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over raw-zone files landing in ``folder``."""
-    return file_stream(spark, folder, RAW_QUOTES_SCHEMA, file_glob, max_files_per_trigger)
+def raw_quote_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over raw-zone files landing at ``path``."""
+    return file_stream(spark, path, RAW_QUOTES_SCHEMA, max_files_per_trigger)
 
 
 def stream_raw_quotes_to_facts(spark: SparkSession, source: DataFrame, base_facts: DataFrame | None,

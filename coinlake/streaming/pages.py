@@ -15,7 +15,8 @@ Per micro-batch, with every write under the batch's own epoch so a replay replac
 3. the fetches of runs still open are kept as that epoch's open-run snapshot, which is all the
    next batch reads besides its own rows.
 
-After the stream is drained, ``flush`` closes the runs still open.
+After the stream is drained, ``flush`` closes the runs still open. Micro-batch n writes under number
+2n and the flush after it under 2n + 1, so neither replaces the other when the stream goes on.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from coinlake.functions import epoch_micros
 from coinlake.session import new_work_dir
 from coinlake.sources import pages as page_io
 from coinlake.sources.tables import MARKET_PAGES_SCHEMA
-from coinlake.streaming.common import read_epochs, run_until_drained, write_epoch
+from coinlake.streaming.common import file_stream, read_epochs, run_until_drained, write_epoch
 
 RAW_SCHEMA = page_io.RAW_PAGE_SCHEMA
 REJECTED_SCHEMA = T.StructType([
@@ -67,7 +68,6 @@ class PageStream:
         self.spark = spark
         self.root = root.rstrip("/")
         self.close_after = close_after
-        self.fetches_path = f"{self.root}/fetches"
         self.emitted_path = f"{self.root}/emitted"
         self.raw_path = f"{self.root}/raw"
         self.rejected_path = f"{self.root}/quarantine/rejected_runs"
@@ -103,29 +103,32 @@ class PageStream:
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """Only the open runs' fetches are carried from batch to batch (a snapshot per epoch, at
         a fixed path), so a batch never re-reads the history of runs already emitted."""
-        emitted = self._emitted(before=epoch_id)
-        write_epoch(batch.join(emitted, "batch_id", "left_semi"), f"{self.late_path}/after_emit", epoch_id)
+        number = 2 * epoch_id
+        emitted = self._emitted(before=number)
+        write_epoch(batch.join(emitted, "batch_id", "left_semi"), f"{self.late_path}/after_emit", number)
         arrived = batch.join(emitted, "batch_id", "left_anti")
-        write_epoch(arrived, self.fetches_path, epoch_id)
-        fetches = self._open_fetches(epoch_id - 1).unionByName(arrived.select(*MARKET_PAGES_COLUMNS))
+        still = self._open_fetches(epoch_id - 1).join(emitted, "batch_id", "left_anti")
+        fetches = still.select(*MARKET_PAGES_COLUMNS).unionByName(arrived.select(*MARKET_PAGES_COLUMNS))
         clock = fetches.agg(F.max("requested_at").alias("t")).collect()[0]["t"]
         closed = self.spark.createDataFrame([], EMITTED_SCHEMA)
         if clock is not None:
             last = fetches.groupBy("batch_id").agg(F.max("requested_at").alias("_last"))
             closed = last.where(F.col("_last") + F.expr(f"INTERVAL {int(self.close_after.total_seconds())} SECONDS")
                                 <= F.lit(clock)).select("batch_id")
-            self._close(fetches, closed, epoch_id)
+            self._close(fetches, closed, number)
         still_open = fetches.join(closed, "batch_id", "left_anti")
         still_open.write.mode("overwrite").parquet(self._open_path(epoch_id))
 
     def flush(self) -> None:
-        """Close every run still open, as at the end of the stream."""
-        last = read_epochs(self.spark, self.fetches_path, MARKET_PAGES_SCHEMA).agg(
-            F.max("epoch").alias("e")).collect()[0]["e"]
+        """Close every run still open, as at the end of the stream; a second flush finds none."""
+        snapshots = read_epochs(self.spark, self.open_path, MARKET_PAGES_SCHEMA)
+        last = snapshots.agg(F.max("epoch").alias("e")).collect()[0]["e"]
         if last is None:
             return
-        fetches = self._open_fetches(last)
-        self._close(fetches, fetches.select("batch_id").distinct(), last + 1)
+        fetches = self._open_fetches(last).join(self._emitted(), "batch_id", "left_anti").select(*MARKET_PAGES_COLUMNS)
+        runs = fetches.select("batch_id").distinct()
+        if not runs.isEmpty():
+            self._close(fetches, runs, 2 * last + 1)
 
     def raw_rows(self) -> DataFrame:
         return read_epochs(self.spark, self.raw_path, RAW_SCHEMA).select(*page_io.RAW_PAGE_COLUMNS)
@@ -136,12 +139,9 @@ class PageStream:
         return self.raw_rows()
 
 
-def market_page_source(spark: SparkSession, folder: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over fetched-page files landing in ``folder``."""
-    from coinlake.streaming.common import file_stream
-
-    return file_stream(spark, folder, MARKET_PAGES_SCHEMA, file_glob, max_files_per_trigger)
+def market_page_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over fetched-page files landing at ``path``."""
+    return file_stream(spark, path, MARKET_PAGES_SCHEMA, max_files_per_trigger)
 
 
 def stream_market_pages_ingest(spark: SparkSession, source: DataFrame, root: str | None = None) -> DataFrame:

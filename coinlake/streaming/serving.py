@@ -12,8 +12,8 @@
   micro-batch only reads capture partitions of the last two days: the lateness limit bounds the
   state each batch works on.
 * ``stream_batch_quality_alerts``: each run position is taken once, from its earliest landing;
-  per micro-batch the alerts of the runs it touched are recomputed and replaced, so an alert is
-  emitted once even when a run lands twice.
+  per micro-batch the alerts of the runs it touched are recomputed and only changes are written, so
+  an alert is emitted once even when a run lands twice.
 """
 
 from __future__ import annotations
@@ -184,9 +184,13 @@ def run_alerts(positions: DataFrame, min_coins: int = 10) -> DataFrame:
 
 
 def stream_batch_quality_alerts(spark: SparkSession, source: DataFrame, root: str | None = None) -> DataFrame:
-    """Run the alert stream to the end of the available files; return the alerts."""
+    """Run the alert stream to the end of the available files; return the alerts.
+
+    An alert is written when it is new or its figure changes, so a run that lands twice raises it
+    once. A rule that a run no longer breaks gets a row without a figure.
+    """
     root = (root or new_work_dir(spark, "stream-alerts")).rstrip("/")
-    positions_path, alerts_path, touched_path = f"{root}/positions", f"{root}/alerts", f"{root}/touched"
+    positions_path, alerts_path = f"{root}/positions", f"{root}/alerts"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         # A run's rows share one ingestion time, so the day of that time partitions positions
@@ -197,22 +201,24 @@ def stream_batch_quality_alerts(spark: SparkSession, source: DataFrame, root: st
         write_epoch(firsts.select(*[f.name for f in POSITION_SCHEMA.fields]), positions_path, epoch_id,
                     partition_by=("day",))
         touched = firsts.select("batch_id").distinct()
-        write_epoch(touched, touched_path, epoch_id)
         days = [r["day"] for r in firsts.select("day").distinct().collect()]
         all_positions = (read_epochs(spark, positions_path, POSITION_SCHEMA)
                          .where(F.col("day").isin(days))
                          .join(touched, "batch_id", "left_semi"))
         earliest = first_per_key(all_positions, ["batch_id", "ingest_seq"], ["landed_at"],
                                  ["feed", "coin_id", "symbol", "price"])
-        write_epoch(run_alerts(earliest), alerts_path, epoch_id)
+        before = (current_alerts(spark, alerts_path, epoch_id).join(touched, "batch_id", "left_semi")
+                  .withColumnRenamed("observed", "_before"))
+        changes = (run_alerts(earliest).join(before, ["batch_id", "rule"], "full")
+                   .where(~F.col("observed").eqNullSafe(F.col("_before"))))
+        write_epoch(changes.select("batch_id", "rule", "observed"), alerts_path, epoch_id)
 
     run_until_drained(source, process, f"{root}/_checkpoint")
-    return current_alerts(spark, alerts_path, touched_path)
+    return current_alerts(spark, alerts_path)
 
 
-def current_alerts(spark: SparkSession, alerts_path: str, touched_path: str) -> DataFrame:
-    """Each run's alerts as computed by the latest micro-batch that touched the run."""
-    touched = read_epochs(spark, touched_path, T.StructType([T.StructField("batch_id", T.LongType())]))
-    latest = touched.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
-    alerts = read_epochs(spark, alerts_path, ALERT_SCHEMA)
-    return alerts.join(latest, ["batch_id", "epoch"]).select("batch_id", "rule", "observed")
+def current_alerts(spark: SparkSession, alerts_path: str, before: int | None = None) -> DataFrame:
+    """Each run's alerts after all micro-batches, or after those before ``before``."""
+    written = read_epochs(spark, alerts_path, ALERT_SCHEMA, before)
+    latest = written.groupBy("batch_id", "rule").agg(F.max(F.struct("epoch", "observed")).alias("_a"))
+    return latest.where("_a.observed is not null").select("batch_id", "rule", F.col("_a.observed").alias("observed"))

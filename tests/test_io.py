@@ -136,7 +136,7 @@ def test_page_stream_quarantines_fetches_after_the_run_closed(spark):
     for f in fetches:
         spark.createDataFrame([f], MARKET_PAGES_SCHEMA).write.parquet(f"{folder}/f{f[0]}")
     stream = PageStream(spark, new_work_dir(spark, "t-page-stream-state"))
-    rows = stream.run(market_page_source(spark, f"{folder}/*", None, 1)).collect()
+    rows = stream.run(market_page_source(spark, f"{folder}/*", 1)).collect()
     assert [r["batch_id"] for r in rows] == [2]
     rejected = spark.read.parquet(stream.rejected_path).collect()
     assert [(r["batch_id"], r["reason"]) for r in rejected] == [(1, "missing_page")]

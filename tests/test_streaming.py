@@ -37,7 +37,7 @@ def landing(spark):
 
 
 def _multi(spark, folder):
-    return raw_quote_source(spark, f"{folder}/*", None, max_files_per_trigger=1)
+    return raw_quote_source(spark, f"{folder}/*", max_files_per_trigger=1)
 
 
 def _single(spark, raw):
@@ -84,5 +84,5 @@ def test_latest_quote_ignores_older_late_rows(spark):
     folder = new_work_dir(spark, "t-late")
     raw_frame(spark, [new]).write.parquet(f"{folder}/p1")
     raw_frame(spark, [old_late]).write.parquet(f"{folder}/p2")
-    out = stream_latest_quote_per_coin(spark, raw_quote_source(spark, f"{folder}/*", None, 1)).collect()
+    out = stream_latest_quote_per_coin(spark, raw_quote_source(spark, f"{folder}/*", 1)).collect()
     assert [(r["coin_id"], r["price"]) for r in out] == [("a", 2.0)]
