@@ -2,7 +2,9 @@
 
 Each document's sorted shingle set is cut into blocks by position in the hash range. Sets that are
 similar enough differ in so few shingles that at least one whole block agrees, so an index list is
-read only where a whole block agrees; all other lists are skipped. Within a list every set is
+read only where a whole block agrees; all other lists are skipped. For small sets that is certain;
+for large ones the number of blocks is chosen so that a link is missed with a probability below
+1e-12. Within a list every set is
 compared with the list's first set, its leader. The answers for two members follow from what is
 known then: only their differences from the leader are compared, never the sets again.
 """
@@ -22,8 +24,8 @@ from coinlake.llm.batches import checkpointed, map_texts, small_side
 from coinlake.llm.components import connected_components
 from coinlake.llm.words import mix, shingle_sets, words
 
-#: Ways of cutting a set into blocks; the next is used too where one leaves a block empty.
-CUTS = 8
+#: Natural logarithm of the probability with which a link may be missed.
+MISS = -28
 
 #: Members of one leader that a task compares with each other at once.
 GROUP_SETS = 4096
@@ -44,19 +46,34 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+@lru_cache(maxsize=None)
+def _blocks(size_class: int, percent: int) -> tuple[int, int]:
+    """Into how many blocks the sets of a size class are cut, and in how many ways at most.
+
+    Linked sets differ in at most `most` shingles, so of `most + 1` blocks one agrees for certain. As
+    differences fall on random blocks, far fewer blocks do for large sets.
+    """
+    smallest, largest = (int(x) for x in _size_limits()[size_class:size_class + 2])
+    most = (100 - percent) * 2 * (largest - 1) // (100 + percent)
+    counts = np.arange(1, most + 1)
+    # A block agrees if no difference falls on it and it isn't empty.
+    agrees = np.exp(-most / counts) * (1 - np.exp(-smallest * percent / 100 / counts))
+    enough = np.flatnonzero(counts * np.log1p(-agrees) <= MISS)
+    return (int(counts[enough[0]]), 1) if len(enough) else (most + 1, 100 // (most + 1) + 1 if most else 0)
+
+
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's blocks, such that two different sets of enough similarity share a key.
 
-    Within a size class, linked sets differ in at most `most` shingles, so of `most + 1` blocks one
-    agrees. A set also takes part in the classes that larger partners can be in.
+    Empty blocks have no key; a small set that has one is cut in further ways, until none is empty.
+    A set also takes part in the size classes that larger partners can be in.
     """
     n, limits, keys = len(shingles), _size_limits(), []
     largest = n * 100 // percent
     size_class = int(np.searchsorted(limits, n, side="right")) - 1
     while size_class >= 0 and limits[size_class] <= largest:
-        most = (100 - percent) * 2 * int(limits[size_class + 1] - 1) // (100 + percent)
-        blocks = most + 1
-        for cut in range(CUTS if most else 0):
+        blocks, cuts = _blocks(size_class, percent)
+        for cut in range(cuts):
             places, own = shingles, shingles
             if cut:
                 places = mix(shingles + np.uint64(cut))
@@ -66,10 +83,9 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             np.cumsum(mix(own + np.uint64(1)), out=sums[1:])
             block = ((places >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
             edges = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
-            numbers = np.arange(blocks, dtype=np.uint64) + np.uint64((size_class * CUTS + cut) << 32)
-            made = mix((sums[edges[1:]] - sums[edges[:-1]]) ^ mix(numbers))
+            numbers = np.arange(blocks, dtype=np.uint64) + np.uint64((size_class * 128 + cut) << 32)
             filled = edges[1:] > edges[:-1]
-            keys.append(made if cut == CUTS - 1 else made[filled])
+            keys.append(mix((sums[edges[1:]] - sums[edges[:-1]]) ^ mix(numbers))[filled])
             if filled.all():
                 break
         size_class += 1

@@ -191,3 +191,15 @@ def test_empty_tables(spark):
     assert leaks.find_leaks(frame, spark.createDataFrame([], "item_id int, text string")).count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.judge(frame.withColumn("lang", F.lit("x")), labels).count() == 0
+
+
+@pytest.mark.parametrize("percent", [90, 80, 60])
+def test_linked_sets_share_a_block(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(1500):
+        size = int(np.exp(rng.uniform(1, 8)))
+        changed = (100 - percent) * size // (100 + percent)  # as many as a link allows
+        one = rng.integers(0, 1 << 64, size, dtype=np.uint64)
+        two = np.concatenate([one[changed:], rng.integers(0, 1 << 64, changed, dtype=np.uint64)])
+        keys = [set(similarity.block_keys(np.sort(s), percent).tolist()) for s in (one, two)]
+        assert not changed or keys[0] & keys[1]
