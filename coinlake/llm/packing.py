@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,16 @@ from pyspark.sql import types as T
 from coinlake.llm.words import words
 
 #: Tokens that are packed together; documents of one window share sequences only with each other.
-WINDOW_TOKENS = 4_000_000
+WINDOW_TOKENS = 2_000_000
 
 #: Distinct words a task remembers the ids of.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 2_000_000
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each worker process, so that tasks share the words it knows."""
+    return WordTokenizer(path)
 
 
 class WordTokenizer:
@@ -42,17 +49,14 @@ class WordTokenizer:
         self.ids = np.empty(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        if len(self.hashes) > KNOWN_WORDS:
-            self._forget()
-        made = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        """Add words in order of their hashes."""
+        made = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         count = np.array([len(x) for x in made], dtype=np.int64)
         first = len(self.ids) + np.cumsum(count) - count
         self.ids = np.concatenate([self.ids, np.array([i for x in made for i in x], dtype=np.uint32)])
-        hashes = np.concatenate([self.hashes, hashes])
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.first = np.concatenate([self.first, first])[order]
-        self.count = np.concatenate([self.count, count])[order]
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.first, self.count = (np.insert(old, at, new) for old, new in (
+            (self.hashes, hashes), (self.first, first), (self.count, count)))
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """Yield the ids of each text; a null text has none."""

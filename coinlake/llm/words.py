@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once; a longer document is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
@@ -48,7 +48,7 @@ def _powers(base: int, length: int) -> np.ndarray:
 
 def _room(n: int) -> int:
     """Length of the power table for n bytes: a power of two, so that few tables are built."""
-    return 1 << max(int(n).bit_length(), 21)
+    return 1 << max(int(n).bit_length(), 20)
 
 
 def rolling_hashes(data: np.ndarray, lower: bool = False) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
