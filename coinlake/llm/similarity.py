@@ -195,7 +195,8 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                        .select(id_col).distinct())
     sets = _shingles_of(documents.join(small_side(ids), id_col, "left_semi"), text_col, words_per_shingle)
 
-    compared = checkpointed(_compare_with_leader(pairs, sets, percent))
+    # Used three times in one query, where the shuffled sets are shared; storing differences costs more.
+    compared = _compare_with_leader(pairs, sets, percent)
     open_groups = (compared.groupBy("leader").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked"))
                    .where("n > 1 and not all_linked")
                    .select("leader", F.ceil(F.col("n") / GROUP_SETS).cast("int").alias("parts")))
