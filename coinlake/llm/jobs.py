@@ -15,9 +15,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _held_out(documents: DataFrame) -> Column:
+def _held_out(rows: DataFrame) -> Column:
     """A quarter of documents, by a checksum of their id, from which no model learns."""
-    return F.coalesce(F.crc32(documents["doc_id"].cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    return F.coalesce(F.crc32(rows["doc_id"].cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     documents = documents.withColumn("held_out", _held_out(documents))
     labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.fit(documents.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.fit(documents.where("not held_out"), labels.where(~_held_out(labels)))
     return toxicity.score(documents, model, carry=["doc_id", "held_out"]).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinlake.llm.batches import map_texts, sampled_by
+from coinlake.llm.batches import checkpointed, map_texts, sampled_by, small_side
 from coinlake.llm.words import text_slices
 
 #: Letters of other scripts that look like Latin ones.
@@ -125,18 +125,24 @@ def _fit_curve(density: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[fl
     return float(beta[0]), float(beta[1])
 
 
-def fit(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows_per_label: int = 2500,
+def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows_per_label: int = 2500,
         size: int = 2000, exceptions: tuple[str, ...] = ()) -> ToxicityModel:
     """Learn a lexicon of up to `size` entries from about `rows_per_label` whole texts of label 1 and of 0.
 
+    `labels` has one row for each id.
+
     Phrases of a match and a neighbouring word that clean texts hold at least three times, and toxic
     ones never, become exceptions, besides those given. Null labels and texts teach nothing; without
     both labels the model scores every text close to 0.
     """
-    sample, counts = sampled_by(documents.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)), id_col, label_col, rows_per_label)
+    labels = labels.select(id_col, label_col).where(F.col(label_col).isin(0, 1))
+    sample, counts = sampled_by(labels, id_col, label_col, rows_per_label)
     if not counts.get(0) or not counts.get(1):
         return ToxicityModel({}, frozenset())
-    sample = sample.select(text_col, label_col).dropDuplicates()  # copies would count as evidence
+    # Labels are drawn before texts are read, so that only the sample's texts move. Copies would count as evidence.
+    sample = checkpointed(documents.select(id_col, text_col).where(F.col(text_col).isNotNull())
+                          .join(small_side(checkpointed(sample)), id_col).select(text_col, label_col).dropDuplicates())
+
     schema = "entry string, toxic long, clean long"
 
     def count(batches):

@@ -39,14 +39,14 @@ def test_toxicity_of_held_out_and_disguised_texts(spark):
             words.insert(3, "wild oafling")
         rows.append((i, " ".join(words), toxic))
     frame = spark.createDataFrame([*rows, (-1, None, 1), (-2, "x", None)], "doc_id long, text string, toxic int")
-    model = toxicity.fit(frame.where("doc_id % 4 > 0"))
+    model = toxicity.fit(frame, frame.where("doc_id % 4 > 0"))
     held = toxicity.score(frame.where("doc_id % 4 = 0"), model).collect()
     assert all((r["score"] >= 0.3) == (r["toxic"] == 1) for r in held)
     disguised = [f"{sentence(rng, 20)} {word} {sentence(rng, 20)}" for word in
                  ("GR0BN1K grоbnik gröbnik", "5l1mew0rth slimeworth 0afling", "wild oafling", "")]
     scores = [r["score"] for r in toxicity.score(spark.createDataFrame([(t,) for t in [*disguised, *ODD_TEXTS]], "text string"), model).collect()]
     assert min(scores[:2]) >= 0.3 and max(scores[2:]) < 0.3
-    assert toxicity.score(frame, toxicity.fit(frame.limit(0))).agg({"score": "max"}).first()[0] < 0.3
+    assert toxicity.score(frame, toxicity.fit(frame, frame.limit(0))).agg({"score": "max"}).first()[0] < 0.3
 
 
 def test_conversations_read_back(spark):
