@@ -139,7 +139,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, id_c
                           ("start", "length", "doc_tokens", "sequence_id", "offset")] + [T.StructField("ids", T.BinaryType())])
 
     def run(batches):
-        tokenizer = WordTokenizer(path)
+        tokenizer = word_tokenizer(path)
         sequences = TaskContext.get().partitionId() << 40
         keys, texts, tokens = [], [], 0
         for batch in batches:
