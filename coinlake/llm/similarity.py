@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,12 @@ from coinlake.llm.words import mix, shingle_sets, words
 #: Natural logarithm of the probability with which a link may be missed.
 MISS = -28
 
+#: Index lists, the longest by a sample, whose members are not brought together in one task.
+LONG_LISTS = 10_000
+
+#: One in so many sets is in that sample, and so many of its sets make a list long.
+SAMPLE, SAMPLED_SETS = 64, 16
+
 #: Members of one leader that a task compares with each other at once.
 GROUP_SETS = 4096
 
@@ -120,6 +126,22 @@ def _shingles_of(documents: DataFrame, text_col: str, k: int) -> DataFrame:
     return map_texts(documents, text_col, schema, compute).where("set_key is not null").dropDuplicates(["set_key"])
 
 
+def _pairs_with_leader(blocks: DataFrame) -> DataFrame:
+    """Pair each list's leader, its smallest key, with the list's other sets.
+
+    The index is shuffled once. The longest lists stay where they are: their leaders are found by
+    partial minima and sent to the members. The sample decides only which way a list goes.
+    """
+    longest = checkpointed(blocks.where(F.pmod("set_key", F.lit(SAMPLE)) == 0).groupBy("block").agg(F.count("*").alias("n"))
+                           .where(F.col("n") >= SAMPLED_SETS).orderBy(F.desc("n"), "block").limit(LONG_LISTS).select("block"))
+    leader = F.min("set_key")
+    short = (blocks.join(F.broadcast(longest), "block", "left_anti")
+             .select("set_key", leader.over(Window.partitionBy("block")).alias("leader")))
+    leaders = blocks.join(F.broadcast(longest), "block").groupBy("block").agg(leader.alias("leader"))
+    long = blocks.join(F.broadcast(leaders), "block").select("set_key", "leader")
+    return short.union(long).where("set_key <> leader").select("leader", "set_key").distinct()
+
+
 def _linked(differences, sizes, percent: int):
     """Whether 100 * intersection >= percent * union, from the symmetric difference and the sum of sizes."""
     return differences * (100 + percent) <= sizes * (100 - percent)
@@ -184,10 +206,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     found = checkpointed(_document_sets(documents, id_col, text_col, words_per_shingle, percent))
     blocks = found.select("set_key", F.explode("blocks").alias("block"))
-    leaders = (blocks.groupBy("block").agg(F.min("set_key").alias("leader"), F.max("set_key").alias("last"))
-               .where("leader < last").select("block", "leader"))
-    pairs = checkpointed(blocks.join(small_side(checkpointed(leaders)), "block").where("set_key <> leader")
-                         .select("leader", "set_key").distinct())
+    pairs = checkpointed(_pairs_with_leader(blocks))
 
     # Only sets that share a block are needed whole; they are made again from their texts.
     wanted = pairs.select("set_key").union(pairs.select("leader")).distinct()

@@ -46,6 +46,12 @@ def test_a_group_larger_than_one_task_keeps_its_links(spark, monkeypatch):
     test_similar_groups_equal_all_pairs(spark, 3, 90)
 
 
+def test_long_index_lists_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SAMPLE", 1)
+    monkeypatch.setattr(similarity, "SAMPLED_SETS", 3)
+    test_similar_groups_equal_all_pairs(spark, 5, 80)
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i + 1, i) for i in range(1, 40)] + [(100, 101), (7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(chain, "a long, b long")).collect()))
