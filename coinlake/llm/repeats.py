@@ -26,6 +26,9 @@ SEED_BYTES = 32
 #: Text for which one group of runs is formed, and bytes of which one transform is made.
 GROUP_BYTES, TRANSFORM_BYTES = 8_000_000, 1_500_000
 
+#: Documents cut at once.
+CUT_ROWS = 1000
+
 _RUNS = "place long, tie int, key long, content long, start long, stop long, periodic boolean"
 _SPANS = "place long, tie int, start long, stop long"
 
@@ -208,25 +211,30 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_ROWS:
         spans = F.broadcast(spans)
-    joined = keyed.join(spans, ["place", "tie"], "left")
-    return _cut(joined, kept_columns)
+    # A carried text is also the one that is cut, so that no text travels twice.
+    carried = text_col in kept_columns and documents.schema[text_col].dataType == T.StringType()
+    joined = (keyed.drop("text") if carried else keyed).join(spans, ["place", "tie"], "left")
+    return _cut(joined, kept_columns, text_col if carried else None)
 
 
-def _cut(joined: DataFrame, columns: list[str]) -> DataFrame:
-    source = joined.select(*[F.col("row")[c].alias(c) for c in columns], F.col("text").alias("__text"), "spans")
+def _cut(joined: DataFrame, columns: list[str], text_col: str | None) -> DataFrame:
+    """Cut the spans out of the carried column `text_col`, or out of `text` if that is None."""
+    source = joined.select(*[F.col("row")[c].alias(c) for c in columns],
+                           *([] if text_col else [F.col("text").alias("__text")]), "spans")
+    text_at = columns.index(text_col) if text_col else len(columns)
     removed = joined.schema["spans"].dataType
     schema = T.StructType([*list(source.schema)[:len(columns)], T.StructField("removed", removed), T.StructField("kept", T.BinaryType())])
 
     def cut(batches):
-        for batch in batches:
-            kept = []
-            for text, spans in zip(batch.column(len(columns)), batch.column(len(columns) + 1), strict=True):
-                left, at, parts = text.as_py().encode(), 0, []
+        for batch in (b.slice(first, CUT_ROWS) for b in batches for first in range(0, len(b), CUT_ROWS)):
+            kept, listed = [], batch.column(batch.num_columns - 1)
+            for text, spans in zip(batch.column(text_at), listed, strict=True):
+                left, at, parts = (text.as_py() or "").encode(), 0, []
                 for span in spans.as_py() or ():
                     parts.append(left[at:span["start"]])
                     at = span["stop"]
                 kept.append(b"".join([*parts, left[at:]]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(columns)], batch.column(len(columns) + 1), pa.array(kept, pa.binary())],
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(columns)], listed, pa.array(kept, pa.binary())],
                                              names=schema.fieldNames())
 
     return source.mapInArrow(cut, schema).withColumn("removed", F.coalesce("removed", F.array().cast(removed)))
