@@ -3,7 +3,8 @@
 Every window of `length` bytes gets a key, the smallest hash of the short strings in it, so equal
 windows have equal keys wherever they lie. Neighbouring windows of one key form a run. Runs with the
 same bytes are settled by their order. Where runs of one key differ, their bytes come together and
-the Burrows-Wheeler transform in `suffixes` tells which windows are equal.
+the Burrows-Wheeler transform in `suffixes` tells which windows are equal. A key with too many bytes
+for one transform is split into parts; the windows that come first in their part then meet by hash.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +25,7 @@ from coinlake.llm.words import rolling_hashes, text_slices
 SEED_BYTES = 32
 
 #: Text for which one group of runs is formed, and bytes of which one transform is made.
-GROUP_BYTES, TRANSFORM_BYTES = 8_000_000, 1_500_000
+GROUP_BYTES, TRANSFORM_BYTES = 8_000_000, 700_000
 
 #: Documents cut at once.
 CUT_ROWS = 1000
@@ -84,7 +85,8 @@ def _window_runs(documents: DataFrame, length: int) -> DataFrame:
 def _settle_equal_runs(runs: pa.Table) -> pa.Table:
     """Runs whose bytes came before (`open` false), and first runs that still need a look inside (`open` true).
 
-    Those are periodic ones and those of keys with differing runs.
+    Those are periodic ones and those of keys with differing runs. `part` numbers the parts of a key
+    whose open runs are too long for one transform, and is -1 for other keys.
     """
     key = runs["key"].to_numpy()
     order = np.argsort(key)
@@ -94,21 +96,30 @@ def _settle_equal_runs(runs: pa.Table) -> pa.Table:
     runs = runs.take(pa.array(order[again[1:] | again[:-1] | periodic]))
     key, content, place, tie, start = (runs[c].to_numpy() for c in ("key", "content", "place", "tie", "start"))
     order = np.lexsort((start, tie, place, content, key))
+    # A repeated row has the same runs again.
+    own = np.ones(len(order), dtype=bool)
+    own[1:] = np.any([np.diff(x[order]) != 0 for x in (key, content, place, tie, start)], axis=0)
+    order = order[own]
+    runs = runs.take(pa.array(order))
     key, content = key[order], content[order]
     new_key, new_content = np.ones(len(order), dtype=bool), np.ones(len(order), dtype=bool)
     new_key[1:] = key[1:] != key[:-1]
     new_content[1:] = new_key[1:] | (content[1:] != content[:-1])
-    contents = np.bincount(np.cumsum(new_key) - 1, weights=new_content) if len(order) else np.empty(0)
-    differing = contents[np.cumsum(new_key) - 1] > 1 if len(order) else new_key
-    differing |= runs["periodic"].to_numpy()[order]
+    number = np.cumsum(new_key) - 1
+    differing = np.bincount(number, weights=new_content)[number] > 1
+    differing |= runs["periodic"].to_numpy()
     told = ~new_content | differing
-    return (runs.take(pa.array(order[told])).select(["place", "tie", "key", "start", "stop"])
-            .append_column("open", pa.array(new_content[told])))
+    sizes = np.where(new_content & differing, runs["stop"].to_numpy() - runs["start"].to_numpy(), 0)
+    before = np.cumsum(sizes) - sizes
+    part = (before - before[new_key][number]) // TRANSFORM_BYTES
+    part[np.bincount(number, weights=sizes)[number] <= TRANSFORM_BYTES] = -1
+    return (runs.select(["place", "tie", "key", "start", "stop"]).append_column("part", pa.array(part, pa.int32()))
+            .append_column("open", pa.array(new_content)).filter(pa.array(told)))
 
 
 def _fragments(documents: DataFrame, asked: DataFrame) -> DataFrame:
     """The bytes of the asked runs."""
-    wanted = asked.groupBy("place", "tie").agg(F.collect_list(F.struct("key", "start", "stop")).alias("runs"))
+    wanted = asked.groupBy("place", "tie").agg(F.collect_list(F.struct("group", "start", "stop")).alias("runs"))
     if asked.count() <= 2 * BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     joined = documents.join(wanted, ["place", "tie"]).select("place", "tie", "text", "runs")
@@ -117,20 +128,27 @@ def _fragments(documents: DataFrame, asked: DataFrame) -> DataFrame:
         for batch in batches:
             runs = batch.column(3)
             rows = np.repeat(np.arange(len(batch)), np.diff(runs.offsets.to_numpy()))
-            key, start, stop = (x.to_numpy() for x in runs.flatten().flatten())
+            group, start, stop = (x.to_numpy() for x in runs.flatten().flatten())
             texts = [t.as_py().encode() for t in batch.column(2)]
             parts = [texts[r][a:b] for r, a, b in zip(rows, start, stop, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.array(key),
-                 pa.array(start), pa.array(parts, pa.binary())], names=["place", "tie", "key", "start", "bytes"])
+                [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.array(group),
+                 pa.array(start), pa.array(parts, pa.binary())], names=["place", "tie", "group", "start", "bytes"])
 
-    return joined.mapInArrow(cut, "place long, tie int, key long, start long, bytes binary")
+    return joined.mapInArrow(cut, "place long, tie int, group long, start long, bytes binary")
 
 
 def _repeated_windows(fragments: pa.Table, length: int) -> pa.Table:
-    """Spans of the fragments covered by windows that start earlier in another place."""
+    """Spans of the fragments covered by windows that start earlier in another place.
+
+    For a part of a split key, whose group is negative, each window that comes first here follows as
+    a span of its own with the window's hash.
+    """
     place, tie, start = (fragments[c].to_numpy() for c in ("place", "tie", "start"))
     order = np.lexsort((start, tie, place))
+    own = np.ones(len(order), dtype=bool)  # a repeated row has the same fragments again
+    own[1:] = np.any([np.diff(x[order]) != 0 for x in (place, tie, start)], axis=0)
+    order = order[own]
     parts = [fragments["bytes"][int(i)].as_py() for i in order]
     lengths = np.array([len(p) + 1 for p in parts])
     begins = np.cumsum(lengths) - lengths
@@ -142,14 +160,24 @@ def _repeated_windows(fragments: pa.Table, length: int) -> pa.Table:
     _, first = np.unique(classes[at], return_index=True)
     covered = np.ones(len(at), dtype=bool)
     covered[first] = False
+    firsts, first_owner = (at[first], owner[first]) if fragments["group"][0].as_py() < 0 else (at[:0], owner[:0])
+    hashes = rolling_hashes(text)(firsts, length).view(np.int64)
     at, owner = at[covered], owner[covered]
     new = np.ones(len(at) + 1, dtype=bool)
     new[1:-1] = (np.diff(at) != 1) | (np.diff(owner) != 0)
     one, two = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
-    fragment = order[owner[one]]
-    offset = start[fragment] - begins[owner[one]]
-    return pa.table({"place": place[fragment], "tie": pa.array(tie[fragment], pa.int32()), "start": at[one] + offset,
-                     "stop": at[two] + offset + length})
+    owner = np.concatenate([owner[one], first_owner])
+    fragment, offset = order[owner], start[order[owner]] - begins[owner]
+    return pa.table({"place": place[fragment], "tie": pa.array(tie[fragment], pa.int32()),
+                     "start": np.concatenate([at[one], firsts]) + offset,
+                     "stop": np.concatenate([at[two], firsts]) + offset + length,
+                     "window": pa.concat_arrays([pa.nulls(len(one), pa.int64()), pa.array(hashes)])})
+
+
+def _repeated_across_parts(windows: DataFrame) -> DataFrame:
+    """Spans of hashed windows that start earlier in another part. A part has each window once."""
+    order = Window.partitionBy("window").orderBy("place", "tie", "start")
+    return windows.withColumn("nth", F.row_number().over(order)).where("nth > 1").select("place", "tie", "start", "stop")
 
 
 def merge_spans(rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -200,14 +228,19 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     groups = math.ceil((size + 1) / GROUP_BYTES)
     settled = checkpointed(
         _window_runs(plain, length).groupBy(F.pmod("key", F.lit(groups)).alias("group"))
-        .applyInArrow(_settle_equal_runs, "place long, tie int, key long, start long, stop long, open boolean"))
+        .applyInArrow(_settle_equal_runs, "place long, tie int, key long, start long, stop long, part int, open boolean"))
 
     asked = settled.where("open")
     size = asked.agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 0
     groups = math.ceil((size + 1) / TRANSFORM_BYTES)
-    found = (_fragments(plain, asked).groupBy(F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group"))
-             .applyInArrow(lambda fragments: _repeated_windows(fragments, length), _SPANS))
-    spans = checkpointed(_merged(settled.where("not open").select("place", "tie", "start", "stop").union(found)))
+    group = (F.when(F.col("part") < 0, F.pmod(F.xxhash64("key"), F.lit(groups)))
+             .otherwise(-1 - F.pmod(F.xxhash64("key", "part"), F.lit(1 << 62))))
+    found = checkpointed(_fragments(plain, asked.withColumn("group", group)).groupBy("group")
+                         .applyInArrow(lambda fragments: _repeated_windows(fragments, length), f"{_SPANS}, window long"))
+    columns = ["place", "tie", "start", "stop"]
+    spans = checkpointed(_merged(settled.where("not open").select(columns)
+                                 .union(found.where("window is null").select(columns))
+                                 .union(_repeated_across_parts(found.where("window is not null")))))
 
     if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_ROWS:
         spans = F.broadcast(spans)

@@ -90,6 +90,22 @@ def test_removed_bytes_started_earlier(spark, length):
         assert got[doc_id]["source"] == "src"
 
 
+def test_keys_too_long_for_one_transform_lose_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "TRANSFORM_BYTES", 300)
+    test_removed_bytes_started_earlier(spark, 100)
+    test_removed_bytes_started_earlier(spark, 12)
+
+
+def test_repeated_rows_keep_their_text(spark):
+    import random
+
+    text, other = (sentence(random.Random(seed), 80) for seed in (1, 2))
+    rows = [(1, text), (1, text), (2, f"{other} {text}"), (2, f"{other} {text}"), (3, text), (4, "ab" * 200), (4, "ab" * 200)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in got)
+    assert kept == [(1, text)] * 2 + [(2, f"{other} ")] * 2 + [(3, "")] + [(4, "ab")] * 2
+
+
 def test_leaks_are_items_contained_in_documents(spark):
     import random
 
