@@ -27,6 +27,9 @@ SEED_BYTES = 32
 #: Text for which one group of runs is formed, and bytes of which one transform is made.
 GROUP_BYTES, TRANSFORM_BYTES = 8_000_000, 700_000
 
+#: Bytes of text whose windows are hashed at once; each byte takes about 100 bytes of memory.
+HASHED_BYTES = 250_000
+
 #: Documents cut at once.
 CUT_ROWS = 1000
 
@@ -46,7 +49,7 @@ def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
 def _runs(column: pa.Array, length: int):
     """Yield arrays (row, key, content hash, start, stop, periodic) of each slice's runs of windows."""
     seed = min(SEED_BYTES, max(length // 2, 1))
-    for row, offsets, data in text_slices(column):
+    for row, offsets, data in text_slices(column, HASHED_BYTES):
         whole = np.flatnonzero(offsets[1:] - offsets[:-1] >= length)
         if not len(whole):
             continue
