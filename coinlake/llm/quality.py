@@ -5,6 +5,8 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,38 +107,77 @@ def at_most_probability(count: Column, trials: Column, rate: float) -> Column:
     return F.aggregate(steps, start, add, lambda state: state["sum"])
 
 
-def learn_cutoffs(labelled: DataFrame, stratum_col: str, good_col: str, limit: float = 0.02, risk: float = 0.05) -> DataFrame:
-    """Return (stratum, `cutoffs`), a map from each usable rule to its cutoff.
+def _tightening_order(profiles: DataFrame, strata: DataFrame) -> DataFrame:
+    """In which order each stratum's cutoffs are lowered: (stratum, `rule`, `step`, `place`).
 
-    With probability 1 - `risk` or more, in no stratum do the cutoffs together reject more than
-    `limit` of good documents. Each rule may spend an equal part of the limit, and the risk is divided among all pairs of rule and stratum (Bonferroni). Within a pair, cutoffs are tested from the loosest on
-    and the first failure ends the series, which needs no further correction. Of the cutoffs that
-    pass, the one that best separates bad from good is used. A pair with too few labels to prove
-    anything, or nothing bad to reject, gets no cutoff.
+    Next comes what catches the most bad documents for each good one, looking ahead over any number
+    of steps. How many good ones go is estimated from unlabelled documents. Only the number of
+    labelled good documents is used, so that their measures can test the order afterwards. Steps
+    beyond which nothing bad is left are not in it.
     """
-    rules = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), share.alias("share")) for name, share in _shares().items()]))
-    # A document goes at every cutoff below its share.
-    counts = (labelled.select(F.col(stratum_col).alias("stratum"), F.col(good_col).alias("good"), rules.alias("r"))
-              .groupBy("stratum", "r.rule", F.least(F.ceil(F.col("r.share") * STEPS), F.lit(STEPS)).alias("step"))
-              .agg(F.sum(F.col("good").cast("long")).alias("good"), F.sum((~F.col("good")).cast("long")).alias("bad")))
-    steps = (counts.select("stratum", "rule").distinct()
+    counts = (profiles.where("good is null or not good").select("stratum", "good", "n", F.posexplode("steps").alias("rule", "step"))
+              .groupBy("stratum", "rule", "step")
+              .agg(F.sum(F.when(F.col("good").isNull(), F.col("n")).otherwise(0)).alias("other"),
+                   F.sum(F.when(F.col("good").isNull(), 0).otherwise(F.col("n"))).alias("bad")))
+    steps = (strata.select("stratum", "trials", F.explode(F.sequence(F.lit(0), F.lit(len(RULES) - 1))).alias("rule"))
              .withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(STEPS).cast("long")))))
     pair = Window.partitionBy("stratum", "rule")
-    looser = pair.orderBy(F.desc("step"))
+    looser, tighter = pair.orderBy(F.desc("step")), pair.orderBy("step")
     above = looser.rowsBetween(Window.unboundedPreceding, -1)
-    pairs = counts.select("stratum", "rule").distinct().count()
-    tested = (steps.join(counts, ["stratum", "rule", "step"], "left").fillna(0, ["good", "bad"])
-              .withColumn("trials", F.sum("good").over(pair))
-              .withColumn("lost", F.coalesce(F.sum("good").over(above), F.lit(0)))
-              .withColumn("caught", F.coalesce(F.sum("bad").over(above), F.lit(0))))
-    rate = limit / len(RULES)
-    proven = F.when(F.col("lost") <= F.col("trials") * rate,
-                    at_most_probability(F.col("lost"), F.col("trials"), rate) <= F.lit(risk / max(pairs, 1))).otherwise(False)
+    caught = steps.join(counts, ["stratum", "rule", "step"], "left").fillna(0, ["other", "bad"])
+    # Unlabelled documents for each labelled one, and so unlabelled bad ones for each labelled bad one.
+    caught = caught.withColumn("ratio", F.sum("other").over(pair) / (F.col("trials") + F.sum("bad").over(pair)))
+    for name in ("other", "bad"):
+        caught = caught.withColumn(name, F.coalesce(F.sum(name).over(above), F.lit(0)))
+    ahead = (caught.withColumn("ahead", F.collect_list(F.struct("other", "bad")).over(tighter))
+             .withColumn("other", F.lag("other").over(looser)).withColumn("bad", F.lag("bad").over(looser)).where("bad is not null"))
+
+    def worth(to: Column) -> Column:
+        bad, other = to["bad"] - F.col("bad"), to["other"] - F.col("other")
+        return bad / (1 + F.greatest(other - bad * F.col("ratio"), F.lit(0)))
+
+    gain = F.array_max(F.transform("ahead", worth))
+    return (ahead.withColumn("gain", gain).withColumn("gain", F.min("gain").over(looser)).where("gain > 0")
+            .select("stratum", "rule", "step", F.row_number().over(
+                Window.partitionBy("stratum").orderBy(F.desc("gain"), F.desc("step"), "rule")).alias("place")))
+
+
+def learn_cutoffs(documents: DataFrame, stratum_col: str, good_col: str, limit: float = 0.02, risk: float = 0.05) -> DataFrame:
+    """Return (stratum, `cutoffs`), a map from each usable rule to its cutoff.
+
+    With probability 1 - `risk` or more, in no stratum do the cutoffs together reject more than
+    `limit` of good documents. A document is good, bad or, if null, unlabelled. Whole sets of cutoffs
+    are tested, each a step tighter than the one before, in an order that doesn't depend on the good
+    documents. The first failure ends the series, which needs no further correction, so the risk is
+    divided among strata only (Bonferroni), and only among those with enough good documents to prove
+    anything. Of the sets that pass, the one that best separates bad from good is used. Other strata,
+    and those with nothing bad to reject, get no cutoff.
+    """
+    # A document goes at every cutoff below its share.
+    steps = F.array(*[F.least(F.ceil(share * STEPS), F.lit(STEPS)).cast("long") for share in _shares().values()])
+    profiles = checkpointed(documents.select(F.col(stratum_col).alias("stratum"), F.col(good_col).alias("good"), steps.alias("steps"))
+                            .groupBy("stratum", "good", "steps").agg(F.count("*").alias("n")))
+    strata = checkpointed(profiles.where("good").groupBy("stratum").agg(F.sum("n").alias("trials"))
+                          .where(F.col("trials") >= math.log(risk) / math.log(1 - limit)))
+    order = checkpointed(_tightening_order(profiles, strata))
+
+    # A document is lost at the first place where one of its shares is above the cutoff.
+    lost = (profiles.where("good is not null").select("*", F.posexplode("steps").alias("rule", "above"))
+            .withColumn("step", F.col("above") - 1).join(order, ["stratum", "rule", "step"])
+            .groupBy("stratum", "good", "steps", "n").agg(F.min("place").alias("place"))
+            .groupBy("stratum", "place").agg(F.sum(F.when(F.col("good"), F.col("n")).otherwise(0)).alias("lost"),
+                                             F.sum(F.when(F.col("good"), 0).otherwise(F.col("n"))).alias("caught")))
+    series = Window.partitionBy("stratum").orderBy("place")
+    tested = (order.join(strata, "stratum").join(lost, ["stratum", "place"], "left").fillna(0, ["lost", "caught"])
+              .withColumn("lost", F.sum("lost").over(series)).withColumn("caught", F.sum("caught").over(series)))
+    proven = F.when(F.col("lost") <= F.col("trials") * limit,
+                    at_most_probability(F.col("lost"), F.col("trials"), limit) <= F.lit(risk / max(strata.count(), 1))).otherwise(False)
     worth = F.col("caught") - 10 * F.col("lost")
-    return (tested.withColumn("proven", F.min(proven).over(looser))
-            .where(F.col("proven") & (worth > 0))
-            .groupBy("stratum", "rule").agg(F.max(F.struct(worth, "step")).alias("best"))
-            .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", F.col("best.step") / STEPS))).alias("cutoffs")))
+    best = (tested.withColumn("proven", F.min(proven).over(series)).where(F.col("proven") & (worth > 0))
+            .groupBy("stratum").agg(F.max_by("place", F.struct(worth, -F.col("place"))).alias("last")))
+    name = F.element_at(F.array(*map(F.lit, RULES)), F.col("rule") + 1)
+    return (order.join(best, "stratum").where("place <= last").groupBy("stratum", name.alias("rule")).agg(F.min("step").alias("step"))
+            .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", F.col("step") / STEPS))).alias("cutoffs")))
 
 
 def judge(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang",
@@ -153,7 +194,7 @@ def judge(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = checkpointed(measured.withColumn("base_failed", failed))
     known = labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg((F.min(label_col) == 1).alias("__good"))
-    cutoffs = checkpointed(learn_cutoffs(measured.where(~failed).join(known, id_col), "__stratum", "__good", limit, risk))
+    cutoffs = checkpointed(learn_cutoffs(measured.where(~failed).join(known, id_col, "left"), "__stratum", "__good", limit, risk))
     passed = F.lit(True)
     for name, share in _shares().items():
         passed = passed & F.coalesce(share <= F.col("cutoffs")[name], F.lit(True))

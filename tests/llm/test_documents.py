@@ -192,6 +192,23 @@ def test_cutoffs_reject_bad_and_spare_good(spark):
     assert set(got) == {"x"} and set(got["x"]) == {"symbols"} and 0.01 <= got["x"]["symbols"] < 0.6
 
 
+def test_cutoffs_from_few_hundred_labels(spark):
+    def rows(stratum, n, good, symbols, repeated):
+        return [(stratum, good, symbols, 100, 0, 1, repeated, 100, 0)] * n
+
+    made = []
+    for stratum in "wxyz":
+        # Good documents repeat words as bad ones do, but have no symbols.
+        made += rows(stratum, 200, True, 0, 0) + rows(stratum, 30, True, 0, 20) + rows(stratum, 300, None, 0, 0) + rows(stratum, 40, None, 0, 20)
+        made += rows(stratum, 20, False, 11, 0) + rows(stratum, 5, False, 35, 20)
+    labelled = spark.createDataFrame(made + rows("few", 100, True, 0, 0) + rows("few", 30, False, 60, 0),
+                                     "lang string, good boolean, n_symbols long, word_chars long, n_dup_lines long, "
+                                     "n_lines long, n_repeat_words long, n_words long, n_shouts long")
+    got = {r["stratum"]: r["cutoffs"] for r in quality.learn_cutoffs(labelled, "lang", "good").collect()}
+    assert set(got) == set("wxyz")
+    assert all(c["symbols"] < 0.11 and c.get("repeated_words", 1) >= 0.2 for c in got.values())
+
+
 def test_shards_move_only_into_the_new_one(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) as doc_id", "1 as slot").union(spark.sql("select null, 1"))
     got = shards.assign_shards(rows, "doc_id", 10).toPandas()
