@@ -11,15 +11,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: What follows a whole tag name; a hyphen would go on with the name of a custom element.
+_END = r"(?=[\s/>])"
+
+#: An svg element that its own tag closes. A slash that ends an unquoted value doesn't.
+_EMPTY_SVG = rf"<svg{_END}(?:[^<>=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*(?=[\s>])))*/>"
+
 #: Elements whose content is not text, and comments.
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|{_EMPTY_SVG}|<(script|style|noscript|template|svg){_END}[^>]*>.*?(?:</\1{_END}[^>]*>|\Z)",
+                     re.S | re.I)
+_TITLE = re.compile(rf"<title{_END}[^>]*>(.*?)</title{_END}", re.S | re.I)
+_LANGUAGE = re.compile(rf"<html{_END}[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 
 #: Elements that begin and end on lines of their own.
 _BLOCKS = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|"
-    r"section|table|title|tr|ul)\b[^>]*>", re.I)
+    rf"section|table|title|tr|ul){_END}[^>]*>", re.I)
 _TAGS = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _CELLS = re.compile(r"</t[dh]\s*>", re.I)
 

@@ -88,3 +88,16 @@ def test_web_records_refer_to_their_response(spark):
         head, _, rest = row["record"].partition("\r\n\r\n")
         assert f"Content-Length: {len(row['block'].encode())}" in head and rest == row["block"] + "\r\n\r\n"
     assert got[2, "conversion"]["block"] == "" and got[2, "conversion"]["payload_digest"].startswith("sha256:")
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("a<svg class='i' />b<svg><text>no</text></svg>c", "a b c"),
+    ("a<svg/>b", "a b"),
+    ("a<svg title='x > y' href=\"#i\"/>b", "a b"),
+    ("a<svg href=/i/><path/>no</svg>b", "a b"),
+    ("a<svg-icon></svg-icon>b<template-x>c</template-x> d", "abc d"),
+    ("a<script src='x'/>no</script >b<style>no</style x>c", "a b c"),
+    ("a<title-bar>b</title-bar>c", "abc"),
+])
+def test_text_after_hidden_elements_stays(page, text):
+    assert records.plain_text(page) == text
