@@ -113,7 +113,7 @@ def _document_sets(documents: DataFrame, id_col: str, text_col: str, k: int, per
                 seen.add(keys[-1])
         return [sizes, keys, blocks]
 
-    return map_texts(documents, text_col, schema, compute, carry=[id_col])
+    return map_texts(documents, text_col, schema, compute, carry=[id_col, "__text_hash"])
 
 
 def _shingles_of(documents: DataFrame, text_col: str, k: int) -> DataFrame:
@@ -203,16 +203,20 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     distinct shingles have a Jaccard similarity of at least `percent` / 100. A document of fewer
     words than a shingle has one shingle, its whole sequence. One without words links with nothing
     and is its own component. Equal texts are linked; repeated ids each keep their row.
+    Rows without an id link like others, but a component of such rows alone has a null id.
     """
+    # Rows without an id are found again by their text.
+    documents = documents.select(id_col, text_col, F.when(F.col(id_col).isNull(), F.xxhash64(F.col(text_col).cast("string"))).alias("__text_hash"))
     found = checkpointed(_document_sets(documents, id_col, text_col, words_per_shingle, percent))
     blocks = found.select("set_key", F.explode("blocks").alias("block"))
     pairs = checkpointed(_pairs_with_leader(blocks))
 
     # Only sets that share a block are needed whole; they are made again from their texts.
     wanted = pairs.select("set_key").union(pairs.select("leader")).distinct()
-    ids = checkpointed(found.join(wanted, "set_key").groupBy("set_key").agg(F.min(id_col).alias(id_col))
-                       .select(id_col).distinct())
-    sets = _shingles_of(documents.join(small_side(ids), id_col, "left_semi"), text_col, words_per_shingle)
+    ids = checkpointed(found.join(wanted, "set_key").groupBy("set_key").agg(F.min(id_col).alias("__id"), F.min("__text_hash").alias("__hash"))
+                       .select("__id", F.when(F.col("__id").isNull(), F.col("__hash")).alias("__hash")).distinct())
+    same = F.col(id_col).eqNullSafe(F.col("__id")) & F.col("__text_hash").eqNullSafe(F.col("__hash"))
+    sets = _shingles_of(documents.join(small_side(ids), same, "left_semi"), text_col, words_per_shingle)
 
     # Used three times in one query, where the shuffled sets are shared; storing differences costs more.
     compared = _compare_with_leader(pairs, sets, percent)

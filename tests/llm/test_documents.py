@@ -52,6 +52,18 @@ def test_long_index_lists_keep_their_links(spark, monkeypatch):
     test_similar_groups_equal_all_pairs(spark, 5, 80)
 
 
+def test_copies_of_a_text_without_an_id_are_linked(spark):
+    import random
+
+    rows = []
+    for i in range(8):
+        base = sentence(random.Random(i), 300).split(" ")
+        first, last = ["changed", *base[1:]], [*base[:-1], "changed"]
+        rows += [(None, " ".join(base)), (2 * i, " ".join(first)), (2 * i + 1, " ".join(last))]
+    got = similarity.similar_groups(spark.createDataFrame(rows, "id long, text string"), id_col="id", percent=99).collect()
+    assert Counter(r["component_id"] for r in got) == {2 * i: 3 for i in range(8)}
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i + 1, i) for i in range(1, 40)] + [(100, 101), (7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(chain, "a long, b long")).collect()))
