@@ -89,14 +89,22 @@ def _search(documents: DataFrame, items: pa.Table, id_col: str, text_col: str, i
             .select(id_col, F.explode("leaks").alias("leak")).select(id_col, "leak.item_id", "leak.containment"))
 
 
+def _by_length(items: pa.Table, k: int, short_items: bool) -> list[tuple[int, pa.Table]]:
+    """Items by the length of their shingles: `k` words, or all words of an item that has fewer."""
+    counts = [np.diff(found.bounds) for found in words(items.column(1))]
+    lengths = np.minimum(np.concatenate(counts or [np.empty(0, np.int64)]), k)
+    present = sorted({k, *lengths.tolist()} - {0}) if short_items else [k]
+    return [(n, items.filter(pa.array(lengths == n))) for n in present]
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text", words_per_shingle: int = 5,
-               percent: int = 80) -> DataFrame:
+               percent: int = 80, short_items: bool = True) -> DataFrame:
     """Return (document id, `item_id`, `containment`) for every item found in a document.
 
     An item is found if at least `percent` / 100 of its distinct shingles are in the document. An
-    item shorter than a shingle can't be told from chance and is never found; nor is one without
-    text. Large benchmarks are searched for in several passes. Repeated rows each give their own.
+    item shorter than a shingle is found where all its words follow each other, which can be chance;
+    without `short_items` such items are left out. One without words is never found. Large benchmarks are searched for in several passes. Repeated rows each give their own.
     """
     items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).cast("string").alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -104,6 +112,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     found = None
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).toArrow()
-        leaks = _search(documents, part, id_col, text_col, items.schema["item_id"].dataType, words_per_shingle, percent)
-        found = leaks if found is None else found.union(leaks)
+        for length, own in _by_length(part, words_per_shingle, short_items):
+            leaks = _search(documents, own, id_col, text_col, items.schema["item_id"].dataType, length, percent)
+            found = leaks if found is None else found.union(leaks)
     return found

@@ -44,9 +44,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that contain no benchmark item."""
+    """Keep documents that contain no benchmark item of five words or more; fewer words are in many by chance."""
     numbered = docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id())
-    found = leaks.find_leaks(numbered, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row")
+    found = leaks.find_leaks(numbered, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row", short_items=False)
     return _without(numbered, found.select("row").distinct())
 
 

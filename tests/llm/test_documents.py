@@ -138,6 +138,15 @@ def test_leaks_are_items_contained_in_documents(spark):
     assert sorted((r[0], r[1]) for r in got) == sorted(expected) and len(expected) >= 4
 
 
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["It was Blue\nwhale season", "blue", "whale blue", "a blue whale", "bluewhale", None]
+    items = ["blue whale", "season", "one two three four five", " "]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    assert sorted(map(tuple, leaks.find_leaks(frame, benchmark).collect())) == [(0, 0, 1.0), (0, 1, 1.0), (3, 0, 1.0)]
+    assert leaks.find_leaks(frame, benchmark, short_items=False).count() == 0
+
+
 def test_packing_is_a_round_trip(spark, monkeypatch):
     from tokenizers import Tokenizer
 
