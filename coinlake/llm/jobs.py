@@ -1,4 +1,4 @@
-"""Named jobs over a folder with the tables `documents`, `benchmark`, `labels` and `conversations`.
+"""Named jobs over a folder with the tables `documents`, `benchmark`, `labels` and `embeddings`.
 
 Each takes (spark, folder) and returns a DataFrame.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinlake.llm import chat, language, leaks, packing, quality, repeats, shards, similarity, toxicity
+from coinlake.llm import chat, language, leaks, packing, phrases, quality, repeats, shards, similarity, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,6 +77,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings of one label whose cosine is 0.98 or more."""
+    return vectors.near_copies(_table(spark, folder, "embeddings"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Find each language's phrases whose words keep company most often."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, read them back from the output, and describe turns and trained text."""
     formatted = chat.format_conversations(conversations)
