@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
+from coinlake.llm.batches import release_memory
 from coinlake.llm.words import words
 
 #: Tokens that are packed together; documents of one window share sequences only with each other.
@@ -21,6 +25,9 @@ WINDOW_TOKENS = 2_000_000
 #: Distinct words a task remembers the ids of.
 KNOWN_WORDS = 2_000_000
 
+#: Texts with a word of more bytes are tokenized whole, as hashes of such words aren't safe to tell them apart.
+LONGEST_WORD = 500
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
@@ -32,14 +39,16 @@ class WordTokenizer:
     """Token ids of texts, by way of each distinct word's ids.
 
     For vocabularies that fold A-Z, drop white space and never join tokens across it; then a text's
-    ids are those of its words, one after another.
+    ids are those of its words, one after another. Texts that hold one of the vocabulary's special
+    tokens are tokenized whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.special = "|".join(map(re.escape, added)) or "$^x"
         self._forget()
 
     def _forget(self) -> None:
@@ -48,9 +57,14 @@ class WordTokenizer:
         self.count = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
+    def _encode(self, text: str, spell_out: bool = False) -> list[int]:
+        """Ids of a text; `spell_out` takes special tokens for ordinary letters."""
+        self.tokenizer.encode_special_tokens = spell_out
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         """Add words in order of their hashes."""
-        made = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        made = [self._encode(text, spell_out=True) for text in texts]
         count = np.array([len(x) for x in made], dtype=np.int64)
         first = len(self.ids) + np.cumsum(count) - count
         self.ids = np.concatenate([self.ids, np.array([i for x in made for i in x], dtype=np.uint32)])
@@ -60,7 +74,10 @@ class WordTokenizer:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """Yield the ids of each text; a null text has none."""
+        special = pc.match_substring_regex(column, self.special).fill_null(False).to_numpy(zero_copy_only=False)
         for found in words(column):
+            whole = special[found.first_row:found.first_row + len(found.bounds) - 1].copy()
+            whole[np.searchsorted(found.bounds, np.flatnonzero(found.ends - found.starts > LONGEST_WORD), side="right") - 1] = True
             distinct, sample, which = np.unique(found.hashes, return_index=True, return_inverse=True)
             if len(self.hashes) > KNOWN_WORDS:
                 self._forget()
@@ -78,8 +95,11 @@ class WordTokenizer:
             places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[at][which] - ends + count, count)
             ids = self.ids[places]
             borders = np.concatenate([[0], ends])[found.bounds]
-            for a, b in zip(borders[:-1], borders[1:], strict=True):
-                yield ids[a:b]
+            for i, (a, b) in enumerate(zip(borders[:-1], borders[1:], strict=True)):
+                if whole[i]:
+                    yield np.array(self._encode(column[found.first_row + i].as_py()), dtype=np.uint32)
+                else:
+                    yield ids[a:b]
 
 
 def pack(lengths: np.ndarray, capacity: int, context: float) -> list[tuple[int, int, int, int, int]]:
@@ -138,6 +158,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, id_c
     schema = T.StructType([source.schema[0]] + [T.StructField(n, T.LongType()) for n in
                           ("start", "length", "doc_tokens", "sequence_id", "offset")] + [T.StructField("ids", T.BinaryType())])
 
+    id_type = to_arrow_type(source.schema[0].dataType)
+
     def run(batches):
         tokenizer = word_tokenizer(path)
         sequences = TaskContext.get().partitionId() << 40
@@ -151,15 +173,17 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, id_c
                     made, used = table(keys, texts, sequences)
                     yield from made
                     sequences, keys, texts, tokens = sequences + used, [], [], 0
+                    release_memory()
         if keys:
             yield from table(keys, texts, sequences)[0]
+        release_memory()
 
     def table(keys: list, texts: list[np.ndarray], first: int):
         lengths = np.array([len(t) for t in texts])
         pieces = pack(lengths, capacity, context or capacity)
         document, start, length, sequence, offset = (np.array(x) for x in zip(*pieces, strict=True))
         ids = [texts[d][s:s + n].tobytes() for d, s, n, _, _ in pieces]
-        made = pa.table([pa.array(keys).take(pa.array(document)), pa.array(start), pa.array(length), pa.array(lengths[document]),
+        made = pa.table([pa.array(keys, id_type).take(pa.array(document)), pa.array(start), pa.array(length), pa.array(lengths[document]),
                          pa.array(sequence + first), pa.array(offset), pa.array(ids, pa.binary())], names=schema.fieldNames())
         return made.to_batches(max_chunksize=2000), int(sequence.max()) + 1
 

@@ -166,6 +166,22 @@ def test_packing_is_a_round_trip(spark, monkeypatch):
         assert [at for at, _ in parts] == [0, *ends[:-1]] and ends[-1] <= 64 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_packed_ids_of_special_tokens_and_long_words(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made up for the test: texts with a control token of the vocabulary, and two words of 2048 letters with equal sums.
+    turned = ["ab"]
+    for _ in range(10):
+        turned = [turned[0] + turned[0].translate({97: 98, 98: 97})]
+    texts = ["hello <|endoftext|> world", "hello<|endoftext|>", "<|ENDOFTEXT|>", turned[0], turned[0].translate({97: 98, 98: 97}), None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    got = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in packing.pack_documents(frame, capacity=1 << 20).collect()
+           if r["start"] == 0 and r["length"] == r["doc_tokens"]}
+    assert all(ids == [*tokenizer.encode(texts[i] or "", add_special_tokens=False).ids, 2] for i, ids in got.items()) and len(got) >= 4
+    assert 49407 in got[1]
+
+
 def test_packing_evens_out_costs():
     lengths = np.random.default_rng(2).integers(1, 900, 500)
     pieces = packing.pack(lengths, 1024, 1024)
