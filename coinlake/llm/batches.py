@@ -17,6 +17,11 @@ BROADCAST_ROWS = 1_000_000
 _TEXT = "__text"
 
 
+def release_memory() -> None:
+    """Give back memory that Arrow keeps for later: a worker lives on and runs tasks of other kinds."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(documents: DataFrame, text_col: str, outputs: T.StructType,
               compute: Callable[[pa.Array], list], carry: Sequence[str] = ()) -> DataFrame:
     """Add columns computed from a text column, a batch of rows at a time.
@@ -38,6 +43,8 @@ def map_texts(documents: DataFrame, text_col: str, outputs: T.StructType,
             made = compute(batch.column(len(carried)))
             made = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(made, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(carried)], *made], names=schema.fieldNames())
+            del batch, made
+            release_memory()
 
     return source.mapInArrow(run, schema)
 

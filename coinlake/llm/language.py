@@ -18,6 +18,9 @@ ORDERS = (1, 2, 3)
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
 
+#: Text looked at once; a longer document is a slice of its own.
+SLICE_BYTES = 250_000
+
 #: A text's evidence counts as that of at most this many n-grams, because neighbouring n-grams overlap.
 EVIDENCE = 60
 
@@ -45,7 +48,7 @@ def _letters() -> np.ndarray:
 
 def _grams(column: pa.Array):
     """Yield (first row, document bounds, letters per document, buckets of each order)."""
-    for row, offsets, data in text_slices(column):
+    for row, offsets, data in text_slices(column, SLICE_BYTES):
         points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
         begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # characters before each byte
         bounds = begins[offsets]

@@ -18,13 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinlake.llm.batches import checkpointed
+from coinlake.llm.batches import checkpointed, release_memory
 from coinlake.llm.words import mix, rolling_hashes, text_slices
 
 SPACES, STOPS = b" \t", b".,;:!?\n\x0b\x0c\r"
 
-#: Text counted at once; a longer document is a slice of its own.
-SLICE_BYTES = 4_000_000
+#: Text counted at once; a longer document is a slice of its own. Larger slices send fewer counts, but take more memory.
+SLICE_BYTES = 1_000_000
 
 #: A filter has 16 bits or more for each frequent phrase, but never more than this (32 MB). If it
 #: fills up, tasks count more rare phrases; results stay the same.
@@ -153,6 +153,7 @@ def _frequent(texts: DataFrame, lengths: tuple[int, ...], least: int, known: Phr
                 for lang, phrase, times in _count_slice(langs, offsets, data, lengths, shared.value, known_length):
                     yield pa.RecordBatch.from_arrays([lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(times, pa.int64())],
                                                      names=["lang", "phrase", "times"])
+            release_memory()
 
     counts = texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
     return checkpointed(counts.where((F.col("times") >= least) | (F.col("phrase") == "")))
