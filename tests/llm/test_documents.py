@@ -176,9 +176,10 @@ def test_packed_ids_of_special_tokens_and_long_words(spark):
         turned = [turned[0] + turned[0].translate({97: 98, 98: 97})]
     texts = ["hello <|endoftext|> world", "hello<|endoftext|>", "<|ENDOFTEXT|>", turned[0], turned[0].translate({97: 98, 98: 97}), None]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
-    got = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in packing.pack_documents(frame, capacity=1 << 20).collect()
-           if r["start"] == 0 and r["length"] == r["doc_tokens"]}
-    assert all(ids == [*tokenizer.encode(texts[i] or "", add_special_tokens=False).ids, 2] for i, ids in got.items()) and len(got) >= 4
+    got = {}
+    for piece in sorted(packing.pack_documents(frame).collect(), key=lambda p: p["start"]):
+        got.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["ids"], "<u4").tolist())
+    assert got == {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for i, text in enumerate(texts)}
     assert 49407 in got[1]
 
 
