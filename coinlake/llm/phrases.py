@@ -1,16 +1,17 @@
 """Phrase mining: runs of words that keep company more than their parts do.
 
-Phrases are counted shortest first. Tasks count a slice of text at a time, and skip a longer phrase
-where one of its parts is known to be rare, so that few long phrases are ever shuffled. What is
-left are count streams: one in the order of the phrases' first words, one in that of their last
-words. Merged in step, they give each phrase the counts of its left and right parts and of the
-phrases that extend it.
+Most phrases are rare, and counting them by their texts would shuffle several times the corpus. So
+tasks first count small numbers made from the phrases, shortest first, and skip a longer phrase where
+one of its parts is known to be rare. Then only phrases that can be frequent are counted, exactly.
+The counts are kept in the order of the phrases' first words and in that of their last words. Merged
+in step, these streams give each phrase the counts of its left and right parts and of the phrases
+that extend it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,6 @@ MOST_FILTER_BITS = 1 << 28
 #: Language of documents without one.
 UNDETERMINED = "und"
 
-_COUNTS = "lang string, phrase string, times long"
-
 
 def _byte_kinds() -> tuple[np.ndarray, np.ndarray]:
     """For every byte its lower-case form, and whether it ends a word (1) or also a piece (2)."""
@@ -44,118 +43,121 @@ def _byte_kinds() -> tuple[np.ndarray, np.ndarray]:
     return lower, kind
 
 
-def _strings(lengths: np.ndarray, data: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-    return pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data)))
-
-
-def _hashes(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string of an array; only the filters use it."""
-    words = pa.concat_arrays([words.cast(pa.large_string())])
-    if not len(words):
-        return np.empty(0, np.uint64)
-    offsets = np.frombuffer(words.buffers()[1], dtype=np.int64)[:len(words) + 1]
-    # One more byte, so that an empty string at the end has a place.
-    data = np.append(np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8)[:offsets[-1]], np.uint8(0))
-    return rolling_hashes(data)(offsets[:-1], np.diff(offsets))
-
-
-def _chain(hashes: list[np.ndarray]) -> np.ndarray:
-    """Hash of a language and the words after it."""
-    return reduce(lambda run, word: mix(run * np.uint64(3) + word), hashes)
-
-
 class PhraseFilter:
-    """A bit set that holds all frequent phrases of one length, and a few others by chance."""
+    """A bit set that holds the places of all frequent phrases, and a few others by chance."""
 
-    def __init__(self, phrases: DataFrame, length: int):
+    def __init__(self, places: DataFrame):
         size = 1 << 15
-        while size < MOST_FILTER_BITS and size < 16 * phrases.count():
+        while size < MOST_FILTER_BITS and size < 16 * places.count():
             size *= 2
-
-        def slots(batches):
-            for batch in batches:
-                parts = pc.list_flatten(pc.split_pattern(batch.column(1), " "))
-                words = _hashes(parts).reshape(-1, length).T
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((_chain([_hashes(batch.column(0)), *words]) % np.uint64(size)).astype(np.int64) + 1)], names=["slot"])
-
-        rows = (phrases.select("lang", "phrase").mapInArrow(slots, "slot long")
-                .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+        bit = F.pmod("place", F.lit(size)) + 1
+        rows = (places.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
         self.bits = np.zeros(size // 8, dtype=np.uint8)
         for bucket, bits in rows:
             self.bits[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
 
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        slots = hashes % np.uint64(len(self.bits) * 8)
-        return (self.bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _count_slice(langs: pa.Array, offsets: np.ndarray, data: np.ndarray, lengths: tuple[int, ...],
-                 known: PhraseFilter | None, known_length: int) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
-    """Yield (languages, phrases, times) of a slice of documents for each length; length 0 counts all words."""
-    lower, kinds = _byte_kinds()
-    kind = kinds[data]
-    inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = kind == 0
-    cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[offsets] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    if not len(starts):
-        return
-    document = np.searchsorted(offsets, starts, side="right") - 1
-    # Equal for two words exactly if neither a stop nor a document's end lies between them.
-    piece = np.cumsum(kind == 2)[starts] + document
-    encoded = _strings(ends - starts, lower[data[inside[1:-1]]]).dictionary_encode()
-    word, names = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-    coded = langs.dictionary_encode()
-    lang = coded.indices.to_numpy().astype(np.int64)[document]
-    rare = np.zeros(len(word), dtype=bool)
-    if known:
-        hashed, lang_hash = _hashes(names)[word], _hashes(coded.dictionary)[lang]
-        n = len(word) - known_length + 1
-        rare[max(n, 0):] = True
-        if n > 0:
-            rare[:n] = ~known.holds(_chain([lang_hash[:n], *(hashed[j:n + j] for j in range(known_length))]))
-    for length in lengths:
-        if length == 0:
-            times = np.bincount(lang)
-            yield coded.dictionary.take(pa.array(np.flatnonzero(times))), pa.array([""] * np.count_nonzero(times)), times[times > 0]
-            continue
-        n = len(word) - length + 1
-        if n <= 0:
-            continue
-        fits = piece[:n] == piece[length - 1:]
-        if known:
-            for j in range(length - known_length + 1):
-                fits &= ~rare[j:n + j]
-        at = np.flatnonzero(fits)
-        code = lang[at]
-        for j in range(length):
-            code = code * len(names) + word[at + j]
-            distinct, first, code, times = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-        at = at[first] if len(at) else at
-        words = [names.take(pa.array(word[at + j])) for j in range(length)]
-        yield coded.dictionary.take(pa.array(lang[at])), pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())), times
-
-
-def _frequent(texts: DataFrame, lengths: tuple[int, ...], least: int, known: PhraseFilter | None = None,
-              known_length: int = 0) -> DataFrame:
-    """Count the phrases of these lengths and keep those that occur `least` times."""
-    shared = texts.sparkSession.sparkContext.broadcast(known)
+    def holds(self, places: np.ndarray) -> np.ndarray:
+        bit = places & (len(self.bits) * 8 - 1)
+        return (self.bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
+class _Words:
+    """The words of a slice of documents, in order."""
+
+    def __init__(self, langs: pa.Array, offsets: np.ndarray, data: np.ndarray):
+        lower, kinds = _byte_kinds()
+        kind = kinds[data]
+        self.inside = np.zeros(len(data) + 2, dtype=bool)
+        self.inside[1:-1] = kind == 0
+        cut = np.zeros(len(data) + 1, dtype=bool)
+        cut[offsets] = True
+        starts = np.flatnonzero(self.inside[1:] & (~self.inside[:-1] | cut))
+        self.lengths = np.flatnonzero(self.inside[:-1] & (~self.inside[1:] | cut)) - starts
+        document = np.searchsorted(offsets, starts, side="right") - 1
+        # Equal for two words exactly if neither a stop nor a document's end lies between them.
+        self.piece = np.cumsum(kind == 2)[starts] + document
+        coded = langs.dictionary_encode()
+        self.langs, self.lang = coded.dictionary, coded.indices.to_numpy().astype(np.int64)[document]
+        self.data = lower[data]
+        self.hashes = rolling_hashes(self.data)(starts, self.lengths)
+        self.lang_hashes = np.array([crc32(x.encode()) for x in self.langs.to_pylist()], dtype=np.uint64)[self.lang]
+
+    def places(self, size: int) -> np.ndarray:
+        """A number below 2**32 for the phrase of `size` words that starts at each word; only filters use it."""
+        n = max(len(self.lang) - size + 1, 0)
+        run = self.lang_hashes[:n]
+        for j in range(size):
+            run = mix(run * np.uint64(3) + self.hashes[j:n + j])
+        return (run >> np.uint64(32)).astype(np.int64)
+
+    def starts(self, size: int, filters: dict[int, PhraseFilter]) -> np.ndarray:
+        """Where phrases of `size` words start of which no part, or not the whole, is known to be rare."""
+        n = max(len(self.lang) - size + 1, 0)
+        fits = self.piece[:n] == self.piece[size - 1:]
+        part = max((s for s in filters if s <= size), default=0)
+        if part:
+            known = filters[part].holds(self.places(part))
+            for j in range(size - part + 1):
+                fits &= known[j:n + j]
+        return np.flatnonzero(fits)
+
+    def encoded(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's number and the distinct words' texts."""
+        offsets = np.concatenate([[0], np.cumsum(self.lengths)]).astype(np.int64)
+        letters = self.data[self.inside[1:-1]]
+        texts = pa.LargeStringArray.from_buffers(len(self.lengths), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+        return texts.indices.to_numpy().astype(np.int64), texts.dictionary
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
+    for batch in batches:
+        for row, offsets, data in text_slices(batch.column(1), SLICE_BYTES):
+            found = _Words(batch.column(0).slice(row, len(offsets) - 1), offsets, data)
+            if len(found.lang):
+                yield found
+        release_memory()
+
+
+def _frequent_places(texts: DataFrame, sizes: tuple[int, ...], least: int, filters: dict[int, PhraseFilter]) -> PhraseFilter:
+    """Find where frequent phrases can be: a place's count is that of all phrases there."""
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
+
+    def count(batches):
+        for found in _slices(batches):
+            for size in sizes:
+                places, times = np.unique(found.places(size)[found.starts(size, shared.value)], return_counts=True)
+                # As signed numbers of 32 bits they take half the room in a shuffle.
+                yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.uint32).view(np.int32)), pa.array(times.astype(np.int32))],
+                                                 names=["place", "times"])
+
+    counts = texts.mapInArrow(count, "place int, times int").groupBy("place").agg(F.sum("times").alias("times"))
+    return PhraseFilter(checkpointed(counts.where(F.col("times") >= least).select(F.expr("cast(place as long) & 4294967295").alias("place"))))
+
+
+def _frequent_phrases(texts: DataFrame, least: int, filters: dict[int, PhraseFilter]) -> DataFrame:
+    """Count phrases, exactly and by their texts, and each language's words, as the empty phrase."""
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
+
+    def rows(langs: pa.Array, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([langs.cast(pa.string()), phrases.cast(pa.string()), pa.array(times, pa.int64())],
+                                          names=["lang", "phrase", "times"])
 
     def count(batches):
-        for batch in batches:
-            for row, offsets, data in text_slices(batch.column(1), SLICE_BYTES):
-                langs = batch.column(0).slice(row, len(offsets) - 1)
-                for lang, phrase, times in _count_slice(langs, offsets, data, lengths, shared.value, known_length):
-                    yield pa.RecordBatch.from_arrays([lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(times, pa.int64())],
-                                                     names=["lang", "phrase", "times"])
-            release_memory()
-
-    counts = texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+        for found in _slices(batches):
+            times = np.bincount(found.lang)
+            yield rows(found.langs.take(pa.array(np.flatnonzero(times))), pa.array([""] * np.count_nonzero(times)), times[times > 0])
+            word, names = found.encoded()
+            for size in shared.value:
+                at = found.starts(size, shared.value)
+                code = found.lang[at]
+                for j in range(size):
+                    _, first, code, times = np.unique(code * len(names) + word[at + j], return_index=True, return_inverse=True, return_counts=True)
+                at = at[first]
+                texts = [names.take(pa.array(word[at + j])) for j in range(size)]
+                yield rows(found.langs.take(pa.array(found.lang[at])), pc.binary_join_element_wise(*texts, pa.scalar(" ", pa.large_string())), times)
+
+    counts = texts.mapInArrow(count, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
     return checkpointed(counts.where((F.col("times") >= least) | (F.col("phrase") == "")))
 
 
@@ -174,12 +176,12 @@ def mine_phrases(documents: DataFrame, text_col: str = "text", lang_col: str = "
     """
     texts = documents.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNDETERMINED)).alias("lang"),
                              F.col(text_col).cast("string").alias("text"))
-    counted = _frequent(texts, (0, 1), least)
-    totals, words = counted.where("phrase = ''"), counted.where("phrase <> ''")
-    pairs = _frequent(texts, (2,), least, PhraseFilter(words, 1), 1)
-    longer = _frequent(texts, (3, 4), least, PhraseFilter(pairs, 2), 2)
-    candidates = pairs.union(longer).withColumn("size", F.size(F.split("phrase", " ")))
-    stream = words.union(pairs).union(longer)
+    filters = {}
+    for sizes in ((1,), (2,), (3, 4)):
+        filters |= dict.fromkeys(sizes, _frequent_places(texts, sizes, least, filters))
+    counted = _frequent_phrases(texts, least, filters).withColumn("size", F.size(F.split("phrase", " ")))
+    totals, stream = counted.where("phrase = ''"), counted.where("phrase <> ''")
+    candidates = stream.where("size > 1")
 
     def part(first, size) -> F.Column:
         return F.array_join(F.slice(F.split("phrase", " "), first, size), " ")

@@ -57,7 +57,7 @@ def test_phrases_equal_counts_of_all(spark, monkeypatch, least, percent, top, sl
 
 
 def test_a_full_filter_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(phrases.PhraseFilter, "holds", lambda self, hashes: hashes == hashes)
+    monkeypatch.setattr(phrases.PhraseFilter, "holds", lambda self, places: places >= 0)
     test_phrases_equal_counts_of_all(spark, monkeypatch, 3, 80, 2000, 4_000_000)
 
 
