@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinlake.llm.batches import BROADCAST_ROWS, checkpointed
+from coinlake.llm.batches import BROADCAST_ROWS, checkpointed, release_memory
 from coinlake.llm.suffixes import repeat_classes
 from coinlake.llm.words import rolling_hashes, text_slices
 
@@ -81,6 +81,7 @@ def _window_runs(documents: DataFrame, length: int) -> DataFrame:
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(key.view(np.int64)),
                      pa.array(content.view(np.int64)), pa.array(start), pa.array(stop), pa.array(periodic)],
                     names=["place", "tie", "key", "content", "start", "stop", "periodic"])
+            release_memory()
 
     return documents.mapInArrow(run, _RUNS)
 
@@ -272,5 +273,6 @@ def _cut(joined: DataFrame, columns: list[str], text_col: str | None) -> DataFra
                 kept.append(b"".join([*parts, left[at:]]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(columns)], listed, pa.array(kept, pa.binary())],
                                              names=schema.fieldNames())
+            release_memory()
 
     return source.mapInArrow(cut, schema).withColumn("removed", F.coalesce("removed", F.array().cast(removed)))
