@@ -495,9 +495,7 @@ def backfill_star_schema(spark: SparkSession, base_dir: str,
 def backfill_coin_dimension(spark: SparkSession, base_dir: str,
                             root: str | None = None) -> DataFrame:
     """The coin dimension after loading every logical day in date order."""
-    wh = _warehouse(spark, base_dir, "backfill", root=root)
-    warehouse.backfill(wh, _processed(spark, base_dir))
-    return wh.dimension()
+    return warehouse.backfill_dimension(_warehouse(spark, base_dir, "backfill", root=root), _processed(spark, base_dir))
 
 
 def resume_interrupted_backfill(spark: SparkSession, base_dir: str,

@@ -4,19 +4,23 @@
 version is written to its own folder, and only after that write has committed is a row
 appended to the table's commit log. Readers take the newest logged version, so a failed write
 leaves the previous version current. ``ProgressLog`` records per-day job steps the same way.
-Both logs are tiny JSON tables appended to with ordinary Spark writes.
+Both logs are folders of small JSON files, each of which appears whole.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coinlake.plans.files import SharedFiles
+
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -96,8 +100,13 @@ class VersionedTable:
         version += 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(version, path, _now())], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self.log_path)
+        return self.commit(path)
+
+    def commit(self, path: str) -> int:
+        """Make a finished folder the table's next version."""
+        version = self.current()[0] + 1
+        entry = {"version": version, "path": path, "committed_at": _now()}
+        SharedFiles(self.spark).write_text(self.log_path, f"{version:06d}-{uuid.uuid4().hex[:8]}.json", json.dumps(entry) + "\n")
         self._current = version, path
         return version
 
@@ -109,16 +118,16 @@ class ProgressLog:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def record(self, rows: DataFrame) -> None:
-        """Append progress rows with columns ``day, step, status, detail``."""
-        (rows.select(F.lit(uuid.uuid4().hex).alias("run_id"), F.col("day").cast("date"),
-                     "step", "status", F.col("detail").cast("string"),
-                     F.lit(_now()).alias("recorded_at"))
-         .write.mode("append").json(self.path))
+    def record(self, rows: Iterable[tuple]) -> None:
+        """Append ``(day, step, status, detail)`` rows, all together."""
+        run, now = uuid.uuid4().hex, _now()
+        lines = [json.dumps({"run_id": run, "day": str(day), "step": step, "status": status, "detail": detail, "recorded_at": now})
+                 for day, step, status, detail in rows]
+        if lines:
+            SharedFiles(self.spark).write_text(self.path, f"{run}.json", "\n".join(lines) + "\n")
 
     def record_one(self, day, step: str, status: str, detail: str | None = None) -> None:
-        self.record(self.spark.createDataFrame(
-            [(day, step, status, detail)], "day date, step string, status string, detail string"))
+        self.record([(day, step, status, detail)])
 
     def read(self) -> DataFrame:
         log = read_or_none(self.spark, self.path, PROGRESS_SCHEMA, "json")
