@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -368,25 +367,10 @@ def _lake(spark: SparkSession, label: str):
     return Lake(new_work_dir(spark, label))
 
 
-def land_market_pages(spark: SparkSession, pages: DataFrame, lake) -> DataFrame:
-    """Parse pages, write accepted rows to the raw zone by logical day and rejected runs to the
-    quarantine; return the raw zone read back."""
-    # Both outputs need the parsed pages: parse once, keep them for the two writes.
-    used = page_io.parsed_used_fetches(pages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        raw_rows, rejected = page_io.parse_market_pages(pages, used)
-        lake_io.write_days(raw_rows, lake.raw)
-        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_date").parquet(f"{lake.quarantine}/market_pages"))
-    finally:
-        used.unpersist()
-    return lake_io.read_days(spark, lake.raw, page_io.RAW_PAGE_SCHEMA, page_io.RAW_PAGE_COLUMNS)
-
-
 def ingest_market_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse fetched API pages into raw-zone rows, landed by logical day; rejected runs go to
     the quarantine with their reason."""
-    return land_market_pages(spark, tables.market_pages(spark, base_dir), _lake(spark, "ingest"))
+    return daily_job.land_market_pages(spark, tables.market_pages(spark, base_dir), _lake(spark, "ingest"))
 
 
 def rejected_market_batches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -600,6 +584,14 @@ def run_daily_snapshot_job(spark: SparkSession, base_dir: str, run_date: str = D
                                         run_date)
 
 
+def catch_up_daily_runs(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the warehouse under ``root`` up to date from the fetched pages, one logical day on top
+    of another; returns one row per day with what it added and the first step that failed."""
+    root = root or new_work_dir(spark, "catch-up")
+    return daily_job.catch_up(spark, tables.market_pages(spark, base_dir), Lake(f"{root}/lake"),
+                              _warehouse(spark, base_dir, "catch-up", root=f"{root}/warehouse"))
+
+
 # Approximations, forecasts and scores
 
 def approx_distinct_coins_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
