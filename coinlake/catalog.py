@@ -21,6 +21,7 @@ from coinlake.operators import (
     clusters,
     dimension,
     forecast,
+    market_index as index,
     marts,
     parity,
     profiles,
@@ -104,6 +105,12 @@ def batch_completeness_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.batch_completeness_report(tables.raw_quotes(spark, base_dir))
 
 
+def quote_freshness_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per logical day: the age of the API's quotes when they were ingested, and quotes whose
+    update time is missing or unreadable."""
+    return profiles.quote_freshness_by_day(tables.raw_quotes(spark, base_dir))
+
+
 def reextract_inflation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per logical day: ranked runs and coins captured at several times, which inflate
     the warehouse's daily sums."""
@@ -252,6 +259,11 @@ def coins_tracked_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.coins_tracked_per_day(_facts(spark, base_dir))
 
 
+def market_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily index of the market, weighted by market cap, that listings and delistings don't move."""
+    return index.market_index(_coin_mart(spark, base_dir))
+
+
 def market_cap_dominance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each coin's share of the day's summed average market cap."""
     return analyses.market_cap_dominance(_coin_mart(spark, base_dir))

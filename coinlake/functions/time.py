@@ -50,9 +50,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def parse_timestamp(value: Column | str) -> Column:
-    """Coerce text or a timestamp to ``timestamp_ntz``."""
+    """Read UTC text like ``2024-03-01T12:30:00.25Z`` as a ``timestamp_ntz``.
+
+    One to six digits may follow a point after the seconds. Any other text, impossible dates
+    included, is NULL; it never fails the job.
+    """
     c = F.col(value) if isinstance(value, str) else value
-    return F.to_timestamp_ntz(c)
+    written = c.rlike(r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z\z")
+    return F.when(written, F.regexp_replace(c, "Z", "").try_cast("timestamp_ntz"))
 
 
 def parse_logical_day(value: Column | str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinlake.functions import nan_to_null, parse_logical_day, seconds_between, timestamp_to_date
+from coinlake.functions import nan_to_null, parse_logical_day, parse_timestamp, seconds_between, timestamp_to_date
 from coinlake.operators.dedup import first_per_key
 
 
@@ -140,3 +140,21 @@ def market_cap_consistency_check(raw: DataFrame, tolerance: float = 0.01) -> Dat
                     "circulating_supply", "implied_market_cap",
                     ((F.col("market_cap") - F.col("implied_market_cap")) / F.col("implied_market_cap"))
                     .alias("rel_diff")))
+
+
+def quote_freshness_by_day(raw: DataFrame) -> DataFrame:
+    """Per logical day: how old quotes were when ingested, and quotes without a readable time.
+
+    Each position of a run counts once, as it landed first. ``future_quotes`` were updated after
+    their ingestion time; their ages are negative.
+    """
+    quotes = first_per_key(raw, ["batch_id", "ingest_seq"], ["landed_at"], ["last_updated", "timestamp", "snapshot_date"])
+    updated = parse_timestamp("last_updated")
+    age = F.col("age")
+    return (quotes.select(parse_logical_day("snapshot_date").alias("snapshot_date"), "last_updated",
+                          seconds_between(updated, "timestamp").alias("age"))
+            .groupBy("snapshot_date").agg(
+                F.count("*").alias("quotes"), F.count_if(F.col("last_updated").isNull()).alias("missing_times"),
+                F.count_if(F.col("last_updated").isNotNull() & age.isNull()).alias("unreadable_times"),
+                F.count_if(age < 0).alias("future_quotes"),
+                F.avg("age").alias("avg_age_seconds"), F.max("age").alias("max_age_seconds")))
