@@ -11,12 +11,13 @@ that extend it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlake.llm.batches import checkpointed, release_memory
@@ -43,6 +44,18 @@ def _byte_kinds() -> tuple[np.ndarray, np.ndarray]:
     return lower, kind
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove what a query shuffled when the query ends; counts are read once."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class PhraseFilter:
     """A bit set that holds the places of all frequent phrases, and a few others by chance."""
 
@@ -131,8 +144,10 @@ def _frequent_places(texts: DataFrame, sizes: tuple[int, ...], least: int, filte
                 yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.uint32).view(np.int32)), pa.array(times.astype(np.int32))],
                                                  names=["place", "times"])
 
-    counts = texts.mapInArrow(count, "place int, times int").groupBy("place").agg(F.sum("times").alias("times"))
-    return PhraseFilter(checkpointed(counts.where(F.col("times") >= least).select(F.expr("cast(place as long) & 4294967295").alias("place"))))
+    with _shuffles_removed(texts.sparkSession):
+        counts = texts.mapInArrow(count, "place int, times int").groupBy("place").agg(F.sum("times").alias("times"))
+        frequent = counts.where(F.col("times") >= least).select(F.expr("cast(place as long) & 4294967295").alias("place"))
+        return PhraseFilter(checkpointed(frequent))
 
 
 def _frequent_phrases(texts: DataFrame, least: int, filters: dict[int, PhraseFilter]) -> DataFrame:
@@ -157,8 +172,9 @@ def _frequent_phrases(texts: DataFrame, least: int, filters: dict[int, PhraseFil
                 texts = [names.take(pa.array(word[at + j])) for j in range(size)]
                 yield rows(found.langs.take(pa.array(found.lang[at])), pc.binary_join_element_wise(*texts, pa.scalar(" ", pa.large_string())), times)
 
-    counts = texts.mapInArrow(count, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
-    return checkpointed(counts.where((F.col("times") >= least) | (F.col("phrase") == "")))
+    with _shuffles_removed(texts.sparkSession):
+        counts = texts.mapInArrow(count, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+        return checkpointed(counts.where((F.col("times") >= least) | (F.col("phrase") == "")))
 
 
 def mine_phrases(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30,
