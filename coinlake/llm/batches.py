@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,9 +19,16 @@ BROADCAST_ROWS = 1_000_000
 _TEXT = "__text"
 
 
+@lru_cache(maxsize=1)
+def _malloc_trim() -> Callable[[int], int]:
+    """The C library's call that gives freed memory back to the system; not every C library has one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
 def release_memory() -> None:
-    """Give back memory that Arrow keeps for later: a worker lives on and runs tasks of other kinds."""
+    """Give back memory that Arrow and the C library keep for later: a worker lives on and runs tasks of other kinds."""
     pa.default_memory_pool().release_unused()
+    _malloc_trim()(0)
 
 
 def map_texts(documents: DataFrame, text_col: str, outputs: T.StructType,

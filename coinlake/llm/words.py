@@ -14,7 +14,10 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once; a longer document is a slice of its own.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
+
+#: Length of the power tables that a worker keeps.
+KEPT_POWERS = 1 << 19
 
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
@@ -39,24 +42,26 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, length: int) -> np.ndarray:
+def _new_powers(base: int, length: int) -> np.ndarray:
     powers = np.full(length, base, dtype=np.uint64)
-    powers[0] = 1
+    powers[:1] = 1
     return np.multiply.accumulate(powers)
 
 
-def _room(n: int) -> int:
-    """Length of the power table for n bytes: a power of two, so that few tables are built."""
-    return 1 << max(int(n).bit_length(), 20)
+_kept_powers = lru_cache(maxsize=2)(_new_powers)
+
+
+def _powers(base: int, length: int) -> np.ndarray:
+    """The first powers of a base. A worker keeps those for a slice of usual size, not those for a very long text."""
+    return _kept_powers(base, KEPT_POWERS)[:length] if length <= KEPT_POWERS else _new_powers(base, length)
 
 
 def rolling_hashes(data: np.ndarray, lower: bool = False) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
     """Return a function that hashes the strings of `data` with the given starts and lengths."""
     n = len(data)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_byte_values(lower)[data] * _powers(_BASE, _room(n))[:n], out=sums[1:])
-    inverse = _powers(_INVERSE, _room(n))
+    np.cumsum(_byte_values(lower)[data] * _powers(_BASE, n), out=sums[1:])
+    inverse = _powers(_INVERSE, n + 1)
 
     def hashed(starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         return mix((sums[starts + lengths] - sums[starts]) * inverse[starts] + np.asarray(lengths).astype(np.uint64))
