@@ -17,6 +17,7 @@ from coinlake.session import ensure_checkpoint_dir
 BROADCAST_ROWS = 1_000_000
 
 _TEXT = "__text"
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @lru_cache(maxsize=1)
@@ -59,9 +60,18 @@ def map_texts(documents: DataFrame, text_col: str, outputs: T.StructType,
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Write a frame to the session's shared checkpoint folder and go on from there."""
-    ensure_checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
+    """Write a frame to the session's shared checkpoint folder and go on from there.
+
+    What its query shuffled isn't read again; Spark removes it at once, not when the driver next collects garbage.
+    """
+    spark = frame.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        return frame.select("*").checkpoint()  # the setting counts for frames made after it
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
 
 
 def small_side(frame: DataFrame) -> DataFrame:
