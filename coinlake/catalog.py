@@ -20,6 +20,7 @@ from coinlake.operators import (
     approx,
     clusters,
     dimension,
+    extract_runs,
     forecast,
     market_index as index,
     marts,
@@ -29,7 +30,8 @@ from coinlake.operators import (
 )
 from coinlake.operators.dedup import dedup_facts
 from coinlake.operators.standardize import FACT_COLUMNS, PROCESSED_COLUMNS, standardize
-from coinlake.plans import daily_job, olap, views, warehouse
+from coinlake.plans import daily_job, olap, raw_zone, views, warehouse
+from coinlake.plans.store import VersionedTable
 from coinlake.session import new_work_dir
 from coinlake.sources import lake as lake_io
 from coinlake.sources import pages as page_io
@@ -395,6 +397,25 @@ def page_fetch_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_io.page_fetch_report(tables.market_pages(spark, base_dir))
 
 
+def api_schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields of the market API that appear, vanish or change type from one extract run to the
+    next, so that a changed API is noticed before its fields are missed."""
+    return extract_runs.api_schema_drift_report(tables.market_pages(spark, base_dir))
+
+
+def run_latency_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per extract run: the delay from its first page request to its records in the raw zone."""
+    return extract_runs.run_latency_report(tables.market_pages(spark, base_dir), tables.quote_landings(spark, base_dir))
+
+
+def compact_raw_zone(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Rewrite the raw zone with every record once, in few files for each logical day; ``root``
+    keeps the zone's versions, so that a later run compacts the last one."""
+    zone = VersionedTable(spark, root or new_work_dir(spark, "raw-zone"), tables.RAW_QUOTES_SCHEMA,
+                          tables.table_path(base_dir, tables.RAW_QUOTES))
+    return raw_zone.compact(zone)
+
+
 def write_processed_zone(spark: SparkSession, raw: DataFrame, lake) -> None:
     """Standardize raw rows and write them to the processed zone by logical day."""
     processed = standardize(raw).select(*PROCESSED_COLUMNS, "landed_at")

@@ -13,6 +13,7 @@ MARKET_PAGES = "market_pages"
 RAW_QUOTES = "raw_quotes"
 COIN_DIM = "coin_dim"
 PRICE_FACTS = "price_facts"
+QUOTE_LANDINGS = "quote_landings"
 
 ROI_TYPE = T.StructType([
     T.StructField("times", T.DoubleType()),
@@ -67,11 +68,19 @@ PRICE_FACTS_SCHEMA = T.StructType([
     T.StructField("snapshot_date", T.DateType()),
 ])
 
+QUOTE_LANDINGS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("page_no", T.IntegerType()),
+    T.StructField("position", T.LongType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
     MARKET_PAGES: MARKET_PAGES_SCHEMA,
     RAW_QUOTES: RAW_QUOTES_SCHEMA,
     COIN_DIM: COIN_DIM_SCHEMA,
     PRICE_FACTS: PRICE_FACTS_SCHEMA,
+    QUOTE_LANDINGS: QUOTE_LANDINGS_SCHEMA,
 }
 
 
@@ -106,3 +115,8 @@ def coin_dim(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The price facts as loaded so far."""
     return read_table(spark, base_dir, PRICE_FACTS)
+
+
+def quote_landings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When the records of fetched pages reached the raw zone."""
+    return read_table(spark, base_dir, QUOTE_LANDINGS)

@@ -10,7 +10,7 @@ import pytest
 
 from coinlake.session import build_session
 
-TABLES = ["market_pages", "raw_quotes", "coin_dim", "price_facts"]
+TABLES = ["market_pages", "raw_quotes", "coin_dim", "price_facts", "quote_landings"]
 
 
 def data_root() -> str:
