@@ -154,6 +154,8 @@ POSITION_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampNTZType()),
     T.StructField("day", T.DateType()),
 ])
+#: Positions that a task judges, on average.
+POSITIONS_PER_TASK = 100_000
 ALERT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("rule", T.StringType()),
@@ -163,21 +165,22 @@ ALERT_SCHEMA = T.StructType([
 
 def run_alerts(positions: DataFrame, min_coins: int = 10) -> DataFrame:
     """Failing rules per run over its positions (one row per ``(batch_id, ingest_seq)``)."""
-    per_run = positions.groupBy("batch_id").agg(
-        F.min("feed").alias("feed"),
+    # Counts and flags by run and coin, then by run: Spark sums those up without sorting the positions.
+    per_coin = positions.groupBy("batch_id", "coin_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.bool_or(F.col("feed") == "markets").alias("_ranked"),
         F.count_if(F.col("symbol").isNull()).alias("null_symbol"),
         F.count_if(F.col("price").isNull()).alias("null_price"),
-        F.count_if(F.col("price") < 0).alias("negative_price"),
-        F.count_distinct("coin_id").alias("few_coins"))
-    dup = (positions.where(F.col("coin_id").isNotNull()).groupBy("batch_id", "coin_id")
-           .agg(F.count(F.lit(1)).alias("_n")).groupBy("batch_id")
-           .agg(F.count_if(F.col("_n") >= 2).alias("duplicate_coin")))
-    joined = per_run.join(dup, "batch_id", "left").fillna(0, ["duplicate_coin"])
+        F.count_if(F.col("price") < 0).alias("negative_price"))
+    per_run = per_coin.groupBy("batch_id").agg(
+        F.bool_or("_ranked").alias("_ranked"),
+        *[F.sum(c).alias(c) for c in ("null_symbol", "null_price", "negative_price")],
+        F.count("coin_id").alias("few_coins"),
+        F.count_if(F.col("coin_id").isNotNull() & (F.col("_n") >= 2)).alias("duplicate_coin"))
     rules = [("null_symbol", F.col("null_symbol") > 0), ("null_price", F.col("null_price") > 0),
              ("negative_price", F.col("negative_price") > 0),
              ("duplicate_coin", F.col("duplicate_coin") > 0),
-             ("few_coins", (F.col("feed") == "markets") & (F.col("few_coins") < min_coins))]
-    exploded = joined.select("batch_id", F.inline(F.array(*[
+             ("few_coins", F.col("_ranked") & (F.col("few_coins") < min_coins))]
+    exploded = per_run.select("batch_id", F.inline(F.array(*[
         F.struct(F.lit(name).alias("rule"), F.col(name).cast("bigint").alias("observed"),
                  failed.alias("failed")) for name, failed in rules])))
     return exploded.where("failed").select("batch_id", "rule", "observed")
@@ -200,11 +203,16 @@ def stream_batch_quality_alerts(spark: SparkSession, source: DataFrame, root: st
                                ["feed", "coin_id", "symbol", "price", "day"])
         write_epoch(firsts.select(*[f.name for f in POSITION_SCHEMA.fields]), positions_path, epoch_id,
                     partition_by=("day",))
-        touched = firsts.select("batch_id").distinct()
-        days = [r["day"] for r in firsts.select("day").distinct().collect()]
-        all_positions = (read_epochs(spark, positions_path, POSITION_SCHEMA)
-                         .where(F.col("day").isin(days))
-                         .join(touched, "batch_id", "left_semi"))
+        # What was just written is read back, not worked out again.
+        positions = read_epochs(spark, positions_path, POSITION_SCHEMA)
+        written = positions.where(F.col("epoch") == epoch_id)
+        days = [r["day"] for r in written.select("day").distinct().collect()]
+        of_days = positions.where(F.col("day").isin(days))
+        # Runs are dealt out to as many tasks as keep each one's share small, however large the batch.
+        tasks = 1 + of_days.count() // POSITIONS_PER_TASK
+        touched = written.select("batch_id").repartition(tasks, "batch_id").distinct()
+        all_positions = (of_days.repartition(tasks, "batch_id")
+                         .join(touched.hint("shuffle_hash"), "batch_id", "left_semi"))
         earliest = first_per_key(all_positions, ["batch_id", "ingest_seq"], ["landed_at"],
                                  ["feed", "coin_id", "symbol", "price"])
         before = (current_alerts(spark, alerts_path, epoch_id).join(touched, "batch_id", "left_semi")

@@ -86,3 +86,26 @@ def test_latest_quote_ignores_older_late_rows(spark):
     raw_frame(spark, [old_late]).write.parquet(f"{folder}/p2")
     out = stream_latest_quote_per_coin(spark, raw_quote_source(spark, f"{folder}/*", 1)).collect()
     assert [(r["coin_id"], r["price"]) for r in out] == [("a", 2.0)]
+
+
+def test_alerts_are_the_same_however_runs_are_dealt_out(spark, monkeypatch):
+    from coinlake.streaming import serving
+    from tests.builders import batch_b1, batch_b2, raw_frame, raw_row
+
+    ticker = raw_row(3, 0, "alpha", None, 1.0, 1.0, 1.0, dt.datetime(2024, 3, 2), "2024-03-01", feed="ticker")
+    source = new_work_dir(spark, "t-dealt")
+    raw_frame(spark, [*batch_b1(), *batch_b2(), ticker]).coalesce(1).write.parquet(source)
+    for share in (serving.POSITIONS_PER_TASK, 2):
+        monkeypatch.setattr(serving, "POSITIONS_PER_TASK", share)
+        alerts = stream_batch_quality_alerts(spark, raw_quote_source(spark, source)).collect()
+        assert sorted(map(tuple, alerts)) == [
+            (1, "duplicate_coin", 1), (1, "few_coins", 3), (1, "null_price", 1),
+            (2, "few_coins", 2), (2, "negative_price", 1), (3, "null_symbol", 1)]
+
+
+def test_a_runs_alerts_are_counted_without_sorting_its_positions(spark):
+    from coinlake.streaming import serving
+
+    alerts = serving.run_alerts(spark.range(9).selectExpr(
+        "id as batch_id", "string(id) as coin_id", "string(id % 2) as feed", "string(id) as symbol", "double(id) as price"))
+    assert "SortAggregate" not in alerts._jdf.queryExecution().executedPlan().toString()
