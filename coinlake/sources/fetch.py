@@ -1,9 +1,9 @@
 """Fetching ranked market pages from the market API, on executors.
 
 ``fetch_pages`` takes a DataFrame of requests (one row per run and page, with its URL) and
-fetches them with ``mapInPandas``: each task fetches its share of pages, retrying rate-limit
-and server errors with exponential backoff, and emits one row per HTTP attempt with the
-request time, status and body. The output has the layout of the fetched-pages table, so page
+fetches them in tasks: each task fetches its share of pages, retrying rate-limit and server
+errors with exponential backoff, and emits one row per HTTP attempt with the request time,
+status and body. The output has the layout of the fetched-pages table, so page
 ingestion consumes it directly. ``MarketApiDataSource`` offers the same fetch as a Python data
 source for one run, with one input partition per page.
 
@@ -16,10 +16,10 @@ import datetime as _dt
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from coinlake.sources.tables import MARKET_PAGES_SCHEMA
@@ -75,18 +75,18 @@ def page_requests(spark, base_url: str, batch_id: int, run_date: str, pages: int
 
 def fetch_pages(requests: DataFrame, timeout: float = 50.0, retries: int = 3,
                 backoff: float = 1.0) -> DataFrame:
-    """Fetch every requested page. ``requests`` has ``batch_id, run_date, page_no, url``."""
-
-    def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for r in pdf.itertuples(index=False):
-                rows.extend(fetch_page(int(r.batch_id), r.run_date, int(r.page_no), r.url,
-                                       timeout, retries, backoff))
-            yield pd.DataFrame(rows, columns=[f.name for f in MARKET_PAGES_SCHEMA.fields])
-
-    return requests.select("batch_id", "run_date", "page_no", "url").mapInPandas(
-        fetch_partition, MARKET_PAGES_SCHEMA)
+    """Fetch every requested page. ``requests`` has ``batch_id, run_date, page_no, url``.
+
+    A worker holds the responses of at most a hundred requests at once, however many a task has.
+    """
+
+    def fetch(batch_id: int, run_date: str, page_no: int, url: str) -> list[dict]:
+        return fetch_page(batch_id, run_date, page_no, url, timeout, retries, backoff)
+
+    # A fetch isn't repeatable: Spark must neither repeat the call nor merge two of them.
+    attempts = F.udf(fetch, T.ArrayType(MARKET_PAGES_SCHEMA), useArrow=False).asNondeterministic()
+    return (requests.select(attempts("batch_id", "run_date", "page_no", "url").alias("attempts"))
+            .select(F.inline("attempts")))
 
 
 def land_pages(requests: DataFrame, path: str, tasks: int = 16, **options) -> DataFrame:

@@ -48,6 +48,16 @@ def test_fetch_pages_from_saved_responses(spark):
     assert rejected.count() == 0 and [r["id"] for r in raw.collect()] == ["aa"]
 
 
+def test_a_task_fetches_its_requests_in_small_lots(spark):
+    # Made-up responses, each within its URL.
+    requests = spark.range(0, 150, 1, 1).selectExpr(
+        "id as batch_id", "'2024-03-15' as run_date", "1 as page_no", "concat('data:,', repeat('x', 500000), id) as url")
+    plan = fetch.fetch_pages(requests, retries=0, backoff=0)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "MapInPandas" not in plan
+    fetched = fetch.fetch_pages(requests, retries=0, backoff=0)
+    assert fetched.selectExpr("count(distinct page_id)", "min(length(body))").first() == (150, 500001)
+
+
 def test_fetch_retries_rate_limits(monkeypatch):
     answers = iter([(429, '{"status":{"error_code":429}}'), (502, None), (200, "[]")])
     monkeypatch.setattr(fetch, "fetch_once", lambda url, timeout: next(answers))
