@@ -10,6 +10,7 @@ import pytest
 
 from coinlake import catalog
 from coinlake.operators import analyses
+from coinlake.sources import pages, tables
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -77,3 +78,15 @@ def test_sql_expression_jobs_run_no_python(spark, base, name):
 def test_rank_needs_no_window_over_a_whole_day(spark, base):
     text = plan(analyses.market_cap_rank_per_day(catalog._coin_mart(spark, base)))
     assert "rank(" not in text.lower().replace("cap_rank", "")
+
+
+def test_page_records_are_shuffled_once(spark, base):
+    fetched = tables.market_pages(spark, base)
+    parsed = pages.parsed_used_fetches(fetched).persist()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no side of a join were small
+    try:
+        text = plan(pages.parse_market_pages(fetched, parsed)[0])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        parsed.unpersist()
+    assert sum(" Exchange\n" in node and "_elements#" in node for node in text.split("\n\n")) == 1
