@@ -103,12 +103,13 @@ def daily_run_log(spark: SparkSession, days: list[str], lake: lake_io.Lake, wh:
     raw = (lake_io.read_days(spark, lake.raw, page_io.RAW_PAGE_SCHEMA, page_io.RAW_PAGE_COLUMNS)
            .groupBy("snapshot_date").agg(F.count("*").alias("raw_rows")))
     facts, dim = wh.facts(), wh.dimension()
-    stored = facts.groupBy("snapshot_date").agg(F.count("*").alias("day_facts"))
-    broken = (quality.quality_report_all_days(facts, dim).where("not passed")
-              .groupBy("snapshot_date").agg(F.min_by("rule", "rule_order").alias("rule")))
+    asked_facts = facts.where(F.col("snapshot_date").isin([validate_day(day) for day in days]))
+    judged = (quality.quality_report_all_days(asked_facts, dim).groupBy("snapshot_date")
+              .agg(F.max(F.when(F.col("rule") == "row_count", F.col("observed"))).alias("day_facts"),
+                   F.min_by("rule", F.when(~F.col("passed"), F.col("rule_order"))).alias("rule")))
     tests_failed = not views.model_test_suite(spark, facts, dim).where("should_error").isEmpty()
     log = asked
-    for part in (raw, added_by_day(wh), stored, broken):
+    for part in (raw, added_by_day(wh), judged):
         log = log.join(part, "snapshot_date", "left")
     # A day whose keys were all stored under other days has no facts of its own, and no rule rows.
     rule = F.when(F.col("day_facts").isNull(), F.lit("row_count")).otherwise(F.col("rule"))

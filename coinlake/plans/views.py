catch_up_daily_runs: read the facts fewer times for rules and model tests

Symptom: After loading, the job scanned the whole fact table eight times: four times for the log of its days, four times for the model tests.
Evidence: Eight scans of 760,017 rows each were 6.1 of the 7.5 million rows that the job read over the same tables.
Fix: Nine of the ten quality rules share one pass that sums up each coin first, and only the days in the log are judged. Tests for nulls filter first, so scans can skip what has none; uniqueness tests share their pass with them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 819 -> 644 s, shuffle 3.40 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 5.26 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 2082 -> 1622 s, shuffle 18.62 -> 12.86 GB, spill 0.00 -> 0.00 GB, read 41.42 -> 31.23 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 176 MB; with hot keys, at 1 GB of input CPU 706 -> 583 s, shuffle 2.74 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 4.43 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,11 +4,14 @@ Four models are published as session views: the two staging models are the wareh
 and the two marts are the daily aggregates defined over the fact table (computed when read, so
 they always reflect the loaded facts). Ten declarative tests check them over all history: not
 null on key columns and uniqueness of the dimension key and of the market mart's day. Each test
-reports the number of failing rows; tests on one model share one aggregate over it.
+reports the number of failing rows; tests on one model share one pass over it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,17 +54,22 @@ def run_model_tests(spark: SparkSession) -> DataFrame:
     for model in dict.fromkeys(m for m, _, _ in MODEL_TESTS):
         view = spark.table(model)
         tests = [(c, k) for m, c, k in MODEL_TESTS if m == model]
-        null_tests = [c for c, k in tests if k == "not_null"]
-        if null_tests:
-            agg = view.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in null_tests])
-            parts.append(agg.select(F.inline(F.array(*[
-                F.struct(F.lit(f"not_null_{model}_{c}").alias("test"), F.col(c).alias("failures"))
-                for c in null_tests]))))
-        for c, k in tests:
-            if k == "unique":
-                dup = (view.where(F.col(c).isNotNull()).groupBy(c).count().where(F.col("count") > 1)
-                       .agg(F.count(F.lit(1)).alias("failures")))
-                parts.append(dup.select(F.lit(f"unique_{model}_{c}").alias("test"), "failures"))
+        nulls = [c for c, k in tests if k == "not_null"]
+        unique = [c for c, k in tests if k == "unique"]
+        if unique:
+            # The rows of each value are counted once, for both kinds of test.
+            values = view.groupBy(F.col(unique[0]).alias("value")).agg(
+                F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in nulls])
+            failures = [F.coalesce(F.sum(f"null_{c}"), F.lit(0)) for c in nulls]
+            failures.append(F.count_if(F.col("value").isNotNull() & (F.col("rows") > 1)))
+        else:
+            # Only rows that fail go further; by its statistics the scan can skip much that holds no nulls.
+            values = view.where(reduce(or_, [F.col(c).isNull() for c in nulls]))
+            failures = [F.count_if(F.col(c).isNull()) for c in nulls]
+        names = [f"not_null_{model}_{c}" for c in nulls] + [f"unique_{model}_{c}" for c in unique]
+        agg = values.agg(*[n.alias(name) for name, n in zip(names, failures, strict=True)])
+        parts.append(agg.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("test"), F.col(name).alias("failures")) for name in names]))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -90,3 +90,12 @@ def test_page_records_are_shuffled_once(spark, base):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         parsed.unpersist()
     assert sum(" Exchange\n" in node and "_elements#" in node for node in text.split("\n\n")) == 1
+
+
+def test_rules_and_model_tests_read_facts_few_times(spark, base):
+    facts = "price_facts.parquet]"
+    # One pass for duplicate keys, one for the other nine rules.
+    assert plan(catalog.quality_report_all_days(spark, base)).count(facts) == 2
+    # One pass for each model over the facts; where only nulls are looked for, the scan can skip the rest.
+    tests = plan(catalog.model_test_suite(spark, base))
+    assert tests.count(facts) == 3 and tests.count("PushedFilters: [Or(") == 2

@@ -53,6 +53,19 @@ def test_min_coins_boundary_and_rule_order(spark):
         quality.warehouse_quality_gate(ten, dim, dt.date(2020, 1, 1))
 
 
+def test_rules_per_day_with_repeated_and_null_keys(spark):
+    dim = spark.createDataFrame([("a", "s"), ("a", "t"), (None, "n")], COIN_DIM_SCHEMA)
+    facts = _facts(spark, [("a", -1.0, 1.0, 1.0, TS, DAY), ("a", -1.0, 1.0, 1.0, TS, DAY), ("zz", 1.0, None, 1.0, None, DAY),
+                           (None, 1.0, 1.0, 1.0, TS, DAY), ("zz", 1.0, 1.0, -1.0, TS, None), ("zz", 1.0, 1.0, -1.0, TS, None)])
+    found = {DAY: {}, None: {}}
+    for r in quality.quality_report_all_days(facts, dim).collect():
+        found[r["snapshot_date"]][r["rule"]] = r["observed"]
+    assert list(found[DAY].values()) == [4, 1, 1, 1, 2, 4, 2, 0, 0, 2]
+    # Rows without a day are counted, but are no day's duplicates or orphans.
+    assert list(found[None].values()) == [2, 0, 0, 0, 0, 2, 0, 0, 2, 1]
+    assert list(found[DAY]) == quality.WAREHOUSE_RULES
+
+
 def test_model_tests_ignore_null_in_unique_but_count_in_not_null(spark):
     dim = spark.createDataFrame([(None, "x"), (None, "y"), ("a", "s"), ("a", "t")], COIN_DIM_SCHEMA)
     facts = _facts(spark, [("a", 1.0, 1.0, 1.0, TS, DAY), ("b", 1.0, 1.0, 1.0, TS, None)])
