stream_market_pages_ingest: parse each page once and shuffle its body less

Symptom: Closing runs parsed every page five times, and nearly every step of a micro-batch shuffled all page bodies again.
Evidence: A test that counts calls saw 25 parses of 5 pages. Over 40 MB of pages, Spark's event log had 528 MB shuffled.
Fix: Parsed pages are kept for the two writes that need them. The ids and times of fetches are kept too, so Spark knows that they are small and sends them to the bodies. Joins with empty state are dropped. Open runs are now stored before others are closed, as closing adds to the state that they read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 516 s, shuffle 6.57 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 7.01 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 304 -> 71 MB; at 6 GB of input CPU 3704 -> 1421 s, shuffle 38.91 -> 10.89 GB, spill 0.00 -> 0.00 GB, read 46.74 -> 41.59 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 311 -> 176 MB; with hot keys, at 1 GB of input CPU 645 -> 487 s, shuffle 5.89 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 6.53 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 270 -> 69 MB.

@@ -58,6 +58,11 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: tuple[str
      .partitionBy(*partition_by, "epoch").parquet(path))
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A table without rows. The limit tells the optimizer so, which then drops joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_epochs(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows written by micro-batches (all, or those before epoch ``before``)."""
     from coinlake.plans.store import read_or_none
@@ -65,7 +70,7 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType, before: in
     full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
     df = read_or_none(spark, path, full)
     if df is None:
-        df = spark.createDataFrame([], full)
+        df = empty_table(spark, full)
     if before is not None:
         df = df.where(F.col("epoch") < before)
     return df

@@ -154,6 +154,48 @@ def test_page_stream_quarantines_fetches_after_the_run_closed(spark):
     assert [r["page_id"] for r in late] == [4]
 
 
+def _odd_fetches(spark) -> str:
+    """Made-up fetches in one file: a repeated one, a late one, some without a run, an id or a time, and a broken page."""
+    from coinlake.sources.tables import MARKET_PAGES_SCHEMA
+
+    t, hour = dt.datetime(2024, 3, 15, 6), dt.timedelta(hours=1)
+    rec = json.dumps([{"id": "aa", "symbol": "a", "current_price": 1.0, "market_cap": 2.0, "total_volume": 3.0}])
+    rows = [(1, 1, 1, t, rec), (1, 1, 1, t, rec), (2, 1, 2, t, rec), (3, 1, 2, t + hour, rec), (4, None, 1, t, rec),
+            (None, 1, 3, t, rec), (5, 2, 1, t, "[{"), (6, 3, 1, None, rec), (7, 4, 1, t + 2 * hour, rec)]
+    folder = new_work_dir(spark, "t-odd-pages")
+    (spark.createDataFrame([(page, run, "2024-03-15", no, at, 200, body) for page, run, no, at, body in rows], MARKET_PAGES_SCHEMA)
+     .coalesce(1).write.parquet(f"{folder}/f"))
+    return f"{folder}/*"
+
+
+def test_page_stream_keeps_odd_fetches_apart(spark):
+    from coinlake.streaming.pages import PageStream, market_page_source
+
+    stream = PageStream(spark, new_work_dir(spark, "t-odd-pages-state"))
+    rows = stream.run(market_page_source(spark, _odd_fetches(spark))).collect()
+    assert sorted((r["batch_id"], r["ingest_seq"], r["page_no"]) for r in rows) == [(1, 0, 1), (1, 1, 2), (3, 0, 1), (4, 0, 1)]
+    assert [(r["batch_id"], r["reason"], r["fetches"]) for r in spark.read.parquet(stream.rejected_path).collect()] == [(2, "invalid_json", 1)]
+    assert [r["page_id"] for r in spark.read.parquet(f"{stream.late_path}/closing").collect()] == [3]
+    assert {r["page_id"] for r in spark.read.parquet(f"{stream.open_path}/epoch=0").collect()} == {4, 6, 7}
+
+
+def test_page_stream_parses_each_page_once(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from coinlake.sources import pages
+    from coinlake.streaming.pages import PageStream, market_page_source
+
+    parsed, split = spark.sparkContext.accumulator(0), pages.split_json_array
+
+    def counted(body):
+        parsed.add(1)
+        return split(body)
+
+    monkeypatch.setattr(pages, "split_json_array_udf", F.udf(counted, pages.SPLIT_TYPE, useArrow=False))
+    PageStream(spark, new_work_dir(spark, "t-parse-once")).run(market_page_source(spark, _odd_fetches(spark)))
+    assert parsed.value == 5  # pages 1 and 2 of run 1, and one of each other run
+
+
 def test_command_line_runs_a_job(spark, capsys):
     from coinlake.__main__ import jobs, main
     from tests.conftest import data_dir
